@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from zoneflow.operators.batches import default_run_date, newest_batch, newest_file
 from zoneflow.operators.cleaning import clean_batch
 from zoneflow.sinks.runlog import RunLog
-from zoneflow.sinks.tables import ensure_database, full_load, incremental_load, publish_table, register_existing
+from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
 from zoneflow.sources.bronze import Bronze
 from zoneflow.sources.files import csv_scan, path_has_data, table_scan
 from zoneflow.spec import (
@@ -107,11 +107,9 @@ def landing_to_bronze(
 
 
 def _write_batch(df: DataFrame, path: str) -> int:
-    from pyspark.sql import Observation
-
-    obs = Observation("bronze")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    rows, obs = counted(df, "bronze")
+    rows.write.mode("overwrite").parquet(path)
+    return observed_rows(obs)
 
 
 def committed_batches(spark: SparkSession, lake: LakePaths) -> DataFrame | None:
@@ -153,6 +151,8 @@ def bronze_to_silver(
     latest: str = "batch",
     keep_process_date: bool = False,
     fmt: str = "parquet",
+    batches: Mapping[str, int] | None = None,
+    merge_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean each table's newest bronze batch of the run date and load it into silver.
 
@@ -163,7 +163,10 @@ def bronze_to_silver(
     every table.
 
     With a ``run_id``, tables already committed by an earlier attempt of the
-    same run are not loaded again.
+    same run are not loaded again.  ``batches`` (table → batch id) skips the
+    batch choice when a caller already knows it.  With ``merge_keys`` an
+    incremental load appends only rows whose keys silver does not hold yet,
+    so running a date again changes nothing.
     """
     validate_dataset_name(dataset.name)
     validate_load_type(load_type)
@@ -180,7 +183,7 @@ def bronze_to_silver(
     chosen = {}
     for n in names:
         if latest == "batch":
-            b = newest_batch(listing, n, process_date)
+            b = batches[n] if batches and n in batches else newest_batch(listing, n, process_date)
             chosen[n] = (b, bronze.batch(n, process_date, b))
         else:
             b, fname, fpath = newest_file(listing, n, process_date)
@@ -200,16 +203,16 @@ def bronze_to_silver(
             log.record(run_id, n, written)
             summary.append((n, process_date, batch_id, None, written))
             continue
-        from pyspark.sql import Observation
-
-        seen = Observation(f"read_{n}")
-        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows, seen = counted(rows, f"read_{n}")
         cleaned = clean_batch(rows, dataset.table(n), run_ts, keep_process_date)
         if load_type == "FL":
             written = full_load(cleaned, table, path, fmt)
         else:
+            if merge_keys and register_existing(spark, table, path, fmt):
+                held = spark.table(table).select(*merge_keys)
+                cleaned = cleaned.join(held, list(merge_keys), "left_anti").select(cleaned.columns)
             written = incremental_load(spark, cleaned, table, path, fmt)
-        read = int(seen.get["rows"])
+        read = observed_rows(seen)
         if log:
             log.record(run_id, n, written)
         summary.append((n, process_date, batch_id, read, written))

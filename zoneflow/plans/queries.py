@@ -323,3 +323,156 @@ def participants_per_discipline(spark: SparkSession, folder: str) -> DataFrame:
 
 def male_and_female_per_discipline(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder, "male_and_female_per_discipline")
+
+
+# ---- runs over every date -----------------------------------------------------------------
+
+
+def _schedule(bronze: Bronze, table: str | None = None):
+    """Run dates in ascending order with each table's newest batch, and one run time per date.
+
+    Run timestamps are whole seconds, strictly increasing from now, one per date.
+    """
+    newest = B.newest_batches(bronze.listing(), table)
+    dates = sorted({d for (_, d) in newest})
+    start = run_instant()
+    times = {d: start + _dt.timedelta(seconds=i) for i, d in enumerate(dates)}
+    per_date = {d: {t: b for (t, dd), b in newest.items() if dd == d} for d in dates}
+    return dates, per_date, times
+
+
+def _run_dates(spark, folder, load_type, table=None, merge_keys=None, ds_lake=None):
+    bronze = snapshot_bronze(spark, folder)
+    ds, lake = ds_lake or fresh_lake(spark)
+    dates, per_date, times = _schedule(bronze, table)
+    summaries = []
+    for d in dates:
+        s = J.bronze_to_silver(
+            spark, ds, lake, bronze, load_type, d, times[d], tables=sorted(per_date[d]),
+            batches=per_date[d], merge_keys=merge_keys,
+        )
+        summaries.extend(s.collect())
+    return ds, lake, summaries, (bronze, dates, per_date, times)
+
+
+def backfill_full_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Full loads of every run date in ascending order; each replaces the silver tables."""
+    _, _, rows, _ = _run_dates(spark, folder, "FL")
+    out = [(r["table_name"], r[PROCESS_DATE], r[BATCH_ID], r["rows_written"]) for r in rows]
+    return spark.createDataFrame(out, "table_name string, process_date string, batch_id bigint, rows_loaded bigint")
+
+
+def bronze_to_silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental loads of every run date in ascending order, appending to silver."""
+    _, _, rows, _ = _run_dates(spark, folder, "IL")
+    out = [(r["table_name"], r[PROCESS_DATE], r[BATCH_ID], r["rows_written"]) for r in rows]
+    return spark.createDataFrame(
+        out, "table_name string, process_date string, batch_id bigint, rows_appended bigint"
+    )
+
+
+def silver_athletes_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver athletes after an incremental load of every run date in turn."""
+    _, lake, _, _ = _run_dates(spark, folder, "IL", table="Athletes")
+    return _silver_table(spark, lake, "Athletes")
+
+
+ATHLETE_KEYS = ["PersonName", "Country", "Discipline"]
+
+
+def silver_athletes_idempotent_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun-safe incremental loads: each run appends only rows silver does not hold yet.
+
+    After all dates, the last date is run once more, which must append nothing.
+    """
+    ds, lake, _, (bronze, dates, per_date, times) = _run_dates(
+        spark, folder, "IL", table="Athletes", merge_keys=ATHLETE_KEYS
+    )
+    if dates:
+        last = dates[-1]
+        J.bronze_to_silver(
+            spark, ds, lake, bronze, "IL", last, times[last] + _dt.timedelta(seconds=len(dates)),
+            tables=["Athletes"], batches=per_date[last], merge_keys=ATHLETE_KEYS,
+        ).collect()
+    return _silver_table(spark, lake, "Athletes")
+
+
+def resume_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """An incremental load of the latest date stopped after two tables committed, then restarted.
+
+    Silver first holds the incremental loads of every earlier date.  The
+    restart uses the same run id and run time; tables the stopped attempt
+    committed are not appended again.
+    """
+    bronze = snapshot_bronze(spark, folder)
+    ds, lake = fresh_lake(spark)
+    dates, per_date, times = _schedule(bronze)
+    target = B.default_run_date(bronze.listing())
+    for d in dates:
+        if d < target:
+            J.bronze_to_silver(spark, ds, lake, bronze, "IL", d, times[d], tables=sorted(per_date[d]),
+                               batches=per_date[d]).collect()
+    run_ts = times.get(target, run_instant())
+    tables = sorted(per_date.get(target, {})) or TABLES
+    run_id = f"IL-{target}"
+    # The first attempt stops after its first two tables commit.
+    J.bronze_to_silver(spark, ds, lake, bronze, "IL", target, run_ts, tables=tables[:2], run_id=run_id,
+                       batches=per_date.get(target)).collect()
+    done = J.bronze_to_silver(spark, ds, lake, bronze, "IL", target, run_ts, tables=tables, run_id=run_id,
+                              batches=per_date.get(target)).collect()
+    out = [
+        (r["table_name"], r[BATCH_ID], r["rows_written"], _silver_table(spark, lake, r["table_name"]).count())
+        for r in done
+    ]
+    return spark.createDataFrame(out, "table_name string, batch_id bigint, rows_appended bigint, silver_rows bigint")
+
+
+# ---- gold publishes -----------------------------------------------------------------------
+
+
+def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load of every table for the run date, then all eight reports published once."""
+    ds, lake = fresh_lake(spark)
+    J.bronze_to_silver(spark, ds, lake, snapshot_bronze(spark, folder), "FL").collect()
+    return J.silver_to_gold(spark, ds, lake, "append")
+
+
+def _forget_gold(spark: SparkSession, lake: LakePaths, reports) -> None:
+    """Drop the catalog entries of gold tables, keeping their folders (a catalog that lost them)."""
+    for r in reports:
+        spark.sql(f"DROP TABLE IF EXISTS `{lake.gold_db}`.`{r}`")
+
+
+def _republish(spark: SparkSession, folder: str, second_mode: str) -> DataFrame:
+    report = "participants_per_country"
+    ds, lake = _full_load_one(spark, folder, "Athletes")
+    J.silver_to_gold(spark, ds, lake, "append", reports=[report]).collect()
+    _forget_gold(spark, lake, [report])
+    J.silver_to_gold(spark, ds, lake, second_mode, reports=[report]).collect()
+    return J.read_gold(spark, ds, lake, report)
+
+
+def republish_gold_append(spark: SparkSession, folder: str) -> DataFrame:
+    """A report appended twice, the second time after the catalog forgot the gold table."""
+    return _republish(spark, folder, "append")
+
+
+def republish_gold_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """A report published again in overwrite mode: exactly one copy remains."""
+    return _republish(spark, folder, "overwrite")
+
+
+def resume_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """A gold publish stopped after three reports, restarted after the catalog forgot the gold tables."""
+    ds, lake = fresh_lake(spark)
+    J.bronze_to_silver(spark, ds, lake, snapshot_bronze(spark, folder), "FL").collect()
+    names = [r.name for r in ds.reports]
+    run_id = "publish-1"
+    J.silver_to_gold(spark, ds, lake, "append", reports=names[:3], run_id=run_id).collect()
+    _forget_gold(spark, lake, names)
+    done = J.silver_to_gold(spark, ds, lake, "append", run_id=run_id).collect()
+    out = [
+        (r["report_name"], r["rows_written"], J.read_gold(spark, ds, lake, r["report_name"]).count())
+        for r in done
+    ]
+    return spark.createDataFrame(out, "report_name string, rows_written bigint, gold_rows bigint")

@@ -239,6 +239,55 @@ BRONZE_TO_SILVER_FULL = "\nUNION ALL\n".join(
     ]
 )
 
+_NEWEST_PER_TABLE_DATE = """
+(SELECT table_name, process_date, max(batch_id) AS batch_id FROM bronze_files
+ WHERE ends_with(name, '.parquet') GROUP BY 1, 2)
+"""
+
+
+def _cleaned_per_date(table: str, alias: str) -> str:
+    view, _ = LANDING_COLUMNS[table]
+    cleaned = _CLEANERS[table].replace("SELECT DISTINCT ", "SELECT DISTINCT process_date, batch_id, ").format(
+        rows=f"SELECT * FROM {view}"
+    )
+    return f"""
+SELECT n.table_name, n.process_date, n.batch_id, count(c.batch_id) AS {alias}
+FROM {_NEWEST_PER_TABLE_DATE} n
+LEFT JOIN ({cleaned}) c ON c.process_date = n.process_date AND c.batch_id = n.batch_id
+WHERE n.table_name = '{table}'
+GROUP BY 1, 2, 3
+"""
+
+
+BACKFILL_FULL_LOADS = "\nUNION ALL\n".join(_cleaned_per_date(t, "rows_loaded") for t in LANDING_COLUMNS)
+BRONZE_TO_SILVER_INCREMENTAL = "\nUNION ALL\n".join(_cleaned_per_date(t, "rows_appended") for t in LANDING_COLUMNS)
+
+RESUME_INCREMENTAL_LOAD = f"""
+WITH per_date AS ({BRONZE_TO_SILVER_INCREMENTAL})
+SELECT table_name, max(batch_id) FILTER (WHERE process_date = {_RUN_DATE}) AS batch_id,
+       max(rows_appended) FILTER (WHERE process_date = {_RUN_DATE}) AS rows_appended,
+       sum(rows_appended) FILTER (WHERE process_date <= {_RUN_DATE}) AS silver_rows
+FROM per_date GROUP BY 1
+"""
+
+_REPORT_COUNTS = [
+    ("top_countries_gold", TOP_COUNTRIES_GOLD),
+    ("average_entries_by_gender", SILVER_ENTRIES),
+    ("participants_per_country", PARTICIPANTS_PER_COUNTRY),
+    ("number_of_disciplines", NUMBER_OF_DISCIPLINES),
+    ("coaches_per_country", COACHES_PER_COUNTRY),
+    ("medals_per_country", MEDALS_PER_COUNTRY),
+    ("participants_per_discipline", PARTICIPANTS_PER_DISCIPLINE),
+    ("male_and_female_per_discipline", MALE_AND_FEMALE_PER_DISCIPLINE),
+]
+SILVER_TO_GOLD = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS rows_written" for name, sql in _REPORT_COUNTS
+)
+RESUME_SILVER_TO_GOLD = f"SELECT report_name, rows_written, rows_written AS gold_rows FROM ({SILVER_TO_GOLD})"
+REPUBLISH_GOLD_APPEND = f"{PARTICIPANTS_PER_COUNTRY}\nUNION ALL\n{PARTICIPANTS_PER_COUNTRY}"
+REPUBLISH_GOLD_OVERWRITE = PARTICIPANTS_PER_COUNTRY
+
+
 # Query name → reference SQL.
 BY_QUERY = {
     "bronze_file_manifest": BRONZE_FILE_MANIFEST,
@@ -271,4 +320,11 @@ BY_QUERY = {
     "medals_per_country": MEDALS_PER_COUNTRY,
     "participants_per_discipline": PARTICIPANTS_PER_DISCIPLINE,
     "male_and_female_per_discipline": MALE_AND_FEMALE_PER_DISCIPLINE,
+    "backfill_full_loads": BACKFILL_FULL_LOADS,
+    "bronze_to_silver_incremental": BRONZE_TO_SILVER_INCREMENTAL,
+    "resume_incremental_load": RESUME_INCREMENTAL_LOAD,
+    "silver_to_gold": SILVER_TO_GOLD,
+    "resume_silver_to_gold": RESUME_SILVER_TO_GOLD,
+    "republish_gold_append": REPUBLISH_GOLD_APPEND,
+    "republish_gold_overwrite": REPUBLISH_GOLD_OVERWRITE,
 }

@@ -10,6 +10,9 @@ replace them.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,17 +48,34 @@ def register_existing(spark: SparkSession, table: str, path: str, fmt: str = "pa
     return True
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Count rows as they are written, without a second pass over the data."""
-    obs = Observation(name)
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count rows as they flow through a write, without a second pass over the data.
+
+    Each observation gets a unique name: a name is bound to one execution.
+    """
+    obs = Observation(f"{name}_{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def observed_rows(obs: Observation) -> int:
+    """The row count an observation saw.
+
+    When a stage produced no rows, adaptive execution replaces it by an empty
+    relation and its observed metrics are never reported; the count is 0.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError as e:
+        if "AssertionError" in str(e.java_exception.getClass().getName()) or "assertion failed" in str(e):
+            return 0
+        raise
+
+
 def full_load(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> int:
     """Replace all rows of ``table`` (folder ``path``) with ``df``; returns rows written."""
-    counted, obs = _counted(df, "full_load")
-    counted.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(table)
-    return int(obs.get["rows"])
+    out, obs = counted(df, "full_load")
+    out.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(table)
+    return observed_rows(obs)
 
 
 def _conflicts(existing: StructType, incoming: StructType) -> list[str]:
@@ -98,9 +118,9 @@ def incremental_load(spark: SparkSession, df: DataFrame, table: str, path: str,
     """
     if register_existing(spark, table, path, fmt):
         df = align_to_table(spark, df, table)
-    counted, obs = _counted(df, "incremental_load")
-    counted.write.mode("append").format(fmt).option("path", path).saveAsTable(table)
-    return int(obs.get["rows"])
+    out, obs = counted(df, "incremental_load")
+    out.write.mode("append").format(fmt).option("path", path).saveAsTable(table)
+    return observed_rows(obs)
 
 
 def publish_table(
@@ -117,6 +137,6 @@ def publish_table(
         existing = spark.table(table).schema
         if [f.name for f in existing.fields] != df.columns or _conflicts(existing, df.schema):
             raise SchemaConflictError(f"report columns {df.columns} do not match gold table {table}")
-    counted, obs = _counted(df, "publish")
-    counted.write.mode(mode).format(fmt).option("path", path).saveAsTable(table)
-    return int(obs.get["rows"])
+    out, obs = counted(df, "publish")
+    out.write.mode(mode).format(fmt).option("path", path).saveAsTable(table)
+    return observed_rows(obs)
