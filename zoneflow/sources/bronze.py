@@ -19,10 +19,15 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from zoneflow.sources.files import list_files
 from zoneflow.spec import BATCH_ID, PROCESS_DATE, SOURCE_FILE, DatasetSpec, LakePaths
 
+LISTING_SCHEMA = (
+    "table_name string, process_date string, batch_id bigint, path string, name string, size bigint, "
+    "modificationTime bigint"
+)
 _LISTING_COLUMNS = ["table_name", PROCESS_DATE, BATCH_ID, "path", "name", "size", "modificationTime"]
 
 
@@ -102,7 +107,10 @@ class Bronze:
         def listing() -> DataFrame:
             frames = []
             for t in dataset.tables:
-                files = list_files(spark, lake.bronze(t.name))
+                try:
+                    files = list_files(spark, lake.bronze(t.name))
+                except AnalysisException:
+                    continue  # the table has no bronze folder yet
                 frames.append(
                     files.select(
                         F.lit(t.name).alias("table_name"),
@@ -114,6 +122,8 @@ class Bronze:
                         "modificationTime",
                     )
                 )
+            if not frames:
+                return spark.createDataFrame([], LISTING_SCHEMA)
             out = frames[0]
             for f in frames[1:]:
                 out = out.unionByName(f)
