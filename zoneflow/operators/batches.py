@@ -115,6 +115,22 @@ def newest_batch(listing: DataFrame, table: str, process_date: str) -> int:
     return int(row["b"])
 
 
+def newest_batches_of_date(listing: DataFrame, tables, process_date: str) -> dict[str, int]:
+    """{table: newest batch id} for one run date, in one aggregation; raises naming a table without one."""
+    rows = (
+        data_files(listing)
+        .where(F.col("table_name").isin(list(tables)) & (F.col(PROCESS_DATE) == process_date))
+        .groupBy("table_name")
+        .agg(F.max(BATCH_ID).alias("b"))
+        .collect()
+    )
+    found = {r["table_name"]: int(r["b"]) for r in rows}
+    for t in tables:
+        if t not in found:
+            raise MissingBatchError(f"no bronze batch of table {t!r} for run date {process_date}")
+    return found
+
+
 def newest_file(listing: DataFrame, table: str, process_date: str) -> tuple[int, str, str]:
     """(batch id, file name, path) of the newest data file of a date; raises if there is none."""
     row = (

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from zoneflow.operators.batches import default_run_date, newest_batch, newest_file
+from zoneflow.operators.batches import default_run_date, newest_batches_of_date, newest_file
 from zoneflow.operators.cleaning import clean_batch
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
@@ -153,6 +154,7 @@ def bronze_to_silver(
     fmt: str = "parquet",
     batches: Mapping[str, int] | None = None,
     merge_keys: Sequence[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Clean each table's newest bronze batch of the run date and load it into silver.
 
@@ -181,28 +183,30 @@ def bronze_to_silver(
         process_date = default_run_date(listing)
     # Choose every table's batch first: a missing batch fails the run before any write.
     chosen = {}
-    for n in names:
-        if latest == "batch":
-            b = batches[n] if batches and n in batches else newest_batch(listing, n, process_date)
-            chosen[n] = (b, bronze.batch(n, process_date, b))
-        else:
+    if latest == "batch":
+        known = dict(batches or {})
+        unknown = [n for n in names if n not in known]
+        if unknown:
+            known.update(newest_batches_of_date(listing, unknown, process_date))
+        for n in names:
+            chosen[n] = (known[n], bronze.batch(n, process_date, known[n]))
+    else:
+        for n in names:
             b, fname, fpath = newest_file(listing, n, process_date)
             chosen[n] = (b, bronze.file_rows(n, process_date, b, fname, fpath))
     db = ensure_database(spark, lake.silver_db, lake.catalog_location(lake.silver_db))
     log = RunLog(spark, lake.run_log("bronze_to_silver")) if run_id else None
     done = log.committed(run_id) if log else {}
-    summary = []
-    for n in names:
+
+    def load(n: str) -> tuple:
         batch_id, rows = chosen[n]
         table, path = _qualified(db, n), lake.silver(n)
         if n in done:
-            summary.append((n, process_date, batch_id, None, done[n]))
-            continue
+            return (n, process_date, batch_id, None, done[n])
         if load_type == "IL" and log and _already_appended(spark, table, path, run_ts):
             written = spark.table(table).where(F.col(CREATED_DATE) == F.lit(run_ts)).count()
             log.record(run_id, n, written)
-            summary.append((n, process_date, batch_id, None, written))
-            continue
+            return (n, process_date, batch_id, None, written)
         rows, seen = counted(rows, f"read_{n}")
         cleaned = clean_batch(rows, dataset.table(n), run_ts, keep_process_date)
         if load_type == "FL":
@@ -215,8 +219,23 @@ def bronze_to_silver(
         read = observed_rows(seen)
         if log:
             log.record(run_id, n, written)
-        summary.append((n, process_date, batch_id, read, written))
-    return spark.createDataFrame(summary, LOAD_SUMMARY)
+        return (n, process_date, batch_id, read, written)
+
+    return spark.createDataFrame(in_parallel(load, names, parallelism), LOAD_SUMMARY)
+
+
+def in_parallel(work, items: Sequence, parallelism: int) -> list:
+    """``[work(i) for i in items]``, running up to ``parallelism`` items as concurrent Spark jobs.
+
+    Tables of one run are independent, so small ones need not wait for large
+    ones; the cluster's scheduler shares executors between the jobs.  The
+    first failure is raised after the running items finish.
+    """
+    if parallelism <= 1 or len(items) <= 1:
+        return [work(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        futures = [pool.submit(work, i) for i in items]
+        return [f.result() for f in futures]
 
 
 def _already_appended(spark: SparkSession, table: str, path: str, run_ts: _dt.datetime) -> bool:
@@ -237,6 +256,7 @@ def silver_to_gold(
     reports: Sequence[str] | None = None,
     run_id: str | None = None,
     fmt: str = "parquet",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Compute each report once from the silver tables and publish it to its gold table.
 
@@ -253,18 +273,17 @@ def silver_to_gold(
     db = ensure_database(spark, lake.gold_db, lake.catalog_location(lake.gold_db))
     log = RunLog(spark, lake.run_log("silver_to_gold")) if run_id else None
     done = log.committed(run_id) if log else {}
-    silver: dict[str, DataFrame] = {}
-    summary = []
-    for r in specs:
+    silver = {src: table_scan(spark, lake.silver(src), fmt) for src in {r.source for r in specs if r.name not in done}}
+
+    def publish(r) -> tuple:
         if r.name in done:
-            summary.append((r.name, done[r.name]))
-            continue
-        if r.source not in silver:
-            silver[r.source] = table_scan(spark, lake.silver(r.source), fmt)
+            return (r.name, done[r.name])
         written = publish_table(spark, r.build(silver[r.source]), _qualified(db, r.name), lake.gold(r.folder), mode, fmt)
         if log:
             log.record(run_id, r.name, written)
-        summary.append((r.name, written))
+        return (r.name, written)
+
+    summary = in_parallel(publish, specs, parallelism)
     return spark.createDataFrame(summary, PUBLISH_SUMMARY)
 
 

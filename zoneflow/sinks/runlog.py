@@ -9,6 +9,7 @@ the items already recorded and writes only the rest.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _SCHEMA = StructType(
 
 
 class RunLog:
+    # Appends to one folder must not overlap: concurrent writers share its staging area.
+    _write_lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -46,6 +50,7 @@ class RunLog:
 
     def record(self, run_id: str, item: str, rows: int | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc)
-        self.spark.createDataFrame([(run_id, item, rows, now)], _SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        with self._write_lock:
+            self.spark.createDataFrame([(run_id, item, rows, now)], _SCHEMA).coalesce(1).write.mode(
+                "append"
+            ).parquet(self.path)
