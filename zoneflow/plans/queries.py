@@ -476,3 +476,70 @@ def resume_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
         for r in done
     ]
     return spark.createDataFrame(out, "report_name string, rows_written bigint, gold_rows bigint")
+
+
+# ---- further lake analyses ----------------------------------------------------------------
+
+COUNTRY_COLUMNS = {"Athletes": "Country", "Coaches": "Country", "Teams": "Country", "Medals": "Team_Country"}
+
+
+def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Country names that arrive in several spellings differing only in case, white space or Unicode form.
+
+    Reports group by the exact country text, so each extra spelling splits a
+    country's counts.  Over every batch of the four tables that carry a
+    country: per non-empty normal form with two or more raw spellings, the
+    spellings, the rows carrying any of them, and the tables they occur in.
+    """
+    from zoneflow.functions.text import normalize_name
+
+    bronze = snapshot_bronze(spark, folder)
+    raw = Q.union_all(
+        [
+            bronze.rows(t).select(F.col(c).alias("Country"), F.lit(t).alias("table_name")).where(F.col("Country").isNotNull())
+            for t, c in COUNTRY_COLUMNS.items()
+        ]
+    )
+    per_spelling = raw.groupBy("Country", "table_name").agg(F.count("*").alias("n"))
+    spellings = per_spelling.groupBy("Country").agg(
+        F.sum("n").alias("n"), F.collect_set("table_name").alias("tables")
+    )
+    normal = spellings.withColumn("NormalizedCountry", normalize_name(F.col("Country")))
+    return (
+        normal.where(F.col("NormalizedCountry") != "")
+        .groupBy("NormalizedCountry")
+        .agg(
+            F.count("*").alias("Spellings"),
+            F.sum("n").alias("Rows"),
+            F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("tables")))), ",").alias("Tables"),
+        )
+        .where(F.col("Spellings") >= 2)
+        .select("NormalizedCountry", F.col("Spellings").cast("bigint"), F.col("Rows").cast("bigint"), "Tables")
+    )
+
+
+def batch_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and table: when the batch ran, its data files and bytes, last file write, and landing rows.
+
+    Listing statistics and row counts are each aggregated to one row per
+    (table, batch) before they are joined, so the join sees only small inputs.
+    """
+    bronze = snapshot_bronze(spark, folder)
+    files = (
+        B.data_files(bronze.listing())
+        .groupBy("table_name", BATCH_ID, PROCESS_DATE)
+        .agg(F.count("*").alias("files"), F.sum("size").alias("bytes"), F.max("modificationTime").alias("_last"))
+    )
+    rows = Q.union_all(
+        [bronze.rows(t).groupBy(BATCH_ID).agg(F.count("*").alias("rows")).withColumn("table_name", F.lit(t)) for t in TABLES]
+    )
+    return files.join(rows, ["table_name", BATCH_ID], "left").select(
+        "table_name",
+        BATCH_ID,
+        PROCESS_DATE,
+        F.timestamp_millis(F.col(BATCH_ID)).alias("arrived_at"),
+        F.timestamp_millis(F.col("_last")).alias("last_write"),
+        "files",
+        F.col("bytes").cast("bigint").alias("bytes"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+    )

@@ -288,6 +288,31 @@ REPUBLISH_GOLD_APPEND = f"{PARTICIPANTS_PER_COUNTRY}\nUNION ALL\n{PARTICIPANTS_P
 REPUBLISH_GOLD_OVERWRITE = PARTICIPANTS_PER_COUNTRY
 
 
+COUNTRY_NAME_VARIANTS = """
+WITH raw AS (
+  SELECT Country, 'Athletes' AS t FROM athletes UNION ALL SELECT Country, 'Coaches' FROM coaches
+  UNION ALL SELECT Country, 'Teams' FROM teams UNION ALL SELECT Team_Country, 'Medals' FROM medals),
+norm AS (SELECT Country, t, trim(regexp_replace(lower(nfc_normalize(Country)), '\\s+', ' ', 'g')) AS k
+         FROM raw WHERE Country IS NOT NULL)
+SELECT k AS NormalizedCountry, count(DISTINCT Country) AS Spellings, count(*) AS Rows,
+       array_to_string(list_sort(list_distinct(list(t))), ',') AS Tables
+FROM norm WHERE k <> '' GROUP BY 1 HAVING count(DISTINCT Country) >= 2
+"""
+
+BATCH_ARRIVAL_SUMMARY = """
+WITH f AS (SELECT table_name, batch_id, process_date, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes,
+                  max(modificationTime) AS last FROM bronze_files WHERE ends_with(name, '.parquet') GROUP BY 1, 2, 3),
+r AS (SELECT 'Athletes' AS table_name, batch_id, count(*) AS n FROM athletes GROUP BY 2
+      UNION ALL SELECT 'Coaches', batch_id, count(*) FROM coaches GROUP BY 2
+      UNION ALL SELECT 'EntriesGender', batch_id, count(*) FROM entries_gender GROUP BY 2
+      UNION ALL SELECT 'Medals', batch_id, count(*) FROM medals GROUP BY 2
+      UNION ALL SELECT 'Teams', batch_id, count(*) FROM teams GROUP BY 2)
+SELECT f.table_name, f.batch_id, f.process_date, make_timestamp(f.batch_id * 1000) AS arrived_at,
+       make_timestamp(f.last * 1000) AS last_write, f.files, f.bytes, coalesce(r.n, 0) AS rows
+FROM f LEFT JOIN r ON r.table_name = f.table_name AND r.batch_id = f.batch_id
+"""
+
+
 # Query name → reference SQL.
 BY_QUERY = {
     "bronze_file_manifest": BRONZE_FILE_MANIFEST,
@@ -327,4 +352,6 @@ BY_QUERY = {
     "resume_silver_to_gold": RESUME_SILVER_TO_GOLD,
     "republish_gold_append": REPUBLISH_GOLD_APPEND,
     "republish_gold_overwrite": REPUBLISH_GOLD_OVERWRITE,
+    "country_name_variants": COUNTRY_NAME_VARIANTS,
+    "batch_arrival_summary": BATCH_ARRIVAL_SUMMARY,
 }

@@ -3,7 +3,8 @@
 A run writes several tables one after another; each write is all or nothing,
 but the run as a whole is not.  After each table commits, one small record
 (run id, item, rows) is appended here.  A restart with the same run id skips
-the items already recorded and writes only the rest.
+the items already recorded and writes only the rest.  Records are
+partitioned by run id, so a restart reads only its own run's folder.
 """
 
 from __future__ import annotations
@@ -51,6 +52,5 @@ class RunLog:
     def record(self, run_id: str, item: str, rows: int | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc)
         with self._write_lock:
-            self.spark.createDataFrame([(run_id, item, rows, now)], _SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).parquet(self.path)
+            record = self.spark.createDataFrame([(run_id, item, rows, now)], _SCHEMA).coalesce(1)
+            record.write.mode("append").partitionBy("run_id").parquet(self.path)
