@@ -15,9 +15,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
-from zoneflow.functions.columns import col, null_default, quote, strict_integer, timestamp_literal
+from zoneflow.functions.columns import col, null_default, strict_integer, timestamp_literal
 from zoneflow.spec import ARRIVAL_COLUMNS, CREATED_DATE, MODIFIED_DATE, PROCESS_DATE, TableSpec
 
 _INTEGRAL = {"int": IntegerType(), "integer": IntegerType(), "bigint": LongType(), "long": LongType()}
@@ -130,14 +130,3 @@ def clean_batch(
 ) -> DataFrame:
     """Clean the rows of one bronze batch into silver rows."""
     return add_audit_columns(dedup_rows(clean_rows(df, table, keep_process_date)), run_ts)
-
-
-def cleaned_columns(table: TableSpec, available: Iterable[str] | None = None) -> list[str]:
-    """Silver data columns of ``table`` (before the audit columns), in file order."""
-    dropped = {d.lower() for d in table.drop}
-    names = table.columns if available is None else [c for c in table.columns if c in set(available)]
-    return [c for c in names if c.lower() not in dropped]
-
-
-def quoted(names: Iterable[str]) -> list[str]:
-    return [quote(n) for n in names]

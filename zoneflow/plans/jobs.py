@@ -273,7 +273,7 @@ def silver_to_gold(
     db = ensure_database(spark, lake.gold_db, lake.catalog_location(lake.gold_db))
     log = RunLog(spark, lake.run_log("silver_to_gold")) if run_id else None
     done = log.committed(run_id) if log else {}
-    silver = {src: table_scan(spark, lake.silver(src), fmt) for src in {r.source for r in specs if r.name not in done}}
+    silver = {src: _silver_source(spark, lake, src, fmt) for src in {r.source for r in specs if r.name not in done}}
 
     def publish(r) -> tuple:
         if r.name in done:
@@ -287,6 +287,14 @@ def silver_to_gold(
     return spark.createDataFrame(summary, PUBLISH_SUMMARY)
 
 
+def _silver_source(spark: SparkSession, lake: LakePaths, table: str, fmt: str) -> DataFrame:
+    """A silver table by its catalog name (registering a forgotten folder first), else by path."""
+    name = _qualified(lake.silver_db, table)
+    if spark.catalog.databaseExists(lake.silver_db) and register_existing(spark, name, lake.silver(table), fmt):
+        return spark.table(name)
+    return table_scan(spark, lake.silver(table), fmt)
+
+
 def read_gold(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths, report: str, fmt: str = "parquet") -> DataFrame:
     """A gold table read back from its folder, in the report's presentation order."""
     spec = dataset.report(report)
