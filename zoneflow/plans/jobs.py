@@ -128,9 +128,9 @@ def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> B
     raw = Bronze.from_lake(spark, dataset, lake)
     plain_listing = raw.listing
 
-    def listing() -> DataFrame:
+    def listing(process_date: str | None = None) -> DataFrame:
         done = committed_batches(spark, lake)
-        files = plain_listing()
+        files = plain_listing(process_date)
         return files if done is None else files.join(done, ["table_name", BATCH_ID], "left_semi")
 
     return Bronze(dataset, raw.rows, listing, raw.batch, raw.file_rows)
@@ -178,9 +178,9 @@ def bronze_to_silver(
     names = list(tables) if tables else [t.name for t in dataset.tables]
     for n in names:
         dataset.table(n)
-    listing = bronze.listing()
     if process_date is None:
-        process_date = default_run_date(listing)
+        process_date = default_run_date(bronze.listing())
+    listing = bronze.listing(process_date)
     # Choose every table's batch first: a missing batch fails the run before any write.
     chosen = {}
     if latest == "batch":

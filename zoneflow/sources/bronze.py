@@ -36,7 +36,7 @@ class Bronze:
         self,
         dataset: DatasetSpec,
         rows: Callable[[str], DataFrame],
-        listing: Callable[[], DataFrame],
+        listing: Callable[[str | None], DataFrame],
         batch: Callable[[str, str, int], DataFrame],
         file_rows: Callable[[str, str, int, str, str], DataFrame],
     ):
@@ -50,9 +50,13 @@ class Bronze:
         """All bronze rows of a table, with ``process_date`` and ``batch_id``."""
         return self._rows(table)
 
-    def listing(self) -> DataFrame:
-        """One row per bronze file: table_name, process_date, batch_id, path, name, size, modificationTime."""
-        return self._listing()
+    def listing(self, process_date: str | None = None) -> DataFrame:
+        """One row per bronze file: table_name, process_date, batch_id, path, name, size, modificationTime.
+
+        With ``process_date``, only that run date's files: a lake lists just the
+        date's folders, so a daily run does not list the whole history.
+        """
+        return self._listing(process_date)
 
     def batch(self, table: str, process_date: str, batch_id: int) -> DataFrame:
         """The rows of one batch (every file of it)."""
@@ -81,7 +85,11 @@ class Bronze:
         def file_rows(table, process_date, batch_id, name, path):
             return batch(table, process_date, batch_id).where(F.col(SOURCE_FILE) == name)
 
-        return cls(dataset, rows, lambda: spark.read.parquet(listing_path), batch, file_rows)
+        def listing(process_date: str | None = None) -> DataFrame:
+            files = spark.read.parquet(listing_path)
+            return files if process_date is None else files.where(F.col(PROCESS_DATE) == process_date)
+
+        return cls(dataset, rows, listing, batch, file_rows)
 
     @classmethod
     def from_lake(cls, spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> Bronze:
@@ -104,17 +112,22 @@ class Bronze:
         def file_rows(table, process_date, batch_id, name, path):
             return with_partition(spark.read.parquet(path), process_date, batch_id)
 
-        def listing() -> DataFrame:
+        def listing(process_date: str | None = None) -> DataFrame:
             frames = []
             for t in dataset.tables:
+                folder = lake.bronze(t.name)
+                if process_date is not None:
+                    folder = f"{folder}/{PROCESS_DATE}={process_date}"
                 try:
-                    files = list_files(spark, lake.bronze(t.name))
+                    files = list_files(spark, folder)
                 except AnalysisException:
                     continue  # the table has no bronze folder yet
                 frames.append(
                     files.select(
                         F.lit(t.name).alias("table_name"),
-                        F.regexp_extract("path", r"/process_date=([^/]+)/", 1).alias(PROCESS_DATE),
+                        F.regexp_extract("path", r"/process_date=([^/]+)/", 1).alias(PROCESS_DATE)
+                        if process_date is None
+                        else F.lit(process_date).alias(PROCESS_DATE),
                         F.regexp_extract("path", r"/batch_id=([0-9]+)/", 1).cast("bigint").alias(BATCH_ID),
                         "path",
                         "name",
