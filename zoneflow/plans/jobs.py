@@ -207,7 +207,9 @@ def bronze_to_silver(
             written = spark.table(table).where(F.col(CREATED_DATE) == F.lit(run_ts)).count()
             log.record(run_id, n, written)
             return (n, process_date, batch_id, None, written)
-        rows, seen = counted(rows, f"read_{n}")
+        # A plain count: an observation below the shuffle could count twice if a map
+        # stage is re-run after a lost executor.  On a batch folder it reads only footers.
+        read = rows.count()
         cleaned = clean_batch(rows, dataset.table(n), run_ts, keep_process_date)
         if load_type == "FL":
             written = full_load(cleaned, table, path, fmt)
@@ -216,7 +218,6 @@ def bronze_to_silver(
                 held = spark.table(table).select(*merge_keys)
                 cleaned = cleaned.join(held, list(merge_keys), "left_anti").select(cleaned.columns)
             written = incremental_load(spark, cleaned, table, path, fmt)
-        read = observed_rows(seen)
         if log:
             log.record(run_id, n, written)
         return (n, process_date, batch_id, read, written)

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.columns import INT_DEFAULT
 from zoneflow.operators.aggregates import add_shares, count_by, count_distinct_by, distinct_values
+from zoneflow.operators.cleaning import fill_column
 
 # ---- the eight published reports ----------------------------------------------------------
 
 
 def top_countries_gold(medals: DataFrame) -> DataFrame:
     """Every medal row's country and gold count, most gold first (no limit)."""
-    return order_top_countries(
-        medals.select("Team_Country", F.coalesce("Gold", F.lit(INT_DEFAULT)).alias("Gold"))
-    )
+    return order_top_countries(fill_column(medals.select("Team_Country", "Gold"), "Gold", INT_DEFAULT))
 
 
 def order_top_countries(df: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def register_existing(spark: SparkSession, table: str, path: str, fmt: str = "pa
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Count rows as they flow through a write, without a second pass over the data.
 
-    Each observation gets a unique name: a name is bound to one execution.
+    Observe right before the write, so the counter sits in the write's result
+    stage, whose updates Spark applies once per partition even when tasks are
+    retried.  Each observation gets a unique name: a name is bound to one execution.
     """
     obs = Observation(f"{name}_{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
