@@ -1,4 +1,4 @@
-"""Operators on small inline rows, including the corner cases of cleaning."""
+"""Operators on small inline rows, including the corner cases of cleaning (all rows are made up for the tests)."""
 
 import datetime as dt
 import math

@@ -29,3 +29,18 @@ def test_name_variants_normalize_distinct_names_only(spark, sf001):
     p = plan(Q.athlete_name_variants(spark, sf001))
     # The normalizing UDF runs after the first aggregation over raw names.
     assert p.index("ArrowEvalPython") < p.rindex("HashAggregate")
+
+
+def test_rerun_safe_merge_never_shuffles_silver(spark, tmp_path):
+    from zoneflow.plans.jobs import _new_keys_only
+
+    path = str(tmp_path / "silver")
+    spark.range(1000).selectExpr("cast(id as string) as k", "id as v").write.parquet(path)
+    silver = spark.read.parquet(path)
+    batch = spark.createDataFrame([("1", 5), ("new", 6)], "k string, v bigint")
+    out = _new_keys_only(silver, batch, ["k"])
+    assert [tuple(r) for r in out.collect()] == [("new", 6)]
+    p = plan(out)
+    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+    silver_scan = p.index("FileScan parquet")
+    assert "Exchange hashpartitioning" not in p[p.rfind("LeftSemi", 0, silver_scan):silver_scan]

@@ -1,4 +1,4 @@
-"""Streaming stages on small batches written by the test, one micro-batch per arriving batch."""
+"""Streaming stages on small made-up batches written by the test, one micro-batch per arriving batch."""
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType

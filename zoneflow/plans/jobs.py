@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.operators.batches import default_run_date, newest_batches_of_date, newest_file
+from zoneflow.operators.aggregates import checked_broadcast
 from zoneflow.operators.cleaning import clean_batch
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
@@ -215,8 +216,7 @@ def bronze_to_silver(
             written = full_load(cleaned, table, path, fmt)
         else:
             if merge_keys and register_existing(spark, table, path, fmt):
-                held = spark.table(table).select(*merge_keys)
-                cleaned = cleaned.join(held, list(merge_keys), "left_anti").select(cleaned.columns)
+                cleaned = _new_keys_only(spark.table(table), cleaned, list(merge_keys))
             written = incremental_load(spark, cleaned, table, path, fmt)
         if log:
             log.record(run_id, n, written)
@@ -239,6 +239,19 @@ def in_parallel(work, items: Sequence, parallelism: int) -> list:
         return [f.result() for f in futures]
 
 
+def _new_keys_only(silver: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose keys ``silver`` does not hold.
+
+    Silver grows with every run while a batch is one day's data, so silver is
+    never shuffled: the batch's keys (size-checked) are broadcast, silver's key
+    columns are semi-joined to them map-side, and only the few keys both hold
+    take part in the final anti-join.
+    """
+    batch_keys = batch.select(*keys)
+    held = silver.select(*keys).join(checked_broadcast(batch_keys), keys, "left_semi")
+    return batch.join(held, keys, "left_anti").select(batch.columns)
+
+
 def _already_appended(spark: SparkSession, table: str, path: str, run_ts: _dt.datetime) -> bool:
     """True if an earlier attempt of this run already appended to ``table`` (same audit time)."""
     if not register_existing(spark, table, path):
