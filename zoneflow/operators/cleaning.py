@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
 from zoneflow.functions.columns import col, null_default, strict_integer, timestamp_literal
-from zoneflow.spec import ARRIVAL_COLUMNS, CREATED_DATE, MODIFIED_DATE, PROCESS_DATE, TableSpec
+from zoneflow.spec import ARRIVAL_COLUMNS, BATCH_ID, CREATED_DATE, MODIFIED_DATE, PROCESS_DATE, TableSpec
 
 _INTEGRAL = {"int": IntegerType(), "integer": IntegerType(), "bigint": LongType(), "long": LongType()}
 
@@ -108,18 +108,24 @@ def cast_process_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PROCESS_DATE, F.to_date(col(PROCESS_DATE), "yyyy-MM-dd"))
 
 
-def clean_rows(df: DataFrame, table: TableSpec, keep_process_date: bool = False) -> DataFrame:
-    """Every cleaning step but the deduplication and the audit stamp."""
-    keep = {PROCESS_DATE} if keep_process_date else set()
+def clean_rows(
+    df: DataFrame, table: TableSpec, keep_process_date: bool = False, keep_batch_id: bool = False
+) -> DataFrame:
+    """Every cleaning step but the deduplication and the audit stamp.
+
+    ``keep_batch_id`` keeps ``batch_id`` as is (for per-batch statistics);
+    ``keep_process_date`` keeps the run date, as a date, after the landing columns.
+    """
+    keep = ({PROCESS_DATE} if keep_process_date else set()) | ({BATCH_ID} if keep_batch_id else set())
+    kept = [c for c in df.columns if c in keep]
     df = df.select([col(c) for c in df.columns if c not in ARRIVAL_COLUMNS or c in keep])
-    df = drop_columns(df, table.drop)
+    df = drop_columns(df, [d for d in table.drop if d not in keep])
     df = correct_types(df, table.casts)
     df = fill_nulls_by_type(df, skip=keep)
     if keep_process_date:
         df = cast_process_date(df)
-        # The partition date sits after the landing columns, before the audit columns.
-        df = df.select([col(c) for c in df.columns if c != PROCESS_DATE] + [col(PROCESS_DATE)])
-    return df
+    # Kept arrival columns sit after the landing columns, before any audit columns.
+    return df.select([col(c) for c in df.columns if c not in kept] + [col(c) for c in kept])
 
 
 def clean_batch(

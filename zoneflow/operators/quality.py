@@ -71,7 +71,7 @@ def duplicate_counts(df: DataFrame, table: TableSpec) -> DataFrame:
     )
     cleaned_stats = (
         stored.select(BATCH_ID, *[col(c) for c in cols])
-        .transform(lambda s: _clean_keep_batch(s, table))
+        .transform(lambda s: clean_rows(s, table, keep_batch_id=True))
         .distinct()
         .groupBy(BATCH_ID)
         .agg(F.count(F.lit(1)).alias("_cleaned"))
@@ -85,13 +85,6 @@ def duplicate_counts(df: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
-def _clean_keep_batch(df: DataFrame, table: TableSpec) -> DataFrame:
-    """Cleaning without dedup, keeping the batch id as a grouping column."""
-    renamed = df.withColumnRenamed(BATCH_ID, "_batch")
-    out = clean_rows(renamed, table)
-    return out.withColumnRenamed("_batch", BATCH_ID)
-
-
 def gold_not_integer(medals: DataFrame) -> DataFrame:
     """Medal rows whose Gold text is present but not an integer."""
     gold = col("Gold")

@@ -147,8 +147,7 @@ def athlete_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def medals_current_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Medal snapshots of every batch merged by cleaned country: the latest batch's values win."""
-    medals = clean_rows(snapshot_bronze(spark, folder).rows("Medals").drop("source_file").withColumnRenamed(BATCH_ID, "_b"), GAMES.table("Medals"))
-    medals = medals.withColumnRenamed("_b", BATCH_ID)
+    medals = clean_rows(snapshot_bronze(spark, folder).rows("Medals"), GAMES.table("Medals"), keep_batch_id=True)
     cur = latest_by_key(medals, "Team_Country", [BATCH_ID, "Total", "Gold", "Silver", "Bronze"])
     return cur.select("Team_Country", "Gold", "Silver", "Bronze", "Total", BATCH_ID)
 

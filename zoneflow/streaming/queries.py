@@ -208,8 +208,7 @@ def watermarked_counts_stream(
 
 def clean_rows_stream(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Per-row cleaning (drop, types, null defaults) of a stream, keeping the batch id."""
-    renamed = rows.withColumnRenamed(BATCH_ID, "_batch")
-    return clean_rows(renamed, table).withColumnRenamed("_batch", BATCH_ID)
+    return clean_rows(rows, table, keep_batch_id=True)
 
 
 def bronze_stream(spark: SparkSession, table: TableSpec, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
