@@ -177,7 +177,7 @@ def participants_per_country_by_date(spark: SparkSession, folder: str) -> DataFr
     )
 
 
-def top10_countries_gold(spark: SparkSession, folder: str) -> DataFrame:
+def top_ten_countries_gold(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_n_countries_gold(silver_rows(spark, folder, "Medals"), 10)
 
 

@@ -186,7 +186,7 @@ FROM (SELECT DISTINCT a.process_date, coalesce(PersonName, 'NA') AS PersonName,
 GROUP BY 1, 2
 """
 
-TOP10_COUNTRIES_GOLD = f"SELECT Team_Country, Gold FROM ({SILVER_MEDALS}) ORDER BY Gold DESC, Team_Country LIMIT 10"
+TOP_TEN_COUNTRIES_GOLD = f"SELECT Team_Country, Gold FROM ({SILVER_MEDALS}) ORDER BY Gold DESC, Team_Country LIMIT 10"
 TOP_COUNTRIES_GOLD = f"SELECT Team_Country, Gold FROM ({SILVER_MEDALS})"
 DISCIPLINE_COUNT = f"SELECT count(DISTINCT Discipline) AS NumberOfDisciplines FROM ({SILVER_ATHLETES})"
 DISCIPLINES_PER_COUNTRY = (
@@ -329,7 +329,7 @@ BY_QUERY = {
     "athlete_name_variants": ATHLETE_NAME_VARIANTS,
     "medals_current_by_country": MEDALS_CURRENT_BY_COUNTRY,
     "participants_per_country_by_date": PARTICIPANTS_PER_COUNTRY_BY_DATE,
-    "top10_countries_gold": TOP10_COUNTRIES_GOLD,
+    "top_ten_countries_gold": TOP_TEN_COUNTRIES_GOLD,
     "discipline_count": DISCIPLINE_COUNT,
     "disciplines_per_country": DISCIPLINES_PER_COUNTRY,
     "participants_per_country_discipline": PARTICIPANTS_PER_COUNTRY_DISCIPLINE,
