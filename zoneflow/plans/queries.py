@@ -542,3 +542,60 @@ def batch_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.col("bytes").cast("bigint").alias("bytes"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+# ---- single steps over the snapshot ---------------------------------------------------------
+
+
+def newest_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw athletes rows of the run date's newest batch (every file of it), as read for a load."""
+    bronze = snapshot_bronze(spark, folder)
+    d = B.default_run_date(bronze.listing())
+    b = B.newest_batch(bronze.listing(d), "Athletes", d)
+    return bronze.batch("Athletes", d, b)
+
+
+def bronze_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows that are data files (names ending in '.parquet', case-sensitive)."""
+    return B.data_files(snapshot_bronze(spark, folder).listing())
+
+
+def athletes_without_bookkeeping(spark: SparkSession, folder: str) -> DataFrame:
+    """Every athletes row without the source-system bookkeeping columns (matched ignoring case)."""
+    from zoneflow.operators.cleaning import drop_columns
+
+    return drop_columns(snapshot_bronze(spark, folder).rows("Athletes"), GAMES.table("Athletes").drop)
+
+
+def teams_with_null_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Every teams row with nulls replaced by type: text 'NA', int -1, date and timestamp 1900-01-01."""
+    from zoneflow.operators.cleaning import fill_nulls_by_type
+
+    rows = snapshot_bronze(spark, folder).rows("Teams")
+    return fill_nulls_by_type(rows, skip=[PROCESS_DATE, BATCH_ID, "source_file"])
+
+
+def medals_gold_as_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every medals row with Gold given its declared integer type (unreadable text becomes null)."""
+    from zoneflow.operators.cleaning import correct_types
+
+    return correct_types(snapshot_bronze(spark, folder).rows("Medals"), GAMES.table("Medals").casts)
+
+
+def zone_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog tables a full load and a publish leave: (zone, table_name) in the silver and gold databases."""
+    ds, lake = fresh_lake(spark)
+    J.bronze_to_silver(spark, ds, lake, snapshot_bronze(spark, folder), "FL").collect()
+    J.silver_to_gold(spark, ds, lake).collect()
+    rows = [("silver", t.name) for t in spark.catalog.listTables(lake.silver_db)] + [
+        ("gold", t.name) for t in spark.catalog.listTables(lake.gold_db)
+    ]
+    return spark.createDataFrame(rows, "zone string, table_name string")
+
+
+def silver_athletes_by_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver athletes after a full load, read back from its folder rather than the catalog."""
+    from zoneflow.sources.files import table_scan
+
+    _, lake = _full_load_one(spark, folder, "Athletes")
+    return table_scan(spark, lake.silver("Athletes"))

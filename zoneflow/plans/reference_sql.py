@@ -313,6 +313,36 @@ FROM f LEFT JOIN r ON r.table_name = f.table_name AND r.batch_id = f.batch_id
 """
 
 
+NEWEST_BATCH_ROWS = _batch_rows("athletes", "Athletes")
+
+BRONZE_DATA_FILES = "SELECT * FROM bronze_files WHERE ends_with(name, '.parquet')"
+
+ATHLETES_WITHOUT_BOOKKEEPING = "SELECT PersonName, Country, Discipline, process_date, batch_id, source_file FROM athletes"
+
+TEAMS_WITH_NULL_DEFAULTS = """
+SELECT coalesce(TeamName, 'NA') AS TeamName, coalesce(Country, 'NA') AS Country,
+       coalesce(Discipline, 'NA') AS Discipline, coalesce(Event, 'NA') AS Event, coalesce(Size, -1) AS Size,
+       Budget, Rating, Active, coalesce(Founded, DATE '1900-01-01') AS Founded,
+       coalesce(SeenAt, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS SeenAt,
+       coalesce(createdDate, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS createdDate,
+       coalesce(lastModifiedDate, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS lastModifiedDate,
+       process_date, batch_id, source_file
+FROM teams
+"""
+
+MEDALS_GOLD_AS_INTEGER = f"""
+SELECT Team_Country, {_GOLD_STRICT} AS Gold, Silver, Bronze, Total, process_date, batch_id, source_file FROM medals
+"""
+
+ZONE_DATABASES = """
+SELECT * FROM (VALUES ('silver', 'athletes'), ('silver', 'coaches'), ('silver', 'entriesgender'), ('silver', 'medals'),
+  ('silver', 'teams'), ('gold', 'top_countries_gold'), ('gold', 'average_entries_by_gender'),
+  ('gold', 'participants_per_country'), ('gold', 'number_of_disciplines'), ('gold', 'coaches_per_country'),
+  ('gold', 'medals_per_country'), ('gold', 'participants_per_discipline'), ('gold', 'male_and_female_per_discipline'))
+  AS t(zone, table_name)
+"""
+
+
 # Query name → reference SQL.
 BY_QUERY = {
     "bronze_file_manifest": BRONZE_FILE_MANIFEST,
@@ -354,4 +384,10 @@ BY_QUERY = {
     "republish_gold_overwrite": REPUBLISH_GOLD_OVERWRITE,
     "country_name_variants": COUNTRY_NAME_VARIANTS,
     "batch_arrival_summary": BATCH_ARRIVAL_SUMMARY,
+    "newest_batch_rows": NEWEST_BATCH_ROWS,
+    "bronze_data_files": BRONZE_DATA_FILES,
+    "athletes_without_bookkeeping": ATHLETES_WITHOUT_BOOKKEEPING,
+    "teams_with_null_defaults": TEAMS_WITH_NULL_DEFAULTS,
+    "medals_gold_as_integer": MEDALS_GOLD_AS_INTEGER,
+    "zone_databases": ZONE_DATABASES,
 }
