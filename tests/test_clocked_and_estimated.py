@@ -131,3 +131,10 @@ def test_approx_median_within_rank_bound(spark, sf001):
         target = -(-n // 2)
         positions = [i + 1 for i, v in enumerate(values) if v == est[disc]]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
+
+
+def test_participant_counts_sum_to_silver_rows(spark, sf001):
+    silver = Q.silver_rows(spark, sf001, "Athletes").count()
+    for name in ("participants_per_country", "participants_per_discipline", "participants_per_country_discipline"):
+        total = getattr(Q, name)(spark, sf001).agg({"NumberOfParticipants": "sum"}).collect()[0][0]
+        assert total == silver, name

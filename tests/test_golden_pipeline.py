@@ -277,3 +277,18 @@ def test_newest_file_rule_reads_one_file(spark, tmp_path):
     out = J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS,
                              tables=["Athletes"], latest="file").collect()
     assert out[0]["rows_read"] in (3, 5)
+
+
+def test_results_ignore_how_a_batch_is_split_into_files(spark, tmp_path):
+    lines = FILES["Athletes/part-1.csv"].splitlines()[1:] + FILES["Athletes/part-2.csv"].splitlines()[1:]
+    header = "PersonName;Country;Discipline\n"
+    one = {"Athletes/all.csv": header + "\n".join(lines) + "\n"}
+    many = {f"Athletes/p{i}.csv": header + line + "\n" for i, line in enumerate(lines)}
+    got = []
+    for name, files in (("onefile", one), ("manyfiles", many)):
+        ds, lake = fresh(tmp_path, name)
+        landing = write_landing(str(tmp_path / f"landing-{name}"), files)
+        J.landing_to_bronze(spark, ds, lake, RUN_DATE, 5001, landing, ["Athletes"]).collect()
+        J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS, tables=["Athletes"]).collect()
+        got.append(sorted(tuple(r) for r in spark.table(f"{lake.silver_db}.Athletes").collect()))
+    assert got[0] == got[1] and len(got[0]) == 6
