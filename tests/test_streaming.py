@@ -1,5 +1,9 @@
 """Streaming stages on small made-up batches written by the test, one micro-batch per arriving batch."""
 
+import datetime as dt
+import os
+import shutil
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -94,3 +98,23 @@ def test_running_counts_survive_restart(spark, tmp_path):
         stream = S.silver_stream(spark, spark.createDataFrame([], ddl).schema, src)
         drain(S.running_counts_stream(stream, "Country", "n", result, ck))
     assert sorted(tuple(r) for r in result.read().collect()) == [("N", 3), ("S", 1)]
+
+
+def test_replayed_append_is_not_written_twice(spark, tmp_path):
+    """A micro-batch whose append committed but whose completion was never recorded is skipped on replay."""
+    from zoneflow.sinks.runlog import RunLog
+
+    root, ck, silver = str(tmp_path / "bronze"), str(tmp_path / "ck"), str(tmp_path / "silver")
+    arrive(spark, root, ATHLETES, 1, "2026-07-01", [("Ada", "N", "Judo")])
+    drain(S.clean_to_silver_stream(spark, S.bronze_stream(spark, ATHLETES, root), ATHLETES, silver, ck))
+    # Simulate the lost record: forget that epoch 0 finished, and make the stream replay it.
+    log = RunLog(spark, f"{ck}/_appended")
+    stamp = log.committed("intent")["0"]
+    shutil.rmtree(f"{ck}/_appended/run_id=done")
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    drain(S.clean_to_silver_stream(spark, S.bronze_stream(spark, ATHLETES, root), ATHLETES, silver, ck))
+    out = spark.read.parquet(silver)
+    assert out.count() == 1
+    assert int(out.collect()[0]["CreatedDate"].replace(tzinfo=dt.timezone.utc).timestamp()) == stamp

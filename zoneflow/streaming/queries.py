@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from zoneflow.functions.columns import col
 from zoneflow.operators.cleaning import clean_batch, clean_rows
 from zoneflow.operators.upsert import latest_by_key
 from zoneflow.sinks.runlog import RunLog
-from zoneflow.sources.files import LANDING_CSV
-from zoneflow.spec import BATCH_ID, PROCESS_DATE, SOURCE_FILE, TableSpec, run_instant
+from zoneflow.sources.files import LANDING_CSV, path_has_data
+from zoneflow.spec import BATCH_ID, CREATED_DATE, PROCESS_DATE, SOURCE_FILE, TableSpec, run_instant
 
 
 class VersionedTable:
@@ -96,20 +97,35 @@ def clean_to_silver_stream(
     silver_path: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Clean every arriving bronze micro-batch and append it to silver.
+    """Clean every arriving bronze micro-batch and append it to silver, exactly once.
 
     Deduplication is within the micro-batch; the audit columns hold the
-    micro-batch's processing time in whole seconds.  Each appended epoch is
-    recorded, so an epoch replayed after a restart is not appended twice.
+    micro-batch's processing time in whole seconds, strictly increasing from
+    one micro-batch to the next.  Before appending, the micro-batch records
+    its stamp; after appending, that it is done.  A micro-batch replayed after
+    a restart is skipped when it is done, or when silver already holds rows
+    with its stamp (the append committed but the record did not).
     """
     log = RunLog(spark, f"{checkpoint}/_appended")
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        if str(epoch_id) in log.committed("epochs"):
+        epoch = str(epoch_id)
+        if epoch in log.committed("done"):
             return
-        cleaned = clean_batch(batch, table, run_instant())
-        cleaned.write.mode("append").parquet(silver_path)
-        log.record("epochs", str(epoch_id), None)
+        intents = log.committed("intent")
+        if epoch in intents:
+            stamp = _dt.datetime.fromtimestamp(intents[epoch], _dt.timezone.utc)
+            if path_has_data(spark, silver_path) and (
+                spark.read.parquet(silver_path).where(F.col(CREATED_DATE) == F.lit(stamp)).limit(1).count() > 0
+            ):
+                log.record("done", epoch, None)
+                return
+        else:
+            seconds = max(int(run_instant().timestamp()), max(intents.values(), default=0) + 1)
+            stamp = _dt.datetime.fromtimestamp(seconds, _dt.timezone.utc)
+            log.record("intent", epoch, seconds)
+        clean_batch(batch, table, stamp).write.mode("append").parquet(silver_path)
+        log.record("done", epoch, None)
 
     return (
         bronze_stream.writeStream.foreachBatch(append)
