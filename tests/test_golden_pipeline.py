@@ -292,3 +292,17 @@ def test_results_ignore_how_a_batch_is_split_into_files(spark, tmp_path):
         J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS, tables=["Athletes"]).collect()
         got.append(sorted(tuple(r) for r in spark.table(f"{lake.silver_db}.Athletes").collect()))
     assert got[0] == got[1] and len(got[0]) == 6
+
+
+def test_publish_replay_after_lost_record_appends_once(spark, tmp_path):
+    ds, lake = _bronze_lake(spark, tmp_path, "replay")
+    J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS).collect()
+    report = "participants_per_country"
+    J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
+    # Simulate a publish whose append committed but whose completion record was lost.
+    import shutil
+
+    shutil.rmtree(f"{lake.run_log('silver_to_gold')}/run_id=p1")
+    out = J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
+    assert out[0]["rows_written"] == 3
+    assert J.read_gold(spark, ds, lake, report).count() == 3

@@ -289,10 +289,23 @@ def silver_to_gold(
     done = log.committed(run_id) if log else {}
     silver = {src: _silver_source(spark, lake, src, fmt) for src in {r.source for r in specs if r.name not in done}}
 
+    intents = log.committed(f"{run_id}.intent") if log and mode == "append" else {}
+
     def publish(r) -> tuple:
         if r.name in done:
             return (r.name, done[r.name])
-        written = publish_table(spark, r.build(silver[r.source]), _qualified(db, r.name), lake.gold(r.folder), mode, fmt)
+        table, path = _qualified(db, r.name), lake.gold(r.folder)
+        if log and mode == "append":
+            # The publish is the only writer of its gold table: if the table grew
+            # since the recorded count, the append committed and its record was lost.
+            before = intents.get(r.name)
+            now = _row_count(spark, table, path, fmt)
+            if before is not None and now > before:
+                log.record(run_id, r.name, now - before)
+                return (r.name, now - before)
+            if before is None:
+                log.record(f"{run_id}.intent", r.name, now)
+        written = publish_table(spark, r.build(silver[r.source]), table, path, mode, fmt)
         if log:
             log.record(run_id, r.name, written)
         return (r.name, written)
@@ -301,6 +314,11 @@ def silver_to_gold(
     return spark.createDataFrame(summary, PUBLISH_SUMMARY)
 
 
+def _row_count(spark: SparkSession, table: str, path: str, fmt: str) -> int:
+    """Rows of a table folder, 0 if it holds none (a count reads only Parquet footers)."""
+    return spark.table(table).count() if register_existing(spark, table, path, fmt) else 0
+
+
 def _silver_source(spark: SparkSession, lake: LakePaths, table: str, fmt: str) -> DataFrame:
     """A silver table by its catalog name (registering a forgotten folder first), else by path."""
     name = _qualified(lake.silver_db, table)
