@@ -44,3 +44,15 @@ def test_rerun_safe_merge_never_shuffles_silver(spark, tmp_path):
     assert "BroadcastHashJoin" in p and "LeftSemi" in p
     silver_scan = p.index("FileScan parquet")
     assert "Exchange hashpartitioning" not in p[p.rfind("LeftSemi", 0, silver_scan):silver_scan]
+
+
+def test_listing_never_reads_file_contents(spark, tmp_path):
+    from zoneflow.sources.files import list_files
+
+    spark.range(10).write.parquet(str(tmp_path / "t"))
+    df = list_files(spark, str(tmp_path / "t"))
+    p = plan(df)
+    schema = p.split("ReadSchema: ")[1].split("\n")[0]
+    assert "content" not in schema
+    names = [r["name"] for r in df.collect()]
+    assert names and all(n.endswith(".parquet") for n in names)

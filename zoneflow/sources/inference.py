@@ -9,6 +9,7 @@ distributed inference pass.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,20 @@ def inferred_types(
     spark: SparkSession,
     folders: Mapping[tuple[str, int], str],
     options: Mapping[str, str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """One row per (table, batch, column): the Spark type inferred from that batch's CSV files.
 
     ``folders`` maps (table name, batch id) to the folder holding the batch's files.
+    Independent folders are inferred as up to ``parallelism`` concurrent jobs.
     """
-    rows = []
-    for (table, batch_id), path in sorted(folders.items()):
+    def infer(item):
+        (table, batch_id), path = item
         schema = csv_scan(spark, path, None, options).schema
-        rows.extend((table, batch_id, f.name, f.dataType.simpleString()) for f in schema.fields)
+        return [(table, batch_id, f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for found in pool.map(infer, sorted(folders.items())) for r in found]
     return spark.createDataFrame(
         rows, "table_name string, batch_id bigint, column_name string, inferred_type string"
     )
