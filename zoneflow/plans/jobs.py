@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from zoneflow.operators.batches import default_run_date, newest_batches_of_date, newest_file
 from zoneflow.operators.aggregates import checked_broadcast
 from zoneflow.operators.cleaning import clean_batch
+from zoneflow.session import shared_dir
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
 from zoneflow.sources.bronze import Bronze
@@ -216,7 +217,10 @@ def bronze_to_silver(
             written = full_load(cleaned, table, path, fmt)
         else:
             if merge_keys and register_existing(spark, table, path, fmt):
-                cleaned = _new_keys_only(spark.table(table), cleaned, list(merge_keys))
+                # The cleaned batch feeds a size check, a broadcast and an anti-join:
+                # materialize it once in the shared checkpoint folder instead of three times.
+                shared_dir(spark)
+                cleaned = _new_keys_only(spark.table(table), cleaned.checkpoint(), list(merge_keys))
             written = incremental_load(spark, cleaned, table, path, fmt)
         if log:
             log.record(run_id, n, written)
