@@ -56,3 +56,28 @@ def test_listing_never_reads_file_contents(spark, tmp_path):
     assert "content" not in schema
     names = [r["name"] for r in df.collect()]
     assert names and all(n.endswith(".parquet") for n in names)
+
+
+def test_hot_key_is_pre_aggregated_before_the_shuffle(spark):
+    """One country holds a third of all rows: counts, distinct counts and upserts combine map-side."""
+    from pyspark.sql import functions as F
+
+    from zoneflow.operators.aggregates import count_by, count_distinct_by
+    from zoneflow.operators.upsert import latest_by_key
+
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("Hot")).otherwise(F.concat(F.lit("C"), (F.col("id") % 500).cast("string"))).alias("Country"),
+        (F.col("id") % 97).cast("string").alias("Discipline"),
+        F.col("id").alias("batch_id"),
+    )
+    for df in (
+        count_by(rows, "Country", "Discipline", "n"),
+        count_distinct_by(rows, "Country", "Discipline", "n"),
+        latest_by_key(rows, "Country", ["batch_id"]),
+    ):
+        p = plan(df)
+        first_exchange = p.rindex("Exchange hashpartitioning")
+        below = p[first_exchange:]
+        assert "Aggregate(" in below, p
+    counts = {r["Country"]: r["n"] for r in count_by(rows, "Country", "Discipline", "n").collect()}
+    assert counts["Hot"] == 10_000 and sum(counts.values()) == 30_000
