@@ -306,3 +306,14 @@ def test_publish_replay_after_lost_record_appends_once(spark, tmp_path):
     out = J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
     assert out[0]["rows_written"] == 3
     assert J.read_gold(spark, ds, lake, report).count() == 3
+
+
+def test_default_run_date_is_the_latest_batch(spark, tmp_path):
+    ds, lake = _bronze_lake(spark, tmp_path, "latestdate", batch=6001, date="2021-07-25")
+    late = write_landing(str(tmp_path / "landing-late"), {"Athletes/a.csv": "PersonName;Country;Discipline\nKai;Norland;Judo\n"})
+    # A later run that backfills an earlier date: the default run date follows the batch, not the calendar.
+    J.landing_to_bronze(spark, ds, lake, "2021-07-20", 6002, late, ["Athletes"]).collect()
+    bronze = J.lake_bronze(spark, ds, lake)
+    assert bronze.latest_run_date() == "2021-07-20"
+    out = J.bronze_to_silver(spark, ds, lake, bronze, "FL", None, RUN_TS, tables=["Athletes"]).collect()
+    assert (out[0]["process_date"], out[0]["batch_id"]) == ("2021-07-20", 6002)

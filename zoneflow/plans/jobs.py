@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,7 +24,7 @@ from zoneflow.session import shared_dir
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
 from zoneflow.sources.bronze import Bronze
-from zoneflow.sources.files import csv_scan, path_has_data, table_scan
+from zoneflow.sources.files import csv_scan, list_files, path_has_data, table_scan
 from zoneflow.spec import (
     BATCH_ID,
     CREATED_DATE,
@@ -125,6 +126,14 @@ def committed_batches(spark: SparkSession, lake: LakePaths) -> DataFrame | None:
     )
 
 
+def list_files_glob(spark: SparkSession, pattern: str) -> DataFrame:
+    """Files matching a path glob; none if nothing matches."""
+    try:
+        return list_files(spark, pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], "path string, name string, size bigint, modificationTime bigint")
+
+
 def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> Bronze:
     """The lake's bronze folders, listing only batches whose ingest committed."""
     raw = Bronze.from_lake(spark, dataset, lake)
@@ -135,7 +144,25 @@ def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> B
         files = plain_listing(process_date)
         return files if done is None else files.join(done, ["table_name", BATCH_ID], "left_semi")
 
-    return Bronze(dataset, raw.rows, listing, raw.batch, raw.file_rows)
+    def latest_run_date() -> str:
+        # The ingest log knows the latest batch; list only that batch's folders.
+        done = committed_batches(spark, lake)
+        if done is None:
+            return default_run_date(listing())
+        latest = done.agg(F.max(BATCH_ID)).first()[0]
+        for t in dataset.tables:
+            found = [
+                r[0]
+                for r in list_files_glob(spark, f"{lake.bronze(t.name)}/{PROCESS_DATE}=*/{BATCH_ID}={latest}")
+                .select(F.regexp_extract("path", r"/process_date=([^/]+)/", 1))
+                .limit(1)
+                .collect()
+            ]
+            if found:
+                return found[0]
+        return default_run_date(listing())
+
+    return Bronze(dataset, raw.rows, listing, raw.batch, raw.file_rows, latest_run_date)
 
 
 # ---- bronze → silver ----------------------------------------------------------------------
@@ -181,7 +208,7 @@ def bronze_to_silver(
     for n in names:
         dataset.table(n)
     if process_date is None:
-        process_date = default_run_date(bronze.listing())
+        process_date = bronze.latest_run_date()
     listing = bronze.listing(process_date)
     # Choose every table's batch first: a missing batch fails the run before any write.
     chosen = {}

@@ -39,8 +39,10 @@ class Bronze:
         listing: Callable[[str | None], DataFrame],
         batch: Callable[[str, str, int], DataFrame],
         file_rows: Callable[[str, str, int, str, str], DataFrame],
+        latest_run_date: Callable[[], str] | None = None,
     ):
         self.dataset = dataset
+        self._latest_run_date = latest_run_date
         self._rows = rows
         self._listing = listing
         self._batch = batch
@@ -58,6 +60,14 @@ class Bronze:
         """
         return self._listing(process_date)
 
+    def latest_run_date(self) -> str:
+        """The run date of the greatest batch id: the date a load defaults to."""
+        if self._latest_run_date is not None:
+            return self._latest_run_date()
+        from zoneflow.operators.batches import default_run_date
+
+        return default_run_date(self.listing())
+
     def batch(self, table: str, process_date: str, batch_id: int) -> DataFrame:
         """The rows of one batch (every file of it)."""
         return self._batch(table, process_date, batch_id)
