@@ -76,6 +76,7 @@ def landing_to_bronze(
     batch_id: int,
     landing: Mapping[str, str] | None = None,
     tables: Sequence[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Ingest the landing CSV files of every table as one bronze batch.
 
@@ -95,19 +96,18 @@ def landing_to_bronze(
     names = list(tables) if tables else [t.name for t in dataset.tables]
     if all(n in done for n in names):
         raise BatchExistsError(f"batch {batch_id} is already in bronze")
-    summary = []
-    for name in names:
+    def ingest(name: str) -> tuple:
         if name in done:
-            summary.append((name, process_date, batch_id, None, done[name]))
-            continue
+            return (name, process_date, batch_id, None, done[name])
         spec = dataset.table(name)
         src = (landing or {}).get(name, lake.landing(name))
         rows = csv_scan(spark, src, spec.schema, dataset.csv_options)
         # One write per batch folder; overwrite replaces the leftovers of a stopped attempt.
         written = _write_batch(rows, lake.bronze_batch(name, process_date, batch_id))
         log.record(str(batch_id), name, written)
-        summary.append((name, process_date, batch_id, written, written))
-    return spark.createDataFrame(summary, LOAD_SUMMARY)
+        return (name, process_date, batch_id, written, written)
+
+    return spark.createDataFrame(in_parallel(ingest, names, parallelism), LOAD_SUMMARY)
 
 
 def _write_batch(df: DataFrame, path: str) -> int:
