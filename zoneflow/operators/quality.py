@@ -59,24 +59,23 @@ def unfilled_columns(df: DataFrame, table_name: str) -> DataFrame:
 def duplicate_counts(df: DataFrame, table: TableSpec) -> DataFrame:
     """Per batch: rows, exact duplicates as stored, and duplicates the silver cleaning removes.
 
-    Distinct stored rows are found first (one aggregation whose partial step
-    collapses copies map-side); cleaning is applied to those distinct rows
-    only, since distinct cleaned rows of a batch are the distinct cleaned
-    images of its distinct stored rows.
+    One scan and a chain of aggregations, each with a map-side partial step:
+    distinct stored rows with their counts, then their cleaned images with
+    how many stored rows and distinct stored rows each stands for, then per
+    batch the totals.  Distinct cleaned rows of a batch are the distinct
+    cleaned images of its distinct stored rows, so nothing is joined.
     """
     cols = landing_columns(df)
     stored = df.groupBy(BATCH_ID, *[col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    stored_stats = stored.groupBy(BATCH_ID).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct")
+    cleaned = clean_rows(stored, table, keep_batch_id=True)
+    images = [c for c in cleaned.columns if c != "_n"]
+    per_image = cleaned.groupBy(*[col(c) for c in images]).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_stored")
     )
-    cleaned_stats = (
-        stored.select(BATCH_ID, *[col(c) for c in cols])
-        .transform(lambda s: clean_rows(s, table, keep_batch_id=True))
-        .distinct()
-        .groupBy(BATCH_ID)
-        .agg(F.count(F.lit(1)).alias("_cleaned"))
+    per_batch = per_image.groupBy(BATCH_ID).agg(
+        F.sum("_n").alias("rows"), F.sum("_stored").alias("_distinct"), F.count(F.lit(1)).alias("_cleaned")
     )
-    return stored_stats.join(cleaned_stats, BATCH_ID).select(
+    return per_batch.select(
         F.lit(table.name).alias("table_name"),
         BATCH_ID,
         F.col("rows").cast("bigint").alias("rows"),
