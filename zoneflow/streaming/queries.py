@@ -64,6 +64,9 @@ def ingest_landing_stream(
     Files are read with the table's declared schema; the run date and batch
     come from the folder each file arrives in.  The Parquet file sink, with its
     checkpoint and commit log, takes every file exactly once across restarts.
+    Read its output through ``bronze_path`` itself: the sink's ``_spark_metadata``
+    log then lists committed files only, which a read of a single batch folder
+    would not consult.
     """
     schema = StructType(
         list(table.schema.fields)
