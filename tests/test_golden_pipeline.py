@@ -317,3 +317,14 @@ def test_default_run_date_is_the_latest_batch(spark, tmp_path):
     assert bronze.latest_run_date() == "2021-07-20"
     out = J.bronze_to_silver(spark, ds, lake, bronze, "FL", None, RUN_TS, tables=["Athletes"]).collect()
     assert (out[0]["process_date"], out[0]["batch_id"]) == ("2021-07-20", 6002)
+
+
+def test_uncommitted_batch_folder_is_never_chosen(spark, tmp_path):
+    ds, lake = _bronze_lake(spark, tmp_path, "crashed", batch=7001)
+    # A stopped ingest of a later batch left rows in its folder but never committed.
+    spark.createDataFrame([("Zoe", "Norland", "Judo")], "PersonName string, Country string, Discipline string").write.parquet(
+        lake.bronze_batch("Athletes", RUN_DATE, 7002)
+    )
+    out = J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS, tables=["Athletes"])
+    assert out.collect()[0]["batch_id"] == 7001
+    assert spark.table(f"{lake.silver_db}.Athletes").where("PersonName = 'Zoe'").count() == 0
