@@ -68,18 +68,22 @@ def silver_rows(
 
 
 def bronze_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze data files with their modification times as timestamps, newest first."""
     return B.file_manifest(snapshot_bronze(spark, folder).listing())
 
 
 def latest_batch_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and run date: the newest batch, its number of data files and bytes."""
     return B.newest_batch_per_date(snapshot_bronze(spark, folder).listing())
 
 
 def latest_file_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and run date: the single newest data file (ties to the greatest name)."""
     return B.newest_file_per_date(snapshot_bronze(spark, folder).listing())
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill batches: those that ran on a later UTC date than the date they carry."""
     return B.late_arrivals(snapshot_bronze(spark, folder).listing())
 
 
@@ -99,29 +103,35 @@ def newest_batch_athletes_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and nulls of every landing column in every batch of the five tables."""
     bronze = snapshot_bronze(spark, folder)
     return Q.union_all([Q.null_profile(bronze.rows(t), t) for t in TABLES])
 
 
 def schema_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing columns that a batch never filled (null in all its rows)."""
     bronze = snapshot_bronze(spark, folder)
     return Q.union_all([Q.unfilled_columns(bronze.rows(t), t) for t in TABLES])
 
 
 def batch_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and batch: rows, exact duplicates, and duplicates the cleaning removes."""
     bronze = snapshot_bronze(spark, folder)
     return Q.union_all([Q.duplicate_counts(bronze.rows(t), GAMES.table(t)) for t in TABLES])
 
 
 def medals_gold_not_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal rows whose Gold text is present but not an integer."""
     return Q.gold_not_integer(snapshot_bronze(spark, folder).rows("Medals"))
 
 
 def entries_gender_inconsistent(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries rows whose Female and Male counts do not add up to Total."""
     return Q.entries_not_adding_up(snapshot_bronze(spark, folder).rows("EntriesGender"))
 
 
 def medal_total_inconsistent(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal rows whose Gold, Silver and Bronze do not add up to Total."""
     return Q.medals_not_adding_up(snapshot_bronze(spark, folder).rows("Medals"))
 
 
@@ -178,30 +188,37 @@ def participants_per_country_by_date(spark: SparkSession, folder: str) -> DataFr
 
 
 def top_ten_countries_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten silver medal rows with the most gold, ties by country."""
     return R.top_n_countries_gold(silver_rows(spark, folder, "Medals"), 10)
 
 
 def discipline_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct disciplines the silver athletes enter."""
     return R.discipline_count(silver_rows(spark, folder, "Athletes"))
 
 
 def disciplines_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct disciplines per country among silver athletes, by country."""
     return R.disciplines_per_country(silver_rows(spark, folder, "Athletes"))
 
 
 def participants_per_country_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Athlete entries per country and discipline, sorted."""
     return R.participants_per_country_discipline(silver_rows(spark, folder, "Athletes"))
 
 
 def teams_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct team names per country among silver teams, by country."""
     return R.teams_per_country(silver_rows(spark, folder, "Teams"))
 
 
 def multi_discipline_athletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Athletes (name and country) entered in two or more disciplines."""
     return R.multi_discipline_athletes(silver_rows(spark, folder, "Athletes"))
 
 
 def coaches_and_participants_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Athlete entries and coaches side by side for every country in either table."""
     bronze = snapshot_bronze(spark, folder)
     d = B.default_run_date(bronze.listing())
     return R.coaches_and_participants_by_country(
@@ -210,6 +227,7 @@ def coaches_and_participants_by_country(spark: SparkSession, folder: str) -> Dat
 
 
 def disciplines_and_medals_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per athletes' country: distinct disciplines and the medal total."""
     bronze = snapshot_bronze(spark, folder)
     d = B.default_run_date(bronze.listing())
     return R.disciplines_and_medals_per_country(
@@ -218,10 +236,12 @@ def disciplines_and_medals_per_country(spark: SparkSession, folder: str) -> Data
 
 
 def approx_distinct_athletes_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct athlete names per country (HyperLogLog++)."""
     return R.approx_distinct_persons_per_country(silver_rows(spark, folder, "Athletes"))
 
 
 def approx_median_team_budget_per_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median team budget per discipline (Greenwald-Khanna)."""
     return R.approx_median_budget_per_discipline(silver_rows(spark, folder, "Teams"))
 
 
@@ -242,41 +262,49 @@ def _silver_table(spark: SparkSession, lake: LakePaths, table: str) -> DataFrame
 
 
 def silver_athletes_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver athletes after a full load of the run date's newest batch, read back from the catalog."""
     _, lake = _full_load_one(spark, folder, "Athletes")
     return _silver_table(spark, lake, "Athletes")
 
 
 def silver_coaches_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver coaches after a full load of the run date's newest batch."""
     _, lake = _full_load_one(spark, folder, "Coaches")
     return _silver_table(spark, lake, "Coaches")
 
 
 def silver_entries_gender_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver entries by gender after a full load of the run date's newest batch."""
     _, lake = _full_load_one(spark, folder, "EntriesGender")
     return _silver_table(spark, lake, "EntriesGender")
 
 
 def silver_medals_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver medals after a full load, Gold corrected to an integer before null defaults."""
     _, lake = _full_load_one(spark, folder, "Medals")
     return _silver_table(spark, lake, "Medals")
 
 
 def silver_teams_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver teams after a full load, with type-aware null defaults."""
     _, lake = _full_load_one(spark, folder, "Teams")
     return _silver_table(spark, lake, "Teams")
 
 
 def silver_teams_with_process_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver teams after a full load that keeps the run date as a date column."""
     _, lake = _full_load_one(spark, folder, "Teams", keep_process_date=True)
     return _silver_table(spark, lake, "Teams")
 
 
 def silver_athletes_newest_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver athletes from only the single newest data file of the run date."""
     _, lake = _full_load_one(spark, folder, "Athletes", latest="file")
     return _silver_table(spark, lake, "Athletes")
 
 
 def bronze_to_silver_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load of all five tables; per table the batch chosen, rows read and rows loaded."""
     ds, lake = fresh_lake(spark)
     out = J.bronze_to_silver(spark, ds, lake, snapshot_bronze(spark, folder), "FL")
     return out.select("table_name", BATCH_ID, "rows_read", F.col("rows_written").alias("rows_loaded"))
@@ -293,34 +321,42 @@ def _published(spark: SparkSession, folder: str, report: str) -> DataFrame:
 
 
 def top_countries_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: every medal row's country and gold count, most gold first, read back from gold."""
     return _published(spark, folder, "top_countries_gold")
 
 
 def average_entries_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: each entries row with its female and male shares of the total."""
     return _published(spark, folder, "average_entries_by_gender")
 
 
 def participants_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: athlete entries per country, by country."""
     return _published(spark, folder, "participants_per_country")
 
 
 def number_of_disciplines(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: the sorted list of distinct disciplines."""
     return _published(spark, folder, "number_of_disciplines")
 
 
 def coaches_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: coach rows per country, by country."""
     return _published(spark, folder, "coaches_per_country")
 
 
 def medals_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: each medal row's total, by country."""
     return _published(spark, folder, "medals_per_country")
 
 
 def participants_per_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: athlete entries per discipline, by discipline."""
     return _published(spark, folder, "participants_per_discipline")
 
 
 def male_and_female_per_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold report: female and male counts per entries row, by discipline."""
     return _published(spark, folder, "male_and_female_per_discipline")
 
 

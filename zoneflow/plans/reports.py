@@ -25,6 +25,7 @@ def top_countries_gold(medals: DataFrame) -> DataFrame:
 
 
 def order_top_countries(df: DataFrame) -> DataFrame:
+    """Most gold first, ties by country in code-point order."""
     return df.orderBy(F.col("Gold").desc(), F.col("Team_Country").asc())
 
 
@@ -34,6 +35,7 @@ def average_entries_by_gender(entries: DataFrame) -> DataFrame:
 
 
 def participants_per_country(athletes: DataFrame) -> DataFrame:
+    """Athlete entries (non-null names) per country, by country."""
     return count_by(athletes, "Country", "PersonName", "NumberOfParticipants").orderBy("Country")
 
 
@@ -43,6 +45,7 @@ def number_of_disciplines(athletes: DataFrame) -> DataFrame:
 
 
 def coaches_per_country(coaches: DataFrame) -> DataFrame:
+    """Coach rows (non-null names) per country, by country."""
     return count_by(coaches, "Country", "Name", "NumberOfCoaches").orderBy("Country")
 
 
@@ -52,10 +55,12 @@ def medals_per_country(medals: DataFrame) -> DataFrame:
 
 
 def participants_per_discipline(athletes: DataFrame) -> DataFrame:
+    """Athlete entries per discipline, by discipline."""
     return count_by(athletes, "Discipline", "PersonName", "NumberOfParticipants").orderBy("Discipline")
 
 
 def male_and_female_per_discipline(entries: DataFrame) -> DataFrame:
+    """Female and male counts of each entries row, by discipline (no sum)."""
     return entries.select("Discipline", "Female", "Male").orderBy("Discipline")
 
 
@@ -73,16 +78,19 @@ def discipline_count(athletes: DataFrame) -> DataFrame:
 
 
 def disciplines_per_country(athletes: DataFrame) -> DataFrame:
+    """Distinct disciplines per country, by country."""
     return count_distinct_by(athletes, "Country", "Discipline", "NumberOfDisciplines").orderBy("Country")
 
 
 def participants_per_country_discipline(athletes: DataFrame) -> DataFrame:
+    """Athlete entries per (country, discipline), sorted by both."""
     return count_by(athletes, ["Country", "Discipline"], "PersonName", "NumberOfParticipants").orderBy(
         "Country", "Discipline"
     )
 
 
 def teams_per_country(teams: DataFrame) -> DataFrame:
+    """Distinct team names per country, by country."""
     return count_distinct_by(teams, "Country", "TeamName", "NumberOfTeams").orderBy("Country")
 
 
