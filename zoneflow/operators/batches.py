@@ -28,8 +28,12 @@ class MissingBatchError(LookupError):
 
 
 def data_files(listing: DataFrame, suffix: str = DATA_SUFFIX) -> DataFrame:
-    """Keep listing rows that are data files (case-sensitive suffix test)."""
-    return listing.where(F.col("name").endswith(suffix))
+    """Listing rows that are data files (case-sensitive suffix test), one row per path.
+
+    A listing assembled from several sources may repeat a file; counting it
+    once keeps file counts and byte totals right.
+    """
+    return listing.where(F.col("name").endswith(suffix)).dropDuplicates(["path"])
 
 
 def file_manifest(listing: DataFrame) -> DataFrame:
