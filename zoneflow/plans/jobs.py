@@ -184,6 +184,7 @@ def bronze_to_silver(
     batches: Mapping[str, int] | None = None,
     merge_keys: Sequence[str] | None = None,
     parallelism: int = 4,
+    count_read: bool = True,
 ) -> DataFrame:
     """Clean each table's newest bronze batch of the run date and load it into silver.
 
@@ -197,7 +198,8 @@ def bronze_to_silver(
     same run are not loaded again.  ``batches`` (table → batch id) skips the
     batch choice when a caller already knows it.  With ``merge_keys`` an
     incremental load appends only rows whose keys silver does not hold yet,
-    so running a date again changes nothing.
+    so running a date again changes nothing.  ``count_read=False`` leaves
+    ``rows_read`` empty and saves its count job.
     """
     validate_dataset_name(dataset.name)
     validate_load_type(load_type)
@@ -238,7 +240,7 @@ def bronze_to_silver(
             return (n, process_date, batch_id, None, written)
         # A plain count: an observation below the shuffle could count twice if a map
         # stage is re-run after a lost executor.  On a batch folder it reads only footers.
-        read = rows.count()
+        read = rows.count() if count_read else None
         cleaned = clean_batch(rows, dataset.table(n), run_ts, keep_process_date)
         if load_type == "FL":
             written = full_load(cleaned, table, path, fmt)

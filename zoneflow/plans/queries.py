@@ -384,7 +384,7 @@ def _run_dates(spark, folder, load_type, table=None, merge_keys=None, ds_lake=No
     for d in dates:
         s = J.bronze_to_silver(
             spark, ds, lake, bronze, load_type, d, times[d], tables=sorted(per_date[d]),
-            batches=per_date[d], merge_keys=merge_keys,
+            batches=per_date[d], merge_keys=merge_keys, count_read=False,
         )
         summaries.extend(s.collect())
     return ds, lake, summaries, (bronze, dates, per_date, times)
