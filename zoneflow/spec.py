@@ -31,6 +31,10 @@ DEFAULT_DROPPED = ("lastModifiedDate", "createdDate")
 
 LOAD_TYPES = ("FL", "IL")  # full load replaces a silver table, incremental load appends
 
+# Zone folders under a lake root, in pipeline order, and the catalog database prefixes of silver and gold.
+LANDING_ZONE, BRONZE_ZONE, SILVER_ZONE, GOLD_ZONE = "LandingZone", "BronzeZone", "SilverZone", "GoldZone"
+SILVER_DB_PREFIX, GOLD_DB_PREFIX = "silver_db_", "gold_db_"
+
 _NAME = re.compile(r"[A-Za-z0-9_]+")
 
 
@@ -157,19 +161,19 @@ class LakePaths:
         return f"{self.root.rstrip('/')}/{zone}/{self.dataset}"
 
     def landing(self, table: str) -> str:
-        return f"{self._zone('LandingZone')}/{table}"
+        return f"{self._zone(LANDING_ZONE)}/{table}"
 
     def bronze(self, table: str) -> str:
-        return f"{self._zone('BronzeZone')}/{table}"
+        return f"{self._zone(BRONZE_ZONE)}/{table}"
 
     def bronze_batch(self, table: str, process_date: str, batch_id: int) -> str:
         return f"{self.bronze(table)}/{PROCESS_DATE}={process_date}/{BATCH_ID}={batch_id}"
 
     def silver(self, table: str) -> str:
-        return f"{self._zone('SilverZone')}/{table}"
+        return f"{self._zone(SILVER_ZONE)}/{table}"
 
     def gold(self, folder: str) -> str:
-        return f"{self._zone('GoldZone')}/{folder}"
+        return f"{self._zone(GOLD_ZONE)}/{folder}"
 
     def run_log(self, job: str) -> str:
         return f"{self._zone('RunLog')}/{job}"
@@ -179,8 +183,8 @@ class LakePaths:
 
     @property
     def silver_db(self) -> str:
-        return f"silver_db_{self.dataset}".lower()
+        return f"{SILVER_DB_PREFIX}{self.dataset}".lower()
 
     @property
     def gold_db(self) -> str:
-        return f"gold_db_{self.dataset}".lower()
+        return f"{GOLD_DB_PREFIX}{self.dataset}".lower()
