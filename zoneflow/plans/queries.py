@@ -252,7 +252,7 @@ def _full_load_one(spark: SparkSession, folder: str, table: str, keep_process_da
     ds, lake = fresh_lake(spark)
     J.bronze_to_silver(
         spark, ds, lake, snapshot_bronze(spark, folder), "FL", tables=[table],
-        keep_process_date=keep_process_date, latest=latest,
+        keep_process_date=keep_process_date, latest=latest, count_read=False,
     ).collect()
     return ds, lake
 
