@@ -25,8 +25,9 @@ def codepoints(s):
 
 
 @pytest.mark.parametrize("name", sorted(ASC))
-def test_ascending_order(spark, sf001, name):
-    rows = getattr(Q, name)(spark, sf001).collect()
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ascending_order(spark, request, which, name):
+    rows = getattr(Q, name)(spark, request.getfixturevalue(which)).collect()
     keys = [[codepoints(r[c]) for c in ASC[name]] for r in rows]
     assert keys == sorted(keys)
 
