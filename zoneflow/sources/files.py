@@ -83,8 +83,21 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return reader.load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists, asked of its Hadoop file system (no Spark query)."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def path_has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True if ``path`` holds a readable table (a schema can be taken from it)."""
+    """True if ``path`` holds a readable table (a schema can be taken from it).
+
+    A missing folder is answered by the file system, so no failing query is
+    started for it.
+    """
+    if not path_exists(spark, path):
+        return False
     try:
         spark.read.format(fmt).load(path).schema
         return True
