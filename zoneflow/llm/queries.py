@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, mixing, pieces, quality, url_rules, vector_search
+from . import exact_copies, jaccard_join, licences, mixing, personal_data, pieces, quality, url_rules, vector_search
 
 MIX_CYCLE = (3, 1, 2)
 URL_RULES = (
@@ -60,3 +60,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The host, path, fitting rule and verdict of every crawled page's URL."""
     return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document's notices name."""
+    docs = table(spark, folder, "documents")
+    return licences.document_licences(docs, licences.train_licences(licences.sample_prose(docs)))
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every whole text."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"), personal_data.train_trees(spark))
+    base, every = (personal_data.written(F.col(c)) for c in ("base", "found"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(base, 256).alias("base_sha256"), every.alias("spans")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-copies that every document belongs to."""
+    rows = table(spark, folder, "documents").withColumn("row", F.monotonically_increasing_id())
+    return jaccard_join.similar_documents(rows).select("doc_id", "n_shingles", "component_id")
