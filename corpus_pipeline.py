@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.llm import exact_copies, frames, mixing, pieces, quality
+from zoneflow.llm import exact_copies, frames, jaccard_join, mixing, pieces, quality
 from zoneflow.llm.queries import MIX_CYCLE, table, vocabulary
 
 
@@ -27,6 +27,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_copies.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose runs of five words overlap by three quarters."""
+    return jaccard_join.drop_near_copies(docs)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents until each source has its share; well-rated ones come first, some come twice."""
     mix = mixing.mix_sources(docs, MIX_CYCLE, 1.5, 2, mixing.label_quality(table(spark, sf_dir, "labels")))
@@ -41,6 +46,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 STAGES = [
     ("quality classifier", accept_good_documents),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources to target weights", mix_to_weights),
     ("SentencePiece encoding and decoding", encode_pieces),
 ]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import saved
+from .frames import free_name, numbered, saved
 from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
@@ -251,3 +251,14 @@ def similar_documents(rows: DataFrame) -> DataFrame:
         "root",
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest doc_id of every component, all columns kept; unlinked rows stay."""
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    found = saved(similar_documents(rows.select(F.col(row).alias("row"), "doc_id", "text")))
+    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
+    first = found.groupBy("root").agg(F.min(place)["row"].alias("first"), F.count("*").alias("size")).where("size > 1")
+    dropped = found.join(first, "root").where("row <> first").select(F.col("row").alias(row))
+    return rows.join(saved(dropped), row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
