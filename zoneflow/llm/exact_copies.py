@@ -21,7 +21,10 @@ WIDER = 16
 
 def without_spaces(text: Column) -> Column:
     """UTF-8 bytes of the text without ASCII white space; null counts as empty."""
-    return F.encode(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), "UTF-8")
+    left = F.coalesce(text, F.lit(""))
+    for space in " \n\t\r\v\f":
+        left = F.replace(left, F.lit(space))
+    return F.encode(left, "UTF-8")
 
 
 def equal_texts(rows: DataFrame) -> DataFrame:

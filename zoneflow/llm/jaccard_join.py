@@ -7,17 +7,20 @@ singly.  Frequent ones would gather many unrelated documents; documents made up
 mostly of them get a longer prefix, in which frequent shingles are grouped by
 hash and indexed as combinations.  Pairs that meet in the index are verified.
 
-Exactly equal sets are joined beforehand.  In an index entry of many documents,
-all are first compared with one of them; only documents that end up in another
-component are compared with the rest.  A link between different texts is never
-lost: a pair that isn't compared is already connected.
+Exactly equal sets are joined beforehand.  Then each document is compared with
+the one it shares most of the index with, which connects large groups of near
+copies.  Last, all pairs that meet in the index and aren't connected yet are
+compared.  So no link between different texts is lost: a pair that isn't
+compared can't be similar or is connected already.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -26,9 +29,7 @@ from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
 #: Counters of the frequency table, sent to every task as one bit each.
-SLOTS = 1 << 20
-#: Index entries of up to this many documents are compared pair by pair.
-SMALL = 32
+SLOTS = 1 << 18
 #: Frequent shingles of smaller sets are indexed singly.
 COMBINED = 96
 
@@ -139,53 +140,26 @@ def entries_of(flags):
 
 
 def meetings(batches):
-    """Pairs of documents under one key, and the members of keys with many documents.
+    """Members of the keys that several documents share, each with the key's first row.
 
-    Rows come sorted by key and row.  Small entries give all their pairs; large
-    ones pair each member with the first, and are passed on (b is null).
+    Rows come sorted by key and row; the last key of a batch waits for the next batch.
     """
-    kept = None
-    for batch in [*batches_with_end(batches)]:
-        part = None if batch is None else np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
-        rows = part if kept is None else kept if part is None else np.concatenate([kept, part], axis=1)
-        if rows is None or not rows.shape[1]:
-            continue
-        end = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
+    kept = np.zeros((4, 0), dtype=np.int64)
+    for batch in chain(batches, [None]):
+        part = [] if batch is None else [np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])]
+        rows = np.concatenate([kept, *part], axis=1)
+        end = rows.shape[1] if batch is None or not rows.shape[1] else int(np.searchsorted(rows[0], rows[0, -1]))
         rows, kept = rows[:, :end], rows[:, end:]
-        if not end:
-            continue
-        key = rows[0]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])[:end])
         size = np.diff(np.append(first, end))
-        start, many = np.repeat(first, size), np.repeat(size > SMALL, size)
-        pairs = [(start, np.arange(end), many)]
-        for step in range(1, min(SMALL, int(size.max()))):
-            a = np.arange(end - step)
-            pairs.append((a, a + step, ~many[a] & (key[a] == key[a + step])))
-        left, right = (np.concatenate([p[side][p[2]] for p in pairs]) for side in (0, 1))
-        possible = could_link(rows[2, left], rows[2, right], rows[3, left], rows[3, right]) | many[left]
-        left, right = left[possible & (left != right)], right[possible & (left != right)]
-        a, b = np.minimum(rows[1, left], rows[1, right]), np.maximum(rows[1, left], rows[1, right])
-        pair = np.unique(np.stack([a, b]), axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([np.zeros(pair.shape[1], np.int64), key[many]])),
-                pa.array(np.concatenate([pair[0], rows[1, many]])),
-                pa.array(np.concatenate([pair[1], rows[2, many]])),
-                pa.array(np.arange(pair.shape[1] + many.sum()) >= pair.shape[1]),
-            ],
-            ["key", "a", "b", "large"],
-        )
-
-
-def batches_with_end(batches):
-    yield from batches
-    yield None
-
-
-def could_link(n: np.ndarray, m: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        shared, start = np.repeat(size > 1, size), np.repeat(first, size)
+        cells = [*rows[:, shared], rows[1, start[shared]]]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), ["key", "row", "n", "place", "first"])
+
+
+def could_link(n: str, m: str, i: str, j: str) -> Column:
     """Whether sets of sizes n and m can reach 3/4 if the first thing they share is at places i and j."""
-    return 7 * np.minimum(n - i, m - j) >= 3 * (n + m)
+    return F.expr(f"7 * least({n} - {i}, {m} - {j}) >= 3 * ({n} + {m})")
 
 
 def similar(batches):
@@ -206,15 +180,27 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
 
-def open_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of a large entry that aren't connected yet, each with a member outside the first one's component."""
-    named = members.join(labels.withColumnRenamed("node", "row"), "row", "left")
-    named = saved(named.select("key", "row", "n", F.coalesce("root", "row").alias("root")))
-    mains = named.groupBy("key").agg(F.min(F.struct("row", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed_keys = mains.where("low <> high").select("key", "main")
-    strays = named.join(mixed_keys, "key").where("root <> main").select("key", F.col("row").alias("s"), F.col("n").alias("m"), F.col("root").alias("other"))
-    met = named.join(strays, "key").where("root <> other and 4 * n >= 3 * m and 4 * m >= 3 * n")
-    return met.select(F.least("row", "s").alias("a"), F.greatest("row", "s").alias("b")).distinct()
+def likely_pairs(met: DataFrame) -> DataFrame:
+    """For every row the one earlier row that it shares most keys with, if these are enough to expect a link."""
+    counts = met.where("row <> first").groupBy("row", "first", "n").agg(F.count("*").alias("keys")).where("16 * keys > n")
+    best = counts.groupBy("row").agg(F.min(F.struct(-F.col("keys"), F.col("first")))["first"].alias("a"))
+    return best.select("a", F.col("row").alias("b"))
+
+
+def open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs that share a key and aren't connected yet.
+
+    One of the two is outside the component of the key's first row, so only such
+    rows are joined with the key's other members.
+    """
+    named = met.join(labels.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    named = saved(named.join(labels.select(F.col("node").alias("first"), F.col("root").alias("main")), "first", "left"))
+    strays = named.where("root <> coalesce(main, first)").select(
+        "key", F.col("row").alias("s"), F.col("n").alias("m"), F.col("place").alias("at"), F.col("root").alias("other")
+    )
+    members = named.select("key", "row", "n", "place", "root")
+    together = members.join(strays, "key").where("root <> other").where(could_link("n", "m", "place", "at"))
+    return together.select(F.least("row", "s").alias("a"), F.greatest("row", "s").alias("b")).distinct()
 
 
 def similar_documents(rows: DataFrame) -> DataFrame:
@@ -235,11 +221,9 @@ def similar_documents(rows: DataFrame) -> DataFrame:
     flags = rows.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(sets)))
     entries = distinct.select("row", "n", "tokens").mapInArrow(entries_of(flags), "key long, row long, n int, place int")
     met = entries.repartition("key").sortWithinPartitions("key", "row")
-    met = saved(met.mapInArrow(meetings, "key long, a long, b long, large boolean"))
-    links = verified(met.where("not large").select("a", "b").distinct(), sets)
-    members = met.where("large").select("key", F.col("a").alias("row"), F.col("b").alias("n"))
-    if not members.isEmpty():
-        links = links.union(verified(open_pairs(members, components(links)), sets))
+    met = saved(met.mapInArrow(meetings, "key long, row long, n long, place long, first long"))
+    links = verified(likely_pairs(met), sets)
+    links = links.union(verified(open_pairs(met, components(links)), sets))
     links = links.union(copies.select(F.col("first").alias("a"), F.col("row").alias("b")))
     named = sets.select("row", "doc_id", "n").join(components(links).withColumnRenamed("node", "row"), "row", "left")
     named = saved(named.withColumn("root", F.coalesce("root", "row")))
