@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, jaccard_join, licences, mixing, personal_data, pieces, quality, url_rules, vector_search
+from . import exact_copies, jaccard_join, licences, mixing, personal_data, pieces, quality, repeated_passages, url_rules, vector_search
 
 MIX_CYCLE = (3, 1, 2)
 URL_RULES = (
@@ -81,3 +81,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
     rows = table(spark, folder, "documents").withColumn("row", F.monotonically_increasing_id())
     return jaccard_join.similar_documents(rows).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a digest of what is left."""
+    cut = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
