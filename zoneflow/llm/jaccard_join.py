@@ -30,6 +30,10 @@ from .text_hashes import mixed, shingles, slices, texts_of, words
 SHINGLE = 5
 #: Counters of the frequency table, sent to every task as one bit each.
 SLOTS = 1 << 18
+#: Shingles of a set are also counted in this many parts; the counts bound what two sets can share.
+PARTS = 128
+#: Bits that tell which sets are needed, sent to every task.
+ROW_BITS = 1 << 23
 #: Frequent shingles of smaller sets are indexed singly.
 COMBINED = 96
 
@@ -49,7 +53,7 @@ def shingle_sets(batches):
     """Distinct sorted shingles of every text, with two sums that identify the set."""
     for batch in batches:
         data, offsets = texts_of(batch.column("text"))
-        sizes, sums, sets = [], [], []
+        sizes, sums, sets, outlines = [], [], [], []
         for first, last in slices(offsets):
             hashes, ends = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             found, owner = shingles(hashes, ends, SHINGLE)
@@ -62,6 +66,8 @@ def shingle_sets(batches):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(1)))])
             sums.append((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64))
             sizes.append(np.diff(cuts))
+            parts = np.bincount(owner * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=PARTS * (last - first))
+            outlines += [row.tobytes() for row in np.minimum(parts, 255).astype(np.uint8).reshape(-1, PARTS)]
             sets += [packed(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         cells = [
             batch.column("row"),
@@ -69,8 +75,9 @@ def shingle_sets(batches):
             pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])),
             pa.array(np.concatenate([np.zeros(0, np.int64), *sums])),
             pa.array(sets, pa.binary()),
+            pa.array(outlines, pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(cells, ["row", "doc_id", "n", "same", "tokens"])
+        yield pa.RecordBatch.from_arrays(cells, ["row", "doc_id", "n", "same", "tokens", "outline"])
 
 
 def slot_counts(batches):
@@ -174,10 +181,48 @@ def similar(batches):
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def outlines_allow(batches):
+    """Pairs whose counts per part leave room for enough shared shingles; full counters allow anything."""
+    for batch in batches:
+        x, y = (
+            np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, PARTS) for c in ("x", "y")
+        )
+        most = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+        full = (x == 255).any(axis=1) | (y == 255).any(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array((7 * most >= 3 * sizes) | full))
+
+
+def needed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that occur in ``pairs``, and some more: a filter of fixed size picks them before any shuffle."""
+    rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b"))
+    places = rows.select((F.xxhash64("row").bitwiseAND(ROW_BITS - 1)).alias("place")).distinct().toArrow()
+    bits = np.zeros(ROW_BITS, dtype=bool)
+    bits[places.column("place").to_numpy()] = True
+    shared = sets.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def pick(batches):
+        wanted = shared.value
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            found = wanted[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
+            yield batch.select(["row", "tokens"]).filter(pa.array(found.astype(bool)))
+
+    placed = sets.select("row", "tokens", F.xxhash64("row").bitwiseAND(ROW_BITS - 1).alias("place"))
+    return placed.mapInArrow(pick, "row long, tokens binary")
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    x = sets.select(F.col("row").alias("a"), F.col("tokens").alias("x"))
-    y = sets.select(F.col("row").alias("b"), F.col("tokens").alias("y"))
-    return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+    """The pairs that are similar, tested on their outlines first and then on whole sets."""
+    outlined = pairs.join(sets.select(F.col("row").alias("a"), "n", F.col("outline").alias("x")), "a").join(
+        sets.select(F.col("row").alias("b"), F.col("n").alias("m"), F.col("outline").alias("y")), "b"
+    )
+    likely = saved(outlined.select("a", "b", "n", "m", "x", "y").mapInArrow(outlines_allow, "a long, b long"))
+    few = needed(sets, likely)
+    whole = likely.join(few.select(F.col("row").alias("a"), F.col("tokens").alias("x")), "a").join(
+        few.select(F.col("row").alias("b"), F.col("tokens").alias("y")), "b"
+    )
+    return saved(whole.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
 
 def likely_pairs(met: DataFrame) -> DataFrame:
@@ -212,7 +257,7 @@ def similar_documents(rows: DataFrame) -> DataFrame:
     nothing.  ``component_id`` is the smallest doc_id that links can reach.
     """
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, n long, same long, tokens binary"
+    schema = f"row long, doc_id {kind}, n long, same long, tokens binary, outline binary"
     sets = saved(rows.select("row", "doc_id", "text").mapInArrow(shingle_sets, schema))
     equal = sets.where("n > 0").groupBy("n", "same").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("row", "n", "same").join(equal.where("copies > 1"), ["n", "same"])
