@@ -30,8 +30,8 @@ from .text_hashes import mixed, shingles, slices, texts_of, words
 SHINGLE = 5
 #: Counters of the frequency table, sent to every task as one bit each.
 SLOTS = 1 << 18
-#: Shingles of a set are also counted in this many parts; the counts bound what two sets can share.
-PARTS = 128
+#: Shingles of a set are also counted by hash in parts of about so many; the counts bound what two sets can share.
+PART = 6
 #: Bits that tell which sets are needed, sent to every task.
 ROW_BITS = 1 << 23
 #: Frequent shingles of smaller sets are indexed singly.
@@ -49,6 +49,21 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.reshape(-1).view(np.uint64)
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each part; the number of parts is a power of two."""
+    parts = 1 << max(len(tokens) // PART, 1).bit_length()
+    counts = np.bincount((tokens & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def room(x: bytes, y: bytes) -> int:
+    """The most tokens that two outlined sets can share; parts of the finer outline are added up to match."""
+    a, b = (np.frombuffer(side, dtype=np.uint8).astype(np.int64) for side in sorted((x, y), key=len))
+    if a.max() == 255 or b.max() == 255:
+        return 2**31
+    return int(np.minimum(a, b.reshape(-1, len(a)).sum(axis=0)).sum())
+
+
 def shingle_sets(batches):
     """Distinct sorted shingles of every text, with two sums that identify the set."""
     for batch in batches:
@@ -66,9 +81,9 @@ def shingle_sets(batches):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(1)))])
             sums.append((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64))
             sizes.append(np.diff(cuts))
-            parts = np.bincount(owner * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=PARTS * (last - first))
-            outlines += [row.tobytes() for row in np.minimum(parts, 255).astype(np.uint8).reshape(-1, PARTS)]
-            sets += [packed(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            own = [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            sets += map(packed, own)
+            outlines += map(outline, own)
         cells = [
             batch.column("row"),
             batch.column("doc_id"),
@@ -184,13 +199,9 @@ def similar(batches):
 def outlines_allow(batches):
     """Pairs whose counts per part leave room for enough shared shingles; full counters allow anything."""
     for batch in batches:
-        x, y = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, PARTS) for c in ("x", "y")
-        )
-        most = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        most = [room(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
         sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
-        full = (x == 255).any(axis=1) | (y == 255).any(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array((7 * most >= 3 * sizes) | full))
+        yield batch.select(["a", "b"]).filter(pa.array(7 * np.array(most, dtype=np.int64) >= 3 * sizes))
 
 
 def needed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
