@@ -40,7 +40,7 @@ class Pieces:
         self.texts = [b"" if special[i] else library.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
-        self.longest = max(map(len, self.ids))
+        self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.known: dict[str, tuple[int, ...]] = {}
         self.stays = lru_cache(maxsize=1_000_000)(self._stays)
         apart = "".join(re.escape(c) for c in "\n\t\r" if not any(c in piece for piece in self.ids))
@@ -60,40 +60,37 @@ class Pieces:
         """Whether merging the joined text of two pieces gives these two again."""
         return self.merged(left + right) == [left, right]
 
-    def last_piece(self, word: str, end: int, last: list[str]) -> str:
-        """The last piece of the best path to ``end``, given those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
+    def ids_of(self, char_or_piece: str) -> tuple[int, ...]:
+        found = self.ids.get(char_or_piece)
+        return tuple(self.bytes[b] for b in char_or_piece.encode()) if found is None else (found,)
+
+    def step(self, word: str, end: int, last: list[str], path: list[tuple[int, ...]]) -> None:
+        """Add the last piece and the ids of the best path to ``end``, given those of all shorter prefixes."""
+        start, ids, tails, stays = end - 1, self.ids, self.tails, self.stays
+        piece = word[start:end]
+        while not ((piece in ids or end - start == 1) and (start == 0 or stays(last[start], piece))):
+            start -= 1
             piece = word[start:end]
-            known = piece in self.ids or end - start == 1
-            if known and (start == 0 or self.stays(last[start], piece)):
-                return piece
-        raise AssertionError(f"no path to {end} in {word!r}")
+            if start < 0 or piece not in tails:
+                raise AssertionError(f"no path to {end} in {word!r}")
+        last.append(piece)
+        path.append(path[start] + self.ids_of(piece))
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not yet known, in order, each from its common prefix with the one before."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        before, last = "", [""]
+        before, last, path = "", [""], [()]
         for word in sorted(words - self.known.keys()):
-            shared = 0
-            for a, b in zip(before, word, strict=False):
-                if a != b:
-                    break
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_piece(word, end, last))
-            path, end = [], len(word)
-            while end:
-                path.append(last[end])
-                end -= len(last[end])
-            self.known[word] = tuple(chain.from_iterable(map(self.ids_of, reversed(path))))
+                self.step(word, end, last, path)
+            self.known[word] = path[-1]
             before = word
 
-    def ids_of(self, piece: str) -> list[int]:
-        found = self.ids.get(piece)
-        return [self.bytes[b] for b in piece.encode()] if found is None else [found]
-
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a null or empty one."""
         found = [self.word.findall((MARK + text).replace(" ", MARK)) if text else [] for text in texts]
@@ -136,8 +133,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches):
         pieces = loaded(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 2500):
+                part = batch.slice(at, 2500)
                 texts = part.column("text").to_pylist()
                 ids = pieces.encode(texts)
                 restored = [pieces.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts, strict=True)]
