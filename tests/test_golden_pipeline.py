@@ -328,3 +328,34 @@ def test_uncommitted_batch_folder_is_never_chosen(spark, tmp_path):
     out = J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS, tables=["Athletes"])
     assert out.collect()[0]["batch_id"] == 7001
     assert spark.table(f"{lake.silver_db}.Athletes").where("PersonName = 'Zoe'").count() == 0
+
+
+def test_appends_survive_shared_timestamps_and_lost_records(spark, tmp_path):
+    import datetime
+    import shutil
+
+    ds, lake = _bronze_lake(spark, tmp_path, "stamps")
+
+    def load(run_id, run_ts):
+        bronze = J.lake_bronze(spark, ds, lake)
+        J.bronze_to_silver(spark, ds, lake, bronze, "IL", RUN_DATE, run_ts, tables=["Athletes"], run_id=run_id).collect()
+        return spark.table(f"{lake.silver_db}.Athletes").count()
+
+    once = load("a", RUN_TS)
+    assert load("b", RUN_TS) == 2 * once
+    # A load whose append committed but whose completion record was lost, restarted later.
+    shutil.rmtree(f"{lake.run_log('bronze_to_silver')}/run_id=b")
+    assert load("b", RUN_TS + datetime.timedelta(hours=1)) == 2 * once
+
+
+def test_publish_between_stop_and_restart_keeps_both_copies(spark, tmp_path):
+    from zoneflow.sinks.runlog import RunLog
+
+    ds, lake = _bronze_lake(spark, tmp_path, "between")
+    J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS).collect()
+    report = "participants_per_country"
+    # The first publish stopped after noting the table's row count, before its append.
+    RunLog(spark, lake.run_log("silver_to_gold")).record("p1.intent", report, 0)
+    J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p2").collect()
+    J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
+    assert J.read_gold(spark, ds, lake, report).count() == 6

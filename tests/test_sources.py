@@ -58,3 +58,10 @@ def test_listing_skips_hidden_and_marker_files(spark, tmp_path):
     (folder / ".part-0.parquet.crc").write_bytes(b"y")
     names = sorted(r["name"] for r in list_files(spark, str(folder)).collect())
     assert names == ["part-0.parquet"]
+
+
+def test_inferred_reads_fail_on_swapped_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b\n1;x\n2;y\n")
+    (tmp_path / "b.csv").write_text("b;a\nz;3\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, str(tmp_path)).collect()

@@ -64,7 +64,7 @@ GAMES_REPORTS = (
     ReportSpec("participants_per_country", "Athletes", R.participants_per_country, lambda d: d.orderBy("Country")),
     ReportSpec("number_of_disciplines", "Athletes", R.number_of_disciplines, lambda d: d.orderBy("Discipline")),
     ReportSpec("coaches_per_country", "Coaches", R.coaches_per_country, lambda d: d.orderBy("Country")),
-    ReportSpec("medals_per_country", "Medals", R.medals_per_country, lambda d: d.orderBy("Team_Country")),
+    ReportSpec("medals_per_country", "Medals", R.medals_per_country, lambda d: d.orderBy("Team_Country", "Total")),
     ReportSpec(
         "participants_per_discipline", "Athletes", R.participants_per_discipline, lambda d: d.orderBy("Discipline")
     ),
@@ -72,7 +72,7 @@ GAMES_REPORTS = (
         "male_and_female_per_discipline",
         "EntriesGender",
         R.male_and_female_per_discipline,
-        lambda d: d.orderBy(F.col("Discipline")),
+        lambda d: d.orderBy("Discipline", "Female", "Male"),
     ),
 )
 

@@ -1,4 +1,4 @@
-"""Grouped counts, distinct values, shares and size-checked joins."""
+"""Grouped counts, distinct values and shares."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.columns import col
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def count_by(df: DataFrame, keys: str | Sequence[str], counted: str, alias: str) -> DataFrame:
     """Non-null values of ``counted`` per key, as bigint (partial counts before the shuffle)."""
@@ -38,12 +35,3 @@ def add_shares(df: DataFrame, parts: Iterable[tuple[str, str]], total: str) -> D
     return df.withColumns(
         {alias: F.try_divide(col(part).cast("double"), col(total).cast("double")) for part, alias in parts}
     )
-
-
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``limit`` rows, else ``df`` unchanged (a shuffle join).
-
-    Meant for small derived sides such as one row per (table, date); the count
-    is a cheap job over that side only.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.operators.batches import default_run_date, newest_batches_of_date, newest_file
-from zoneflow.operators.aggregates import checked_broadcast
 from zoneflow.operators.cleaning import clean_batch
-from zoneflow.session import shared_dir
+from zoneflow.session import fresh_lake_root, shared_dir
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
 from zoneflow.sources.bronze import Bronze
@@ -234,14 +233,17 @@ def bronze_to_silver(
         table, path = _qualified(db, n), lake.silver(n)
         if n in done:
             return (n, process_date, batch_id, None, done[n])
-        if load_type == "IL" and log and _already_appended(spark, table, path, run_ts):
-            written = spark.table(table).where(F.col(CREATED_DATE) == F.lit(run_ts)).count()
-            log.record(run_id, n, written)
-            return (n, process_date, batch_id, None, written)
+        stamp = run_ts
+        if load_type == "IL" and log:
+            stamp, begun = _load_stamp(spark, log, run_id, n, table, path, fmt, run_ts)
+            written = _rows_stamped(spark, table, path, fmt, stamp) if begun else 0
+            if written:
+                log.record(run_id, n, written)
+                return (n, process_date, batch_id, None, written)
         # A plain count: an observation below the shuffle could count twice if a map
         # stage is re-run after a lost executor.  On a batch folder it reads only footers.
         read = rows.count() if count_read else None
-        cleaned = clean_batch(rows, dataset.table(n), run_ts, keep_process_date)
+        cleaned = clean_batch(rows, dataset.table(n), stamp, keep_process_date)
         if load_type == "FL":
             written = full_load(cleaned, table, path, fmt)
         else:
@@ -276,20 +278,43 @@ def _new_keys_only(silver: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     """Rows of ``batch`` whose keys ``silver`` does not hold.
 
     Silver grows with every run while a batch is one day's data, so silver is
-    never shuffled: the batch's keys (size-checked) are broadcast, silver's key
-    columns are semi-joined to them map-side, and only the few keys both hold
-    take part in the final anti-join.
+    joined on its key columns alone: they are first reduced to the keys that the
+    batch holds too, and only those take part in the final anti-join.  The
+    batch's keys are written first, so that Spark knows their size in bytes and
+    broadcasts them where that allows it.
     """
-    batch_keys = batch.select(*keys)
-    held = silver.select(*keys).join(checked_broadcast(batch_keys), keys, "left_semi")
+    path = f"{fresh_lake_root(silver.sparkSession)}/merge-keys"
+    batch.select(*keys).write.parquet(path)
+    batch_keys = silver.sparkSession.read.schema(batch.select(*keys).schema).parquet(path)
+    held = silver.select(*keys).join(batch_keys, keys, "left_semi")
     return batch.join(held, keys, "left_anti").select(batch.columns)
 
 
-def _already_appended(spark: SparkSession, table: str, path: str, run_ts: _dt.datetime) -> bool:
-    """True if an earlier attempt of this run already appended to ``table`` (same audit time)."""
-    if not register_existing(spark, table, path):
-        return False
-    return spark.table(table).where(F.col(CREATED_DATE) == F.lit(run_ts)).limit(1).count() > 0
+def _load_stamp(
+    spark: SparkSession, log: RunLog, run_id: str, name: str, table: str, path: str, fmt: str, run_ts: _dt.datetime
+) -> tuple[_dt.datetime, bool]:
+    """The audit time of a run's append to a table, and whether an earlier attempt chose it.
+
+    It is recorded before the append and reused by a restart, whatever the clock
+    says then.  No two runs share one: it moves on by a second where another run
+    has taken the run's own time.
+    """
+    begun = log.committed(f"{run_id}.stamp").get(name)
+    second = int(run_ts.timestamp())
+    if begun is not None:
+        return run_ts + _dt.timedelta(seconds=begun - second), True
+    taken, stamp = log.claimed(".stamp", name), run_ts
+    while int(stamp.timestamp()) in taken or _rows_stamped(spark, table, path, fmt, stamp):
+        stamp += _dt.timedelta(seconds=1)
+    log.record(f"{run_id}.stamp", name, int(stamp.timestamp()))
+    return stamp, False
+
+
+def _rows_stamped(spark: SparkSession, table: str, path: str, fmt: str, stamp: _dt.datetime) -> int:
+    """Rows of a silver table with this audit time."""
+    if not register_existing(spark, table, path, fmt):
+        return 0
+    return spark.table(table).where(F.col(CREATED_DATE) == F.lit(stamp)).count()
 
 
 # ---- silver → gold ------------------------------------------------------------------------
@@ -329,13 +354,15 @@ def silver_to_gold(
             return (r.name, done[r.name])
         table, path = _qualified(db, r.name), lake.gold(r.folder)
         if log and mode == "append":
-            # The publish is the only writer of its gold table: if the table grew
-            # since the recorded count, the append committed and its record was lost.
+            # If the table grew since the recorded count by more than other runs have
+            # recorded, this run's append committed and its record was lost.
             before = intents.get(r.name)
             now = _row_count(spark, table, path, fmt)
-            if before is not None and now > before:
-                log.record(run_id, r.name, now - before)
-                return (r.name, now - before)
+            if before is not None:
+                own = now - before - log.rows_of_others_since(run_id, f"{run_id}.intent", r.name)
+                if own > 0:
+                    log.record(run_id, r.name, own)
+                    return (r.name, own)
             if before is None:
                 log.record(f"{run_id}.intent", r.name, now)
         written = publish_table(spark, r.build(silver[r.source]), table, path, mode, fmt)

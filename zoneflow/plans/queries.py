@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from zoneflow.datasets import GAMES, export_name
 from zoneflow.operators import batches as B
 from zoneflow.operators import quality as Q
-from zoneflow.operators.aggregates import checked_broadcast
 from zoneflow.operators.cleaning import clean_rows, clean_batch
 from zoneflow.operators.upsert import latest_by_key
 from zoneflow.plans import jobs as J
@@ -96,7 +95,7 @@ def newest_batch_athletes_raw(spark: SparkSession, folder: str) -> DataFrame:
         .select(PROCESS_DATE, BATCH_ID)
     )
     rows = bronze.rows("Athletes").drop("source_file")
-    return rows.join(checked_broadcast(newest), [PROCESS_DATE, BATCH_ID], "left_semi").select(rows.columns)
+    return rows.join(newest, [PROCESS_DATE, BATCH_ID], "left_semi").select(rows.columns)
 
 
 # ---- landing-table quality ----------------------------------------------------------------
@@ -178,7 +177,7 @@ def participants_per_country_by_date(spark: SparkSession, folder: str) -> DataFr
         .where(F.col("table_name") == "Athletes")
         .select(PROCESS_DATE, BATCH_ID)
     )
-    rows = bronze.rows("Athletes").join(checked_broadcast(newest), [PROCESS_DATE, BATCH_ID], "left_semi")
+    rows = bronze.rows("Athletes").join(newest, [PROCESS_DATE, BATCH_ID], "left_semi")
     cleaned = clean_rows(rows.withColumnRenamed(PROCESS_DATE, "_d"), GAMES.table("Athletes")).distinct()
     return (
         cleaned.groupBy(F.col("_d").alias(PROCESS_DATE), "Country")

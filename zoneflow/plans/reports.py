@@ -51,7 +51,7 @@ def coaches_per_country(coaches: DataFrame) -> DataFrame:
 
 def medals_per_country(medals: DataFrame) -> DataFrame:
     """Each medal row's reported total, by country (no sum across rows)."""
-    return medals.select("Team_Country", "Total").orderBy("Team_Country")
+    return medals.select("Team_Country", "Total").orderBy("Team_Country", "Total")
 
 
 def participants_per_discipline(athletes: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def participants_per_discipline(athletes: DataFrame) -> DataFrame:
 
 def male_and_female_per_discipline(entries: DataFrame) -> DataFrame:
     """Female and male counts of each entries row, by discipline (no sum)."""
-    return entries.select("Discipline", "Female", "Male").orderBy("Discipline")
+    return entries.select("Discipline", "Female", "Male").orderBy("Discipline", "Female", "Male")
 
 
 # ---- further analyses over silver ---------------------------------------------------------

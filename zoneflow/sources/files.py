@@ -35,10 +35,10 @@ def csv_scan(
 ) -> DataFrame:
     """Read every CSV file under ``path`` (recursively) with a header.
 
-    With a declared ``schema`` nothing is inferred and every file's header is
-    checked against it, so files whose columns disagree fail the read instead
-    of being combined by position.  Without one, types are inferred (a second
-    pass over the data).  Quoted fields may hold separators and line breaks.
+    With a declared ``schema`` nothing is inferred; without one, types are
+    inferred (a second pass over the data).  Either way every file's header is
+    checked, so files whose columns disagree fail the read instead of being
+    combined by position.  Quoted fields may hold separators and line breaks.
     """
     opts = dict(LANDING_CSV)
     opts.update(
@@ -53,10 +53,10 @@ def csv_scan(
     opts.update(options or {})
     reader = spark.read.options(**opts)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
+        reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return reader.option("enforceSchema", "false").csv(path)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
