@@ -8,7 +8,7 @@ mostly of them get a longer prefix, in which frequent shingles are grouped by
 hash and indexed as combinations.  Pairs that meet in the index are verified.
 
 Exactly equal sets are joined beforehand.  Then each document is compared with
-the one it shares most of the index with, which connects large groups of near
+the most typical one of those it meets, which connects large groups of near
 copies.  Last, all pairs that meet in the index and aren't connected yet are
 compared.  So no link between different texts is lost: a pair that isn't
 compared can't be similar or is connected already.
@@ -116,11 +116,15 @@ def frequent_slots(sets: DataFrame) -> np.ndarray:
 
 
 def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set is indexed, and the place of each rare one in the order of the set.
+    """Keys under which a set is indexed, and the place of each in the order of the set, rare ones first.
 
     Sets with Jaccard similarity 3/4 or more differ by at most a quarter of one
     set's own shingles and a third of its size altogether.  So one key more than
     that is shared for certain, as long as the set has that many.
+
+    Combinations stand where the frequent shingles begin: sets that share a rare
+    one meet there too, so those that only share a combination have no more than
+    their frequent shingles in common.
     """
     n = len(tokens)
     often = frequent[tokens & np.uint64(SLOTS - 1)]
@@ -131,7 +135,7 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     for level in {int(n).bit_length() - 1, int(n * 4 // 3).bit_length() - 1}:
         combined = combinations(tokens[often], level)[: n // 3 + 1 - len(rare)]
         keys.append(combined)
-        places.append(np.zeros(len(combined), dtype=np.int64))
+        places.append(np.full(len(combined), len(rare)))
     return np.concatenate(keys), np.concatenate(places)
 
 
@@ -162,21 +166,26 @@ def entries_of(flags):
 
 
 def meetings(batches):
-    """Members of the keys that several documents share, each with the key's first row.
-
-    Rows come sorted by key and row; the last key of a batch waits for the next batch.
-    """
-    kept = np.zeros((4, 0), dtype=np.int64)
+    """The rows whose key another row has too; they come sorted by key, and only the last one waits for the next batch."""
+    held, before = np.zeros((4, 0), dtype=np.int64), None
     for batch in chain(batches, [None]):
         part = [] if batch is None else [np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])]
-        rows = np.concatenate([kept, *part], axis=1)
-        end = rows.shape[1] if batch is None or not rows.shape[1] else int(np.searchsorted(rows[0], rows[0, -1]))
-        rows, kept = rows[:, :end], rows[:, end:]
-        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])[:end])
-        size = np.diff(np.append(first, end))
-        shared, start = np.repeat(size > 1, size), np.repeat(first, size)
-        cells = [*rows[:, shared], rows[1, start[shared]]]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), ["key", "row", "n", "place", "first"])
+        rows = np.concatenate([held, *part], axis=1)
+        if not rows.shape[1]:
+            continue
+        same = rows[0, 1:] == rows[0, :-1]
+        shared = np.append(same, False) | np.insert(same, 0, rows[0, 0] == before)
+        end = rows.shape[1] - (batch is not None)
+        before = rows[0, end - 1] if end else before
+        rows, held, shared = rows[:, :end], rows[:, end:], shared[:end]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, rows[:, shared])), ["key", "row", "n", "place"])
+
+
+def with_typical(met: DataFrame) -> DataFrame:
+    """Adds to every key its most typical row, ``main``: the one that shares the largest part of its own keys."""
+    typical = met.groupBy("row").agg((F.count("*") / F.first("n")).alias("part"))
+    mains = met.select("key", "row").join(typical, "row").groupBy("key").agg(F.max(F.struct("part", "row"))["row"].alias("main"))
+    return met.join(mains, "key")
 
 
 def could_link(n: str, m: str, i: str, j: str) -> Column:
@@ -237,24 +246,27 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def likely_pairs(met: DataFrame) -> DataFrame:
-    """For every row the one earlier row that it shares most keys with, if these are enough to expect a link."""
-    counts = met.where("row <> first").groupBy("row", "first", "n").agg(F.count("*").alias("keys")).where("16 * keys > n")
-    best = counts.groupBy("row").agg(F.min(F.struct(-F.col("keys"), F.col("first")))["first"].alias("a"))
+    """For every row the typical row that it shares most keys with, if these are enough to expect a link."""
+    counts = met.where("row <> main").groupBy("row", "main", "n").agg(F.count("*").alias("keys")).where("16 * keys > n")
+    best = counts.groupBy("row").agg(F.min(F.struct(-F.col("keys"), F.col("main")))["main"].alias("a"))
     return best.select("a", F.col("row").alias("b"))
 
 
 def open_pairs(met: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that share a key and aren't connected yet.
 
-    One of the two is outside the component of the key's first row, so only such
-    rows are joined with the key's other members.
+    One of the two is outside the component of the key's typical row, so only
+    such rows are joined with the key's other members.
     """
     named = met.join(labels.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-    named = saved(named.join(labels.select(F.col("node").alias("first"), F.col("root").alias("main")), "first", "left"))
-    strays = named.where("root <> coalesce(main, first)").select(
+    mains = labels.select(F.col("node").alias("main"), F.col("root").alias("main_root"))
+    named = saved(named.join(mains, "main", "left").withColumn("main_root", F.coalesce("main_root", "main")))
+    strays = named.where("root <> main_root").select(
         "key", F.col("row").alias("s"), F.col("n").alias("m"), F.col("place").alias("at"), F.col("root").alias("other")
     )
-    members = named.select("key", "row", "n", "place", "root")
+    # What can't link to a set of its own size or less can't link to any: 3/4 of its size is the least.
+    strays = strays.where("4 * (m - at) >= 3 * m")
+    members = named.select("key", "row", "n", "place", "root").where("4 * (n - place) >= 3 * n")
     together = members.join(strays, "key").where("root <> other").where(could_link("n", "m", "place", "at"))
     return together.select(F.least("row", "s").alias("a"), F.greatest("row", "s").alias("b")).distinct()
 
@@ -277,7 +289,7 @@ def similar_documents(rows: DataFrame) -> DataFrame:
     flags = rows.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(sets)))
     entries = distinct.select("row", "n", "tokens").mapInArrow(entries_of(flags), "key long, row long, n int, place int")
     met = entries.repartition("key").sortWithinPartitions("key", "row")
-    met = saved(met.mapInArrow(meetings, "key long, row long, n long, place long, first long"))
+    met = saved(with_typical(saved(met.mapInArrow(meetings, "key long, row long, n long, place long"))))
     links = verified(likely_pairs(met), sets)
     links = links.union(verified(open_pairs(met, components(links)), sets))
     links = links.union(copies.select(F.col("first").alias("a"), F.col("row").alias("b")))
