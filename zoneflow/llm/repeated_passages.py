@@ -9,8 +9,10 @@ share theirs.  A run of neighbours with one representative is one row.
 
 Spark sorts the runs by representative and then by their whole span.  A run
 whose span also occurs in an earlier document is repeated from end to end.  One
-that shares only its representative is opened: its positions are ranked again,
-one by one, by the full 50 bytes.
+that shares only its representative is ranked at 34 bytes: those that end with
+the representative and those that start with it, as any 50 bytes around it hold
+one of the two.  Runs that still share a rank are opened: their positions are
+ranked one by one, by the full 50 bytes.
 """
 
 from __future__ import annotations
@@ -29,10 +31,15 @@ from .text_hashes import Sums, mixed, slices, texts_of
 #: Bytes of a passage, and of the strings that represent it.
 LENGTH = 50
 SHORT = 18
+#: Bytes beside a representative that two passages around it share on one side at least.
+BESIDE = (LENGTH - SHORT) // 2
 #: Stands for a null doc_id, which sorts last.
 LAST = 2**63 - 1
 
 
+RUN = ["short", "span", "doc", "start", "count", "left", "right"]
+
+
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` neighbouring values, from minima of half the width."""
     done, n = values, 1
@@ -42,7 +49,10 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(batches):
-    """Runs of passages with one representative: short, span, doc, start, count."""
+    """Runs of passages around one representative: short, span, doc, start, count, left, right.
+
+    ``left`` and ``right`` hash the representative with the bytes before and after it.
+    """
     for batch in batches:
         data, offsets = texts_of(batch.column("text"))
         docs = batch.column("doc").to_numpy()
@@ -51,22 +61,30 @@ def runs(batches):
             if len(part) < LENGTH:
                 continue
             sums = Sums(part)
-            short = smallest_ahead(mixed(sums.all_of(SHORT)), LENGTH - SHORT + 1)
+            every = mixed(sums.all_of(SHORT))
+            short = smallest_ahead(every, LENGTH - SHORT + 1)
             owner = np.repeat(np.arange(last - first), np.diff(own))[: len(short)]
             inside = np.arange(len(short)) + LENGTH <= own[1:][owner]
-            fresh = np.concatenate([[True], (short[1:] != short[:-1]) | (owner[1:] != owner[:-1])])
+            # A run also ends where its representative is left behind, even if the same bytes follow again.
+            passed = every[: len(short) - 1] == short[:-1]
+            fresh = np.concatenate([[True], passed | (short[1:] != short[:-1]) | (owner[1:] != owner[:-1])])
             starts = np.flatnonzero(fresh & inside)
             after = np.append(np.flatnonzero(fresh), len(short))
             ends = np.minimum(after[np.searchsorted(after, starts, side="right")], own[1:][owner[starts]] - LENGTH + 1)
             span = mixed(sums.of(starts, ends + LENGTH - 1) + (ends - starts).astype(np.uint64))
+            ahead = every[starts[:, None] + np.arange(LENGTH - SHORT + 1)] == short[starts][:, None]
+            middle = starts + ahead.argmax(axis=1)
+            left = sums.of(np.maximum(middle - BESIDE, own[owner[starts]]), middle + SHORT)
+            right = sums.of(middle, np.minimum(middle + SHORT + BESIDE, own[1:][owner[starts]]))
             cells = [
                 short[starts].view(np.int64),
                 (span >> np.uint64(16)).view(np.int64),
                 docs[first:last][owner[starts]],
                 (starts - own[owner[starts]]).astype(np.int32),
                 (ends - starts).astype(np.int32),
+                *((mixed(side) >> np.uint64(48)).astype(np.uint16).view(np.int16) for side in (left, right)),
             ]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), ["short", "span", "doc", "start", "count"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), RUN)
 
 
 def ranked(batches):
@@ -75,7 +93,7 @@ def ranked(batches):
     Between batches only the last span's first rows are kept, so a representative
     that occurs in most documents takes no more memory than any other.
     """
-    held, several = np.zeros((5, 0), dtype=np.int64), False
+    held, several = np.zeros((len(RUN), 0), dtype=np.int64), False
     for batch in chain(batches, [None]):
         part = [] if batch is None else [np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])]
         rows = np.concatenate([held, *part], axis=1)
@@ -97,10 +115,16 @@ def ranked(batches):
         opened = many[group] & ~repeated
         kept = (repeated | opened) & ~sent
         held = rows[:, waits][:, :1] if several else rows[:, waits]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows[2, kept]), pa.array(rows[3, kept]), pa.array(rows[4, kept]), pa.array(opened[kept])],
-            ["doc", "start", "count", "open"],
-        )
+        cells = [*rows[2:5, kept], opened[kept], *(rows[[0, 5, 6]] * opened)[:, kept]]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), ["doc", "start", "count", "open", "short", "left", "right"])
+
+
+def alike_beside(runs: DataFrame) -> DataFrame:
+    """The runs that share the bytes on one side of their representative with another document's."""
+    sides = F.explode(F.array(F.xxhash64("short", "left", F.lit(0)), F.xxhash64("short", "right", F.lit(1))))
+    ranks = runs.select("doc", "start", "count", sides.alias("rank"))
+    shared = ranks.groupBy("rank").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return ranks.join(shared, "rank").select("doc", "start", "count").distinct()
 
 
 def places(ranges: DataFrame) -> DataFrame:
@@ -123,14 +147,16 @@ def passages(batches):
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Ranges of passages that start in an earlier document too: doc, start, count."""
-    found = docs.mapInArrow(runs, "short long, span long, doc long, start int, count int")
+    found = docs.mapInArrow(runs, "short long, span long, doc long, start int, count int, left short, right short")
     found = found.repartition("short").sortWithinPartitions("short", "span", "doc")
-    found = saved(found.mapInArrow(ranked, "doc long, start long, count long, open boolean"))
-    open_runs = docs.join(places(found.where("open")), "doc").select("doc", "text", "starts", "counts")
-    full = saved(open_runs.mapInArrow(passages, "full long, doc long, start int"))
+    kinds = "doc long, start long, count long, open boolean, short long, left long, right long"
+    found = saved(found.mapInArrow(ranked, kinds))
+    opened = places(saved(alike_beside(found.where("open"))))
+    full = docs.join(opened, "doc").select("doc", "text", "starts", "counts")
+    full = saved(full.mapInArrow(passages, "full long, doc long, start int"))
     first = full.groupBy("full").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     again = full.join(first, "full").where("doc > first").select("doc", "start", F.lit(1).alias("count"))
-    return found.where("not open").drop("open").unionByName(again)
+    return found.where("not open").select("doc", "start", "count").unionByName(again)
 
 
 def cut_texts(batches):
