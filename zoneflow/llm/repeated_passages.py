@@ -154,8 +154,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     opened = places(saved(alike_beside(found.where("open"))))
     full = docs.join(opened, "doc").select("doc", "text", "starts", "counts")
     full = saved(full.mapInArrow(passages, "full long, doc long, start int"))
-    first = full.groupBy("full").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    again = full.join(first, "full").where("doc > first").select("doc", "start", F.lit(1).alias("count"))
+    first = saved(full.groupBy("full").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+    again = saved(full.join(first, "full").where("doc > first").select("doc", "start", F.lit(1).alias("count")))
     return found.where("not open").select("doc", "start", "count").unionByName(again)
 
 
