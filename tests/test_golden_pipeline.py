@@ -359,3 +359,35 @@ def test_publish_between_stop_and_restart_keeps_both_copies(spark, tmp_path):
     J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p2").collect()
     J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
     assert J.read_gold(spark, ds, lake, report).count() == 6
+
+
+def test_unfinished_batch_is_never_read(spark, tmp_path):
+    ds, lake = fresh(tmp_path, "unfinished")
+    rows = spark.createDataFrame([("Zed", "Norland", "Judo")], "PersonName string, Country string, Discipline string")
+    rows.write.parquet(lake.bronze_batch("Athletes", RUN_DATE, 3001))
+    bronze = J.lake_bronze(spark, ds, lake)
+    with pytest.raises(MissingBatchError):
+        J.bronze_to_silver(spark, ds, lake, bronze, "FL", RUN_DATE, RUN_TS, tables=["Athletes"])
+    with pytest.raises(MissingBatchError):
+        bronze.batch("Athletes", RUN_DATE, 3001)
+    J.landing_to_bronze(spark, ds, lake, RUN_DATE, 3002, write_landing(str(tmp_path / "landing"))).collect()
+    assert {r["batch_id"] for r in bronze.rows("Athletes").collect()} == {3002}
+    assert J.lake_bronze(spark, ds, lake, logged=False).batch("Athletes", RUN_DATE, 3001).count() == 1
+
+
+def test_whole_run_restarts_where_it_stopped(spark, tmp_path, monkeypatch):
+    ds, lake = fresh(tmp_path, "restart")
+    landing = write_landing(str(tmp_path / "landing"))
+
+    def run(later):
+        ts = RUN_TS + dt.timedelta(minutes=later)
+        return J.run_pipeline(spark, ds, lake, "IL", ts, landing=landing, run_id="r1").collect()
+
+    with monkeypatch.context() as m:
+        m.setattr(J, "silver_to_gold", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(0)
+    first, second = run(5), run(9)
+    assert first == second
+    assert spark.table(f"{lake.silver_db}.Athletes").count() == 6
+    assert J.read_gold(spark, ds, lake, "participants_per_country").count() == 3

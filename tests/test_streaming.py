@@ -118,3 +118,11 @@ def test_replayed_append_is_not_written_twice(spark, tmp_path):
     out = spark.read.parquet(silver)
     assert out.count() == 1
     assert int(out.collect()[0]["CreatedDate"].replace(tzinfo=dt.timezone.utc).timestamp()) == stamp
+
+
+def test_batches_that_wait_together_keep_their_own_rows(spark, tmp_path):
+    root, ck, silver = str(tmp_path / "bronze"), str(tmp_path / "ck"), str(tmp_path / "silver")
+    for batch_id in (1, 2):
+        arrive(spark, root, ATHLETES, batch_id, "2026-07-01", [("Ada", "N", "Judo"), ("Ada", "N", "Judo")])
+    drain(S.clean_to_silver_stream(spark, S.bronze_stream(spark, ATHLETES, root), ATHLETES, silver, ck))
+    assert spark.read.parquet(silver).count() == 2

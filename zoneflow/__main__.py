@@ -27,7 +27,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--batch-id", type=int, help="bronze batch id (default: run timestamp in epoch ms)")
     p.add_argument("--run-ts", help="ISO run timestamp (default: now)")
     p.add_argument("--mode", choices=("append", "overwrite"), default="append", help="gold publish mode")
-    p.add_argument("--run-id", help="resume a stopped silver or gold run with the same id")
+    p.add_argument("--run-id", help="resume a stopped run with the same id (all, silver or gold)")
     args = p.parse_args(argv)
     from zoneflow.datasets import dataset
     from zoneflow.spec import validate_load_type
@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     run_ts = run_instant(args.run_ts)
     if args.stage == "all":
         out = jobs.run_pipeline(
-            spark, args.spec, lake, args.load_type, run_ts, args.batch_id, args.run_date, mode=args.mode
+            spark, args.spec, lake, args.load_type, run_ts, args.batch_id, args.run_date, mode=args.mode,
+            run_id=args.run_id,
         )
     elif args.stage == "bronze":
         batch_id = args.batch_id if args.batch_id is not None else int(run_ts.timestamp() * 1000)

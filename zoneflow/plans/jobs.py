@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from zoneflow.operators.batches import default_run_date, newest_batches_of_date, newest_file
+from zoneflow.operators.batches import MissingBatchError, default_run_date, newest_batches_of_date, newest_file
 from zoneflow.operators.cleaning import clean_batch
 from zoneflow.session import fresh_lake_root, shared_dir
 from zoneflow.sinks.runlog import RunLog
@@ -76,6 +76,7 @@ def landing_to_bronze(
     landing: Mapping[str, str] | None = None,
     tables: Sequence[str] | None = None,
     parallelism: int = 4,
+    resume: bool = False,
 ) -> DataFrame:
     """Ingest the landing CSV files of every table as one bronze batch.
 
@@ -87,13 +88,14 @@ def landing_to_bronze(
 
     A batch id that bronze already holds (as recorded in the ingest log) is
     refused.  A batch that was stopped part-way is not in the log: running it
-    again replaces whatever the stopped attempt left in its folder.
+    again replaces whatever the stopped attempt left in its folder.  With
+    ``resume``, a batch that is complete already is reported instead of refused.
     """
     validate_dataset_name(dataset.name)
     log = RunLog(spark, lake.run_log("landing_to_bronze"))
     done = log.committed(str(batch_id))
     names = list(tables) if tables else [t.name for t in dataset.tables]
-    if all(n in done for n in names):
+    if not resume and all(n in done for n in names):
         raise BatchExistsError(f"batch {batch_id} is already in bronze")
     def ingest(name: str) -> tuple:
         if name in done:
@@ -115,11 +117,11 @@ def _write_batch(df: DataFrame, path: str) -> int:
     return observed_rows(obs)
 
 
-def committed_batches(spark: SparkSession, lake: LakePaths) -> DataFrame | None:
+def committed_batches(spark: SparkSession, lake: LakePaths) -> DataFrame:
     """(table_name, batch_id) of every bronze batch whose ingest committed."""
     path = lake.run_log("landing_to_bronze")
     if not path_has_data(spark, path):
-        return None
+        return spark.createDataFrame([], "table_name string, batch_id bigint")
     return spark.read.parquet(path).select(
         F.col("item").alias("table_name"), F.col("run_id").cast("bigint").alias(BATCH_ID)
     )
@@ -133,22 +135,35 @@ def list_files_glob(spark: SparkSession, pattern: str) -> DataFrame:
         return spark.createDataFrame([], "path string, name string, size bigint, modificationTime bigint")
 
 
-def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> Bronze:
-    """The lake's bronze folders, listing only batches whose ingest committed."""
+def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths, logged: bool = True) -> Bronze:
+    """The lake's bronze folders, without batches whose ingest has not committed.
+
+    ``logged=False`` takes every folder as complete.  It is for a bronze zone that
+    something other than :func:`landing_to_bronze` writes, such as a stream.
+    """
     raw = Bronze.from_lake(spark, dataset, lake)
+    if not logged:
+        return raw
     plain_listing = raw.listing
 
     def listing(process_date: str | None = None) -> DataFrame:
-        done = committed_batches(spark, lake)
-        files = plain_listing(process_date)
-        return files if done is None else files.join(done, ["table_name", BATCH_ID], "left_semi")
+        return plain_listing(process_date).join(committed_batches(spark, lake), ["table_name", BATCH_ID], "left_semi")
+
+    def done_of(table: str) -> DataFrame:
+        return committed_batches(spark, lake).where(F.col("table_name") == table).select(BATCH_ID)
+
+    def rows(table: str) -> DataFrame:
+        found = raw.rows(table)
+        return found.join(done_of(table), BATCH_ID, "left_semi").select(found.columns)
+
+    def batch(table: str, process_date: str, batch_id: int) -> DataFrame:
+        if done_of(table).where(F.col(BATCH_ID) == batch_id).isEmpty():
+            raise MissingBatchError(f"{table}: batch {batch_id} of {process_date} is not complete in bronze")
+        return raw.batch(table, process_date, batch_id)
 
     def latest_run_date() -> str:
         # The ingest log knows the latest batch; list only that batch's folders.
-        done = committed_batches(spark, lake)
-        if done is None:
-            return default_run_date(listing())
-        latest = done.agg(F.max(BATCH_ID)).first()[0]
+        latest = committed_batches(spark, lake).agg(F.max(BATCH_ID)).first()[0]
         for t in dataset.tables:
             found = [
                 r[0]
@@ -161,7 +176,7 @@ def lake_bronze(spark: SparkSession, dataset: DatasetSpec, lake: LakePaths) -> B
                 return found[0]
         return default_run_date(listing())
 
-    return Bronze(dataset, raw.rows, listing, raw.batch, raw.file_rows, latest_run_date)
+    return Bronze(dataset, rows, listing, batch, raw.file_rows, latest_run_date)
 
 
 # ---- bronze → silver ----------------------------------------------------------------------
@@ -407,24 +422,39 @@ def run_pipeline(
     process_date: str | None = None,
     landing: Mapping[str, str] | None = None,
     mode: str = "append",
+    run_id: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Ingest one batch, load it to silver and publish gold, with one run timestamp.
 
     The batch id defaults to the run timestamp in epoch milliseconds and the
     run date to its UTC date.  A failing stage raises and later stages do not run.
+
+    A run with a ``run_id`` can be started again with the same arguments: it keeps
+    its first timestamp, so also its batch, and does only what is not done yet.
+    ``fmt`` is the table format of silver and gold.
     """
     validate_dataset_name(dataset.name)
     validate_load_type(load_type)
     run_ts = run_instant(run_ts)
+    if run_id:
+        log = RunLog(spark, lake.run_log("run_pipeline"))
+        started = log.committed(run_id).get("started")
+        if started is None:
+            log.record(run_id, "started", int(run_ts.timestamp() * 1000))
+        else:
+            run_ts = _dt.datetime.fromtimestamp(started / 1000, _dt.timezone.utc)
     if batch_id is None:
         batch_id = int(run_ts.timestamp() * 1000)
     if process_date is None:
         process_date = run_ts.strftime("%Y-%m-%d")
-    bronze = landing_to_bronze(spark, dataset, lake, process_date, batch_id, landing).collect()
+    bronze = landing_to_bronze(
+        spark, dataset, lake, process_date, batch_id, landing, resume=run_id is not None
+    ).collect()
     silver = bronze_to_silver(
-        spark, dataset, lake, lake_bronze(spark, dataset, lake), load_type, process_date, run_ts
+        spark, dataset, lake, lake_bronze(spark, dataset, lake), load_type, process_date, run_ts, run_id=run_id, fmt=fmt
     ).collect()
-    gold = silver_to_gold(spark, dataset, lake, mode).collect() if dataset.reports else []
+    gold = silver_to_gold(spark, dataset, lake, mode, run_id=run_id, fmt=fmt).collect() if dataset.reports else []
     rows = (
         [("bronze", r["table_name"], r["rows_written"]) for r in bronze]
         + [("silver", r["table_name"], r["rows_written"]) for r in silver]

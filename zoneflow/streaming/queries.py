@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.functions.columns import col
-from zoneflow.operators.cleaning import clean_batch, clean_rows
+from zoneflow.operators.cleaning import add_audit_columns, clean_rows, dedup_rows
 from zoneflow.operators.upsert import latest_by_key
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sources.files import LANDING_CSV, path_has_data
@@ -77,7 +77,7 @@ def ingest_landing_stream(
         ]
     )
     opts = dict(LANDING_CSV)
-    opts.update({"multiLine": "true", "nullValue": "\u0001", "emptyValue": "", "enforceSchema": "false"})
+    opts.update({"multiLine": "true", "nullValue": "\u0001", "emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"})
     opts.update(options or {})
     reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
@@ -102,7 +102,7 @@ def clean_to_silver_stream(
 ) -> StreamingQuery:
     """Clean every arriving bronze micro-batch and append it to silver, exactly once.
 
-    Deduplication is within the micro-batch; the audit columns hold the
+    Deduplication is within each bronze batch, also where several arrive at once; the audit columns hold the
     micro-batch's processing time in whole seconds, strictly increasing from
     one micro-batch to the next.  Before appending, the micro-batch records
     its stamp; after appending, that it is done.  A micro-batch replayed after
@@ -127,7 +127,8 @@ def clean_to_silver_stream(
             seconds = max(int(run_instant().timestamp()), max(intents.values(), default=0) + 1)
             stamp = _dt.datetime.fromtimestamp(seconds, _dt.timezone.utc)
             log.record("intent", epoch, seconds)
-        clean_batch(batch, table, stamp).write.mode("append").parquet(silver_path)
+        rows = dedup_rows(clean_rows(batch, table, keep_batch_id=True)).drop(BATCH_ID)
+        add_audit_columns(rows, stamp).write.mode("append").parquet(silver_path)
         log.record("done", epoch, None)
 
     return (
