@@ -197,6 +197,15 @@ def test_licence_notices_are_told_from_prose(spark):
     assert [found[i]["licences"] for i in range(5)] == [["MIT"], ["CC-BY-NC"], [], [], []]
 
 
+def test_licence_notices_are_found_whatever_the_sample_holds(spark):
+    texts = ["Released under the MIT License.", "Licensed under CC BY 4.0.", "Released under the BSD License.", "Tari moku."]
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in enumerate(texts)], SCHEMA)
+    scattered = ["The film was released in May.", "A license to drive.", "Under the bridge at MIT.", "He is licensed by CC 4 0."]
+    model = licences.train_licences([*texts[:2] * 20, *scattered, "Tari moku sol."])
+    found = by_id(licences.document_licences(docs, model))
+    assert [found[i]["licences"] for i in range(4)] == [["MIT"], ["CC-BY"], ["BSD"], []]
+
+
 def test_personal_data_formats_and_context(spark):
     # All entries are made up: reserved example domains and numbers.
     texts = [

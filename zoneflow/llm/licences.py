@@ -1,10 +1,10 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-Paragraphs are scored by a softmax regression on hashed n-grams of words.  Its
-weights are sparse: only n-grams that licence notices use and ordinary prose
-doesn't have any, so a paragraph without one of their cue words needs no score.
-A class of its own stands for text under no known licence.  Each prediction is
+Paragraphs are scored by a softmax regression on hashed n-grams of words.  A
+class of its own stands for text under no known licence.  Each prediction is
 then compared with the family's notices, which must share enough of its words.
+Whatever shares enough words with a notice holds one of its cue words, so text
+without any needs no score.
 """
 
 from __future__ import annotations
@@ -65,6 +65,8 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
+#: Words of the notices that most English texts hold: the last to be chosen as cues.
+EVERYDAY = set("a all and any are as by can for free has in is it may not of or person published that the this to under with work you".split())
 #: Sentences about licences and rights that grant none, as counterexamples.
 NO_NOTICES = [
     "All rights reserved.",
@@ -81,18 +83,22 @@ NO_NOTICES = [
 
 @dataclass
 class LicenceModel:
-    """Families, their weights per bucket, and words of which a notice must hold one."""
+    """Families and their weights per bucket."""
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
-    cues: list[str]
 
 
 def word_list(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
+def runs(words: list[str], size: int = 4) -> set[tuple[str, ...]]:
+    """All runs of ``size`` words."""
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
 def buckets_of(words: list[str]) -> list[int]:
     """Buckets of all n-grams; ``n_grams`` hashes the same way in Spark."""
     grams = {" ".join(words[i : i + n]) for n in range(1, LONGEST + 1) for i in range(len(words) - n + 1)}
@@ -100,9 +106,13 @@ def buckets_of(words: list[str]) -> list[int]:
 
 
 def train_licences(prose: list[str], seed: int = 5, copies: int = 30, steps: int = 300) -> LicenceModel:
-    """Fit to the notices, cut and mixed with prose at random, against ``prose`` and the counterexamples."""
+    """Fit to the notices, cut and mixed with prose at random, against ``prose`` and the counterexamples.
+
+    Texts of ``prose`` that quote a notice are left out: they may be notices themselves.
+    """
     draw = random.Random(seed)
-    common = {w for text in prose for w in word_list(text)}
+    quoted = {run for notices in NOTICES.values() for n in notices for run in runs(word_list(n))}
+    prose = [text for text in prose if quoted.isdisjoint(runs(word_list(text)))]
     plain = [word_list(text)[:40] for text in [*prose, *NO_NOTICES * 10]]
     families = sorted(NOTICES) + [UNKNOWN]
     rows, labels = [], []
@@ -131,19 +141,19 @@ def train_licences(prose: list[str], seed: int = 5, copies: int = 30, steps: int
         bias -= 4 * slope.sum(axis=0)
     weights = np.zeros((BUCKETS, len(families)), np.float32)
     weights[used] = w
-    return LicenceModel(families, weights, bias, cue_words(common))
+    return LicenceModel(families, weights, bias)
+
 
+def cue_words(share: float) -> list[str]:
+    """Words of which every text has one that holds ``share`` of the distinct words of a notice.
 
-def cue_words(common: set[str]) -> list[str]:
-    """The fewest words that cover all notices, those of most notices first, none of them in ``common``."""
-    open_ = [set(word_list(n)) - common for notices in NOTICES.values() for n in notices]
-    open_, cues = [n for n in open_ if n], []
-    while open_:
-        counts = {w: sum(w in n for n in open_) for n in open_ for w in n}
-        best = max(counts, key=lambda w: (len(w) > 3, counts[w], w))
-        cues.append(best)
-        open_ = [n for n in open_ if best not in n]
-    return cues
+    Such a text lacks only so many of the notice's words; one more than that are cues.
+    """
+    cues = set()
+    for words in (set(word_list(n)) for notices in NOTICES.values() for n in notices):
+        least = next(k for k in range(len(words) + 1) if k / len(words) >= share)
+        cues.update(sorted(words, key=lambda w: (w in EVERYDAY, -len(w), w))[: len(words) - least + 1])
+    return sorted(cues)
 
 
 def clean_words(text: Column) -> Column:
@@ -203,7 +213,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel, least: float = 0.6, sh
     notices.  Null and empty texts have no paragraphs.  Each distinct line is
     scored once, however many documents hold it.
     """
-    cue = r"(?i)(?<![a-z0-9])(?:" + "|".join(model.cues) + r")(?![a-z0-9])"
+    cue = r"(?i)(?<![a-z0-9])(?:" + "|".join(cue_words(share)) + r")(?![a-z0-9])"
     lines = docs.where(F.col("text").rlike(cue)).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")
     )
