@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -206,6 +207,29 @@ def test_licence_notices_are_found_whatever_the_sample_holds(spark):
     assert [found[i]["licences"] for i in range(4)] == [["MIT"], ["CC-BY"], ["BSD"], []]
 
 
+def test_wrapped_licence_headers_are_found(spark):
+    mit = (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute"
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU{} General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    headers = [(mit, "MIT"), (bsd, "BSD"), (gpl.format(""), "GPL"), (gpl.format(" Affero"), "AGPL")]
+    texts, expected = [], []
+    for header, licence in headers:
+        for mark, width in (("# ", 72), (" * ", 78), ("", 40)):
+            lines = textwrap.wrap(header, width)
+            texts.append("\n".join(mark + line for line in ["Copyright (c) 2020 Tari Moku", "", *lines, "", "Sol ri mo."]))
+            texts.append("\n".join(mark + line for line in ["Tari moku sol ri."] * 30 + lines + ["Ku ta mo ri."] * 30))
+            expected += [[licence]] * 2
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(licences.document_licences(docs, licences.train_licences(["Tari moku sol.", "Moku ta ri mo."])))
+    assert [found[i]["licences"] for i in range(len(texts))] == expected
+
+
 def test_personal_data_formats_and_context(spark):
     # All entries are made up: reserved example domains and numbers.
     texts = [

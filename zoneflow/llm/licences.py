@@ -1,10 +1,10 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-Paragraphs are scored by a softmax regression on hashed n-grams of words.  A
-class of its own stands for text under no known licence.  Each prediction is
-then compared with the family's notices, which must share enough of its words.
-Whatever shares enough words with a notice holds one of its cue words, so text
-without any needs no score.
+Whatever shares enough words with a notice holds one of its cue words.  So the
+words around each cue, as many as the notice has and some more, are compared
+with the notice, wherever its lines are wrapped.  Passages that share enough are
+scored by a softmax regression on hashed n-grams of words, which tells similar
+licences apart.  A class of its own stands for text under no known licence.
 """
 
 from __future__ import annotations
@@ -65,6 +65,8 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
+#: What parts paragraphs: lines without anything but white space and comment marks.
+BLANK = r"""\n[\s#*/;%!<>"'-]*\n"""
 #: Words of the notices that most English texts hold: the last to be chosen as cues.
 EVERYDAY = set("a all and any are as by can for free has in is it may not of or person published that the this to under with work you".split())
 #: Sentences about licences and rights that grant none, as counterexamples.
@@ -144,16 +146,30 @@ def train_licences(prose: list[str], seed: int = 5, copies: int = 30, steps: int
     return LicenceModel(families, weights, bias)
 
 
-def cue_words(share: float) -> list[str]:
-    """Words of which every text has one that holds ``share`` of the distinct words of a notice.
+def cue_words(notice: str, share: float) -> set[str]:
+    """Words of which every text has one that holds ``share`` of the distinct words of ``notice``.
 
     Such a text lacks only so many of the notice's words; one more than that are cues.
     """
-    cues = set()
-    for words in (set(word_list(n)) for notices in NOTICES.values() for n in notices):
-        least = next(k for k in range(len(words) + 1) if k / len(words) >= share)
-        cues.update(sorted(words, key=lambda w: (w in EVERYDAY, -len(w), w))[: len(words) - least + 1])
-    return sorted(cues)
+    words = set(word_list(notice))
+    least = next(k for k in range(len(words) + 1) if k / len(words) >= share)
+    return set(sorted(words, key=lambda w: (w in EVERYDAY, -len(w), w))[: len(words) - least + 1])
+
+
+def cue_places(share: float) -> list[tuple[str, str, list[str], int, int]]:
+    """Every cue in every notice: cue, licence, distinct words, and how many words to compare before and from the cue.
+
+    A quarter of the notice's length is added on both sides for words put in between.
+    """
+    places = []
+    for licence, notices in NOTICES.items():
+        for notice in notices:
+            words, cues = word_list(notice), cue_words(notice, share)
+            more = len(words) // 4
+            places += [
+                (w, licence, sorted(set(words)), i + more, len(words) - i + more) for i, w in enumerate(words) if w in cues
+            ]
+    return places
 
 
 def clean_words(text: Column) -> Column:
@@ -195,32 +211,50 @@ def family_scores(lines: DataFrame, model: LicenceModel) -> DataFrame:
     return ranked.select("line", "best.licence", (1 / total).alias("probability"))
 
 
-def confirmed_notices(scored: DataFrame, share: float) -> DataFrame:
-    """Lines that hold at least ``share`` of the distinct words of one of their family's notices."""
-    rows = [(name, sorted(set(word_list(n)))) for name, notices in NOTICES.items() for n in notices]
-    notices = small_table(scored.sparkSession, rows, "licence string, notice array<string>")
-    words = F.array_distinct(clean_words(F.col("line")))
-    held = F.size(F.array_intersect(words, F.col("notice"))) / F.size("notice")
-    compared = scored.join(notices, "licence").withColumn("shared", held).where(F.col("shared") >= share)
-    return compared.groupBy("line", "licence", "probability").agg(F.max("shared").alias("shared"))
+def near_cues(words: Column, cues: list[str], before: int, after: int) -> Column:
+    """Each cue in an array of words, with up to ``before`` words ahead of it and ``after`` from it on."""
+    places = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(words, i).isin(cues))
+
+    def near(i: Column) -> Column:
+        first = F.greatest(i - before, F.lit(1))
+        return F.struct(
+            F.element_at(words, i).alias("cue"), F.slice(words, first, i - first).alias("head"), F.slice(words, i, after).alias("tail")
+        )
+
+    return F.transform(places, near)
+
+
+def likely_notices(paragraphs: DataFrame, share: float) -> DataFrame:
+    """Passages around cues that hold at least ``share`` of the distinct words of a notice, as ``line``."""
+    places = cue_places(share)
+    notices = small_table(paragraphs.sparkSession, places, "cue string, licence string, notice array<string>, before int, after int")
+    cues, most = sorted({p[0] for p in places}), [max(p[k] for p in places) for k in (3, 4)]
+    near = paragraphs.select("doc_id", "paragraph", F.inline(near_cues(F.col("words"), cues, *most)))
+    head = F.slice("head", F.greatest(F.size("head") - F.col("before") + 1, F.lit(1)), F.col("before"))
+    compared = near.join(notices, "cue").withColumn("passage", F.concat(head, F.slice("tail", F.lit(1), F.col("after"))))
+    shared = F.size(F.array_intersect("passage", "notice")) / F.size("notice")
+    return compared.select(
+        "doc_id", "paragraph", "licence", F.array_join("passage", " ").alias("line"), shared.alias("shared")
+    ).where(F.col("shared") >= share)
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, least: float = 0.6, share: float = 0.7) -> DataFrame:
-    """One row per paragraph that is a licence notice: doc_id, paragraph, licence, probability, shared.
+    """One row per paragraph and licence that it gives notice of: doc_id, paragraph, licence, probability, shared.
 
-    A paragraph is a line of the text.  It counts if a family is likelier than
-    ``least`` and the paragraph holds ``share`` of the words of one of its
-    notices.  Null and empty texts have no paragraphs.  Each distinct line is
-    scored once, however many documents hold it.
+    Paragraphs are parted by blank lines; comment marks don't count as text.  A
+    passage counts if it holds ``share`` of the words of a notice and the notice's
+    family is likelier than ``least``.  Null and empty texts have no paragraphs.
+    Each distinct passage is scored once, however many documents hold it.
     """
-    cue = r"(?i)(?<![a-z0-9])(?:" + "|".join(cue_words(share)) + r")(?![a-z0-9])"
-    lines = docs.where(F.col("text").rlike(cue)).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")
-    )
-    lines = saved(lines.where(F.col("line").rlike(cue)))
-    scored = family_scores(lines.select("line").distinct(), model)
-    named = scored.where((F.col("licence") != UNKNOWN) & (F.col("probability") >= least))
-    return lines.join(saved(confirmed_notices(named, share)), "line").drop("line")
+    cues = sorted({p[0] for p in cue_places(share)})
+    cue = r"(?i)(?<![a-z0-9])(?:" + "|".join(cues) + r")(?![a-z0-9])"
+    parts = docs.where(F.col("text").rlike(cue)).select("doc_id", F.posexplode(F.split("text", BLANK)).alias("paragraph", "part"))
+    paragraphs = saved(parts.where(F.col("part").rlike(cue)).select("doc_id", "paragraph", clean_words(F.col("part")).alias("words")))
+    likely = saved(likely_notices(paragraphs, share))
+    scored = family_scores(likely.select("line").distinct(), model)
+    named = saved(scored.where((F.col("licence") != UNKNOWN) & (F.col("probability") >= least)))
+    found = likely.join(named, ["line", "licence"]).groupBy("doc_id", "paragraph", "licence")
+    return found.agg(F.max("probability").alias("probability"), F.max("shared").alias("shared"))
 
 
 def sample_prose(docs: DataFrame, sample: int = 400) -> list[str]:
