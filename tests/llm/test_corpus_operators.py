@@ -247,6 +247,38 @@ def test_personal_data_formats_and_context(spark):
     assert spans[3] == []
 
 
+def test_personal_data_is_told_by_format_and_by_context(spark):
+    # All entries are made up: no number, password or token is in use.
+    personal = [
+        ("SSN ", "123-45-6789"),
+        ("reach me on ", "(555) 010-0199"),
+        ("or try ", "555-010-0199"),
+        ('pwd = "', "q7RmX2vLp9TzK4wBn8Yc"),
+        ("Authorization: Bearer ", "Zk3vQ8rT1xWm6Yp0Ls9Bd4Hn7"),
+        ("we saw ", "mR4tZ8kQ1vX7pL2wN9sB5yD3"),
+        ("call ", "5550100199"),
+    ]
+    harmless = [
+        ("call on ", "2021-03-04"),
+        ("token = ", "your_secret_token_goes_here"),
+        ("password: ", "--------------------"),
+        ("in total ", "12345678"),
+        ("commit ", "9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c"),
+    ]
+    model = personal_data.train_trees(spark)
+    unseen = [(before, value) for before, value, label in personal_data.written_examples(800, seed=99) if label]
+    texts = [before + value for before, value in personal + harmless + unseen]
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(personal_data.find_personal_data(docs, model))
+    values = [[texts[i][s["start"] : s["end"]] for s in found[i]["found"]] for i in range(len(texts))]
+    assert values[: len(personal)] == [[value] for _, value in personal]
+    assert values[len(personal) : len(personal + harmless)] == [[]] * len(harmless)
+    cue = re.compile("token|key|secret|password|pwd|Bearer|call|phone|tel|fax|mobile")
+    for told in (True, False):
+        own = [bool(v) for (before, _), v in zip(unseen, values[-len(unseen) :], strict=True) if bool(cue.search(before)) == told]
+        assert len(own) > 50 and sum(own) >= 0.9 * len(own)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_sources(docs).count() == 0

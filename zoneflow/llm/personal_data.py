@@ -87,9 +87,13 @@ FEATURES = {
     "upper_share": lambda v, before: F.length(F.regexp_replace(v, "[^A-Z]", "")) / F.length(v),
     "changes": lambda v, before: F.regexp_count(v, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) / F.length(v),
     "groups": lambda v, before: F.regexp_count(v, F.lit("[0-9]+")),
+    "first_digits": lambda v, before: F.length(F.regexp_extract(v, "[0-9]+", 0)),
+    "last_digits": lambda v, before: F.length(F.regexp_extract(v, "(?<![0-9])([0-9]++)[^0-9]*+$", 1)),
+    "marks": lambda v, before: F.length(F.regexp_replace(v, "[0-9A-Za-z]", "")) / F.length(v),
+    "zero": lambda v, before: F.regexp_like(v, F.lit(r"^\(?0")).cast("int"),
     "assigned": lambda v, before: F.regexp_like(before, F.lit(r"""[=:]\s*["']?$""")).cast("int"),
     "secret_word": lambda v, before: F.regexp_like(
-        before, F.lit(r"(?i)(token|secret|passw|api|key|auth|credential)\w*\W*$")
+        before, F.lit(r"(?i)(token|secret|passw|pwd|bearer|api|key|auth|credential)\w*\W*$")
     ).cast("int"),
     "call_word": lambda v, before: F.regexp_like(
         before, F.lit(r"(?i)(phone|tel|call|fax|mobile|dial|cell)\w*\W*(\w+\W+)?$")
@@ -115,29 +119,57 @@ class BoostedTrees:
         return total
 
 
-def written_examples(n: int = 1500, seed: int = 3) -> list[tuple[str, str, int]]:
-    """(text before, candidate, personal or not), made up by rule: no entry is anyone's data."""
+def written_examples(n: int = 6000, seed: int = 3) -> list[tuple[str, str, int]]:
+    """(text before, candidate, personal or not), made up by rule: no entry is anyone's data.
+
+    Clear formats occur behind any words, and harmless ones also behind words that
+    announce personal data, so that neither format nor context decides alone.
+    """
     draw = random.Random(seed)
 
     def chars(alphabet: str, low: int, high: int) -> str:
         return "".join(draw.choice(alphabet) for _ in range(draw.randint(low, high)))
 
-    hexa, num = "0123456789abcdef", "0123456789"
-    mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    def groups(*sizes: int, marks: str = " -.") -> str:
+        return draw.choice(marks).join(chars(num, k, k) for k in sizes)
+
+    hexa, num, upper, lower = "0123456789abcdef", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    mixed = lower + upper + num
     word = lambda: chars("aeinorst", 3, 9)
-    phone = lambda: f"{chars(num, 3, 5)}{draw.choice(' -.')}{chars(num, 3, 4)}{draw.choice(' -.')}{chars(num, 3, 4)}"
-    rules = [
-        (lambda: (f'{word()} {draw.choice(["token", "api_key", "secret", "password"])} = "', chars(draw.choice([hexa, mixed]), 20, 48)), 1),
-        (lambda: (f"{word()} {draw.choice(['key: ', 'auth_token: ', 'secret='])}", chars(mixed, 18, 40)), 1),
-        (lambda: (f"{word()} {draw.choice(['call', 'phone', 'tel.', 'fax:'])} ", phone()), 1),
-        (lambda: (f"{word()} {word()} ", chars("abcdefghijklmnopqrstuvwxyz", 16, 40)), 0),
-        (lambda: (f"{word()} {word()} ", "-".join(word() for _ in range(4))), 0),
-        (lambda: (f"{word()} {draw.choice(['in', 'of', 'id', 'total'])} ", chars(num, 7, 15)), 0),
-        (lambda: (f"{word()} on ", f"{chars('12', 1, 1)}{chars(num, 3, 3)}-{chars('01', 2, 2)}-{chars('12', 2, 2)}"), 0),
-        (lambda: (f"{word()} = ", "=" * draw.randint(16, 60)), 0),
-        (lambda: (f"{word()} commit ", chars(hexa, 40, 40)), 0),
+    plain = lambda: f"{word()} {word()}{draw.choice([' ', ' ', ': ', ' = ', ' = ' + chr(34)])}"
+    secret = lambda: word() + draw.choice([' token = "', ' api_key = "', ' secret="', " password: ", " key: ", " auth_token: ", " pwd = '", " Bearer "])
+    call = lambda: f"{word()} {draw.choice(['call', 'phone', 'tel.', 'fax:', 'mobile'])} "
+    any_ = lambda: draw.choice([plain, plain, secret, call])()
+    date = lambda: draw.choice(["{0}-{1}-{2}", "{2}.{1}.{0}", "{1}-{2}-{0}", "{0}-{1}-{2} {1}"]).format(
+        draw.randint(1900, 2099), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"
+    )
+    personal = [
+        lambda: (secret(), chars(draw.choice([hexa, mixed]), 18, 64)),
+        lambda: (plain(), chars(mixed, 20, 64)),
+        lambda: (plain(), chars(upper + num * 2, 20, 40)),
+        lambda: (call(), draw.choice([groups(draw.randint(3, 5), draw.randint(3, 4), draw.randint(3, 4)), groups(3, 4), chars(num, 9, 11)])),
+        lambda: (plain(), groups(3, 3, 4)),
+        lambda: (plain(), f"({groups(3)}) {groups(3, 4)}"),
+        lambda: (plain(), groups(3, 2, 4, marks="- ")),
+        lambda: (plain(), f"0{groups(draw.randint(2, 4), draw.randint(6, 8), marks=' -')}"),
     ]
-    return [(*rule(), label) for rule, label in (draw.choice(rules) for _ in range(n))]
+    harmless = [
+        lambda: (any_(), chars(draw.choice([lower, upper]), 16, 40)),
+        lambda: (any_(), draw.choice("-_/").join(word() for _ in range(draw.randint(4, 7)))),
+        lambda: (any_(), "/".join([word(), word(), chars(num, 4, 4), chars(num, 2, 2), word()])),
+        lambda: (any_(), "".join(word().title() for _ in range(draw.randint(4, 6)))),
+        lambda: (any_(), draw.choice("=-_") * draw.randint(16, 60)),
+        lambda: (any_(), date()),
+        lambda: (plain(), draw.choice("123456789") + chars(num, 6, 14)),
+        lambda: (plain(), draw.choice("123456789") + chars(num, 0, 2) + "".join(f" {groups(3)}" for _ in range(draw.randint(2, 4)))),
+        lambda: (plain(), draw.choice(" -").join(str(draw.randint(1000, 9999)) for _ in range(draw.randint(2, 3)))),
+        lambda: (plain(), f"97{groups(1, 1, 2, 6, 1, marks='-')}"),
+        lambda: (draw.choice([plain(), f"{word()} commit "]), chars(hexa, *draw.choice([(32, 32), (40, 40), (64, 64)]))),
+        lambda: (plain(), "-".join(chars(hexa, k, k) for k in (8, 4, 4, 4, 12))),
+        lambda: (plain(), chars(mixed, 150, 400)),
+    ]
+    labels = [draw.randrange(2) for _ in range(n)]
+    return [(*draw.choice(personal if label else harmless)(), label) for label in labels]
 
 
 def best_split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[float, int, float, float, float]:
@@ -152,7 +184,7 @@ def best_split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[flo
     return best
 
 
-def train_trees(spark: SparkSession, rounds: int = 15, precision: float = 0.99) -> BoostedTrees:
+def train_trees(spark: SparkSession, rounds: int = 40, precision: float = 0.99) -> BoostedTrees:
     """Boost on two thirds of the examples; the rest set the score that gives ``precision``."""
     rows = saved(spark.createDataFrame(written_examples(), "before string, value string, label int"))
     columns = [f(F.col("value"), F.col("before")).cast("double").alias(n) for n, f in FEATURES.items()]
@@ -181,11 +213,15 @@ def train_trees(spark: SparkSession, rounds: int = 15, precision: float = 0.99)
 def judged(text: Column, kind: str, model: BoostedTrees) -> Column:
     """Candidates of a kind that the trees take for personal data."""
 
-    def personal(span: Column) -> Column:
+    def weighed(span: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - BEFORE, F.lit(0)) + 1, F.least(span["start"], F.lit(BEFORE)))
-        return model.score([f(span["value"], before) for f in FEATURES.values()]) >= model.least
+        features = F.array(*[f(span["value"], before).cast("double") for f in FEATURES.values()])
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), features.alias("features"))
+
+    def personal(span: Column) -> Column:
+        return model.score([span["features"][i] for i in range(len(FEATURES))]) >= model.least
 
-    return F.filter(spans(text, CANDIDATES[kind]), personal)
+    return F.filter(F.transform(spans(text, CANDIDATES[kind]), weighed), personal)
 
 
 def labelled(kind: str, order: int, found: Column) -> Column:
