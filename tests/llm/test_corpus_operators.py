@@ -117,6 +117,15 @@ def test_similar_documents_match_all_pairs(docs, rows):
     }
 
 
+def test_shingles_with_close_hashes_are_told_apart(spark):
+    # The hashes of these two runs of five numbers begin with the same 40 bits.
+    one, other = (" ".join(map(str, range(first, first + 5))) for first in (1649211, 3212458))
+    texts = [one, other, f"{one} {other}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("row", F.col("doc_id"))
+    found = by_id(jaccard_join.similar_documents(rows))
+    assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(3)] == [(1, 0), (1, 1), (6, 2)]
+
+
 def test_passages_of_earlier_documents_go(docs, rows):
     seen, found = set(), by_id(repeated_passages.remove_repeated_passages(docs))
     for i, text, *_ in rows:

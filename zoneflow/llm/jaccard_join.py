@@ -38,15 +38,9 @@ ROW_BITS = 1 << 23
 COMBINED = 96
 
 
-def packed(tokens: np.ndarray) -> bytes:
-    """40-bit tokens in five bytes each."""
-    return np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
-
-
 def unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-    wide[:, :5] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-    return wide.reshape(-1).view(np.uint64)
+    """The 64-bit tokens of a set."""
+    return np.frombuffer(data, dtype=np.uint64)
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -73,7 +67,7 @@ def shingle_sets(batches):
             hashes, ends = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             found, owner = shingles(hashes, ends, SHINGLE)
             order = np.lexsort((found, owner))
-            found, owner = found[order] >> np.uint64(24), owner[order]
+            found, owner = found[order], owner[order]
             fresh = np.ones(len(found), dtype=bool)
             fresh[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
             found, owner = found[fresh], owner[fresh]
@@ -82,7 +76,7 @@ def shingle_sets(batches):
             sums.append((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64))
             sizes.append(np.diff(cuts))
             own = [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            sets += map(packed, own)
+            sets += [tokens.tobytes() for tokens in own]
             outlines += map(outline, own)
         cells = [
             batch.column("row"),
@@ -141,7 +135,7 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
 
 def combinations(tokens: np.ndarray, level: int) -> np.ndarray:
     """Keys of frequent shingles grouped by hash; sets of similar size have a level, and so the groups, in common."""
-    group = tokens >> np.uint64(40 - level - 1) if 1 << level >= COMBINED else tokens
+    group = tokens >> np.uint64(64 - level - 1) if 1 << level >= COMBINED else tokens
     starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))[: len(tokens)]
     sums = np.add.reduceat(mixed(tokens + np.uint64(level + 1)), starts) if len(tokens) else np.zeros(0, np.uint64)
     return mixed(sums + np.uint64(level))
