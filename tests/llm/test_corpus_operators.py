@@ -239,6 +239,21 @@ def test_wrapped_licence_headers_are_found(spark):
     assert [found[i]["licences"] for i in range(len(texts))] == expected
 
 
+def test_notices_of_other_licences_are_unknown(spark):
+    texts = [
+        "Released under the ISC License.",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "Released under the Ruby License.",
+        "Licensed under the Sleepycat License, version 1.0.",
+        "Released under the MIT License.",
+        "Licensed under the Apache License, Version 2.0.",
+        "She was released under the bridge.",
+    ]
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(licences.document_licences(docs, licences.train_licences(["Tari moku sol.", "Moku ta ri mo."])))
+    assert [found[i]["licences"] for i in range(7)] == [["unknown"]] * 4 + [["MIT"], ["Apache-2.0"], []]
+
+
 def test_personal_data_formats_and_context(spark):
     # All entries are made up: reserved example domains and numbers.
     texts = [

@@ -4,7 +4,9 @@ Whatever shares enough words with a notice holds one of its cue words.  So the
 words around each cue, as many as the notice has and some more, are compared
 with the notice, wherever its lines are wrapped.  Passages that share enough are
 scored by a softmax regression on hashed n-grams of words, which tells similar
-licences apart.  A class of its own stands for text under no known licence.
+licences apart.  Notices of other licences are a class of their own, reported as
+unknown, and so is text that gives no notice.  How likely a family must be is
+set on notices in new surroundings and on those of licences kept from training.
 """
 
 from __future__ import annotations
@@ -65,6 +67,27 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
+NONE = "none"
+#: Notices of licences without a family here.
+NOTICES[UNKNOWN] = [
+    "Released under the ISC License.",
+    "Released under the zlib License.",
+    "Licensed under the Artistic License 2.0.",
+    "Licensed under the Academic Free License, version 3.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the Eclipse Public License, version 2.0.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "This is free and unencumbered software released into the public domain.",
+]
+#: More of them, kept from training to set the threshold.
+HELD_OUT = [
+    "Released under the PostgreSQL License.",
+    "Released under the Zope Public License.",
+    "Released under the Vim License.",
+    "Licensed under the Open Software License, version 3.0.",
+    "Licensed under the Microsoft Public License.",
+]
 #: What parts paragraphs: lines without anything but white space and comment marks.
 BLANK = r"""\n[\s#*/;%!<>"'-]*\n"""
 #: Words of the notices that most English texts hold: the last to be chosen as cues.
@@ -85,11 +108,12 @@ NO_NOTICES = [
 
 @dataclass
 class LicenceModel:
-    """Families and their weights per bucket."""
+    """Families, their weights per bucket, and the probability from which a family counts."""
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    least: float = 0.5
 
 
 def word_list(text: str) -> list[str]:
@@ -116,13 +140,11 @@ def train_licences(prose: list[str], seed: int = 5, copies: int = 30, steps: int
     quoted = {run for notices in NOTICES.values() for n in notices for run in runs(word_list(n))}
     prose = [text for text in prose if quoted.isdisjoint(runs(word_list(text)))]
     plain = [word_list(text)[:40] for text in [*prose, *NO_NOTICES * 10]]
-    families = sorted(NOTICES) + [UNKNOWN]
+    families = sorted(NOTICES) + [NONE]
     rows, labels = [], []
     for k, family in enumerate(families[:-1]):
         for notice in NOTICES[family] * copies:
-            words = [w for w in word_list(notice) if draw.random() > 0.05]
-            around = draw.choice(plain)[: draw.randrange(8)] if plain else []
-            rows.append(buckets_of(around + words if draw.random() < 0.5 else words + around))
+            rows.append(buckets_of(varied(notice, plain, draw)))
             labels.append(k)
     rows += [buckets_of(words) for words in plain]
     labels += [len(families) - 1] * len(plain)
@@ -143,7 +165,34 @@ def train_licences(prose: list[str], seed: int = 5, copies: int = 30, steps: int
         bias -= 4 * slope.sum(axis=0)
     weights = np.zeros((BUCKETS, len(families)), np.float32)
     weights[used] = w
-    return LicenceModel(families, weights, bias)
+    model = LicenceModel(families, weights, bias)
+    # No words are left out here: without its name, a notice belongs to no family.
+    unseen = [(n, family) for family, notices in NOTICES.items() for n in notices if family != UNKNOWN]
+    unseen += [(n, UNKNOWN) for n in HELD_OUT * (len(unseen) // len(HELD_OUT))]
+    model.least = least_probability(model, [(varied(n, plain, draw, 0), family) for n, family in unseen * 10])
+    return model
+
+
+def varied(notice: str, plain: list[list[str]], draw: random.Random, dropped: float = 0.05) -> list[str]:
+    """Words of a notice, a share of them left out, next to a few words of prose."""
+    words = [w for w in word_list(notice) if draw.random() >= dropped]
+    around = draw.choice(plain)[: draw.randrange(8)]
+    return around + words if draw.random() < 0.5 else words + around
+
+
+def least_probability(model: LicenceModel, examples: list[tuple[list[str], str]], precision: float = 0.99) -> float:
+    """The lowest probability, one half at least, from which ``precision`` of the named families are right."""
+    named = []
+    for words, family in examples:
+        row = buckets_of(words)
+        z = model.weights[row].sum(axis=0) / np.sqrt(max(len(row), 1)) + model.bias
+        p = np.exp(z - z.max())
+        best = model.families[int(p.argmax())]
+        if best not in (UNKNOWN, NONE):
+            named.append((float(p.max() / p.sum()), best == family))
+    named.sort(reverse=True)
+    right = np.cumsum([r for _, r in named]) / np.arange(1, len(named) + 1)
+    return max(named[int(np.flatnonzero(right >= precision).max(initial=0))][0], 0.5)
 
 
 def cue_words(notice: str, share: float) -> set[str]:
@@ -238,12 +287,14 @@ def likely_notices(paragraphs: DataFrame, share: float) -> DataFrame:
     ).where(F.col("shared") >= share)
 
 
-def licence_notices(docs: DataFrame, model: LicenceModel, least: float = 0.6, share: float = 0.7) -> DataFrame:
+def licence_notices(docs: DataFrame, model: LicenceModel, share: float = 0.7) -> DataFrame:
     """One row per paragraph and licence that it gives notice of: doc_id, paragraph, licence, probability, shared.
 
     Paragraphs are parted by blank lines; comment marks don't count as text.  A
     passage counts if it holds ``share`` of the words of a notice and the notice's
-    family is likelier than ``least``.  Null and empty texts have no paragraphs.
+    family is as likely as the model demands.  If no family is, but the passage
+    reads like the notice of another licence, its licence is "unknown".  Null and
+    empty texts have no paragraphs.
     Each distinct passage is scored once, however many documents hold it.
     """
     cues = sorted({p[0] for p in cue_places(share)})
@@ -252,7 +303,8 @@ def licence_notices(docs: DataFrame, model: LicenceModel, least: float = 0.6, sh
     paragraphs = saved(parts.where(F.col("part").rlike(cue)).select("doc_id", "paragraph", clean_words(F.col("part")).alias("words")))
     likely = saved(likely_notices(paragraphs, share))
     scored = family_scores(likely.select("line").distinct(), model)
-    named = saved(scored.where((F.col("licence") != UNKNOWN) & (F.col("probability") >= least)))
+    sure = F.when(F.col("probability") >= model.least, F.col("licence")).otherwise(UNKNOWN)
+    named = saved(scored.where(F.col("licence") != NONE).withColumn("licence", sure))
     found = likely.join(named, ["line", "licence"]).groupBy("doc_id", "paragraph", "licence")
     return found.agg(F.max("probability").alias("probability"), F.max("shared").alias("shared"))
 
@@ -266,7 +318,7 @@ def sample_prose(docs: DataFrame, sample: int = 400) -> list[str]:
 def document_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every document with its licences: doc_id, licences (sorted names), probability of the surest.
 
-    Documents without a notice have an empty list and a null probability.  Rows
+    Notices of other licences are listed as "unknown".  Documents without a notice have an empty list and a null probability.  Rows
     that share a doc_id share their licences.
     """
     notices = licence_notices(docs, model)
