@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_copies, jaccard_join, licences, mixing, personal_data, pieces, quality, repeated_passages, url_rules, vector_search
+from ..session import fresh_lake_root
+from . import exact_copies, jaccard_join, licences, mixing, personal_data, pieces, quality, repeated_passages, url_rules, vector_search, warc
 
 MIX_CYCLE = (3, 1, 2)
 URL_RULES = (
@@ -87,3 +88,24 @@ def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFram
     """How much of every document an earlier one already holds, and a digest of what is left."""
     cut = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to archives and read back: its payload's size and digest, and the page that holds it."""
+    archives = f"{fresh_lake_root(spark)}/archives"
+    capture = F.concat_ws("/", "_metadata.file_path", "_metadata.row_index")
+    warc.write_archives(table(spark, folder, "pages").select(capture.alias("capture"), "page_id", "url", "html"), archives)
+    records = warc.read_archives(spark, archives)
+    # Digests are taken of what was read; revisits hold no payload, only its digest.  Pages then stay behind.
+    stored = F.col("type") != "revisit"
+    small = F.when(F.col("type") == "metadata", F.col("payload"))
+    records = records.withColumn("digest", F.when(stored, F.sha1("payload")).otherwise(F.col("digest"))).withColumn("payload", small)
+    page_id = warc.metadata_field(F.col("metadata.payload"), "page_id")
+    kept_by = warc.metadata_field(F.col("metadata.payload"), "same-payload-as")
+    return warc.captures(records).select(
+        page_id.cast("long").alias("page_id"),
+        "response.payload_bytes",
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        kept_by.cast("long").alias("refers_to"),
+    )
