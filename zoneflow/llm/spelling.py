@@ -23,7 +23,7 @@ from .frames import saved
 from .text_hashes import mixed, powers
 
 #: Symbols that letters are hashed to: more make longer lists, fewer make more words reduce alike.
-SYMBOLS = 3
+SYMBOLS = 2
 #: Letters whose edits are listed at once.
 PART = 1 << 15
 
