@@ -16,6 +16,7 @@ compared can't be similar or is connected already.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,6 +29,8 @@ from .frames import free_name, numbered, saved
 from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
+#: Bytes of text hashed at once.
+SLICE = 1 << 19
 #: Counters of the frequency table, sent to every task as one bit each.
 SLOTS = 1 << 18
 #: Shingles of a set are also counted by hash in parts of about so many; the counts bound what two sets can share.
@@ -38,9 +41,12 @@ ROW_BITS = 1 << 23
 COMBINED = 96
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The 64-bit tokens of a set."""
-    return np.frombuffer(data, dtype=np.uint64)
+def token_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The 64-bit tokens of every set of a column, without copying them."""
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    for start, end in zip(ends[:-1], ends[1:], strict=True):
+        yield np.frombuffer(data, np.uint64, (end - start) // 8, start) if end > start else np.zeros(0, np.uint64)
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -62,8 +68,7 @@ def shingle_sets(batches):
     """Distinct sorted shingles of every text, with two sums that identify the set."""
     for batch in batches:
         data, offsets = texts_of(batch.column("text"))
-        sizes, sums, sets, outlines = [], [], [], []
-        for first, last in slices(offsets):
+        for first, last in slices(offsets, SLICE):
             hashes, ends = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             found, owner = shingles(hashes, ends, SHINGLE)
             order = np.lexsort((found, owner))
@@ -73,28 +78,24 @@ def shingle_sets(batches):
             found, owner = found[fresh], owner[fresh]
             cuts = np.searchsorted(owner, np.arange(last - first + 1))
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found + np.uint64(1)))])
-            sums.append((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64))
-            sizes.append(np.diff(cuts))
             own = [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            sets += [tokens.tobytes() for tokens in own]
-            outlines += map(outline, own)
-        cells = [
-            batch.column("row"),
-            batch.column("doc_id"),
-            pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])),
-            pa.array(np.concatenate([np.zeros(0, np.int64), *sums])),
-            pa.array(sets, pa.binary()),
-            pa.array(outlines, pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(cells, ["row", "doc_id", "n", "same", "tokens", "outline"])
+            cells = [
+                batch.column("row")[first:last],
+                batch.column("doc_id")[first:last],
+                pa.array(np.diff(cuts)),
+                pa.array((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64)),
+                pa.array([tokens.tobytes() for tokens in own], pa.binary()),
+                pa.array(list(map(outline, own)), pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(cells, ["row", "doc_id", "n", "same", "tokens", "outline"])
 
 
 def slot_counts(batches):
     """How often each counter's shingles occur in a part of the sets."""
     counts = np.zeros(SLOTS, dtype=np.int64)
     for batch in batches:
-        for data in batch.column("tokens").to_pylist():
-            np.add.at(counts, unpacked(data) & np.uint64(SLOTS - 1), 1)
+        for tokens in token_sets(batch.column("tokens")):
+            np.add.at(counts, tokens & np.uint64(SLOTS - 1), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
@@ -146,7 +147,7 @@ def entries_of(flags):
         frequent = np.unpackbits(flags.value).astype(bool)
         for batch in batches:
             sizes = batch.column("n").to_numpy()
-            found = [index_entries(unpacked(data), frequent) for data in batch.column("tokens").to_pylist()]
+            found = [index_entries(tokens, frequent) for tokens in token_sets(batch.column("tokens"))]
             counts = [len(keys) for keys, _ in found]
             cells = [
                 np.concatenate([np.zeros(0, np.uint64), *[keys for keys, _ in found]]).view(np.int64),
@@ -190,10 +191,10 @@ def could_link(n: str, m: str, i: str, j: str) -> Column:
 def similar(batches):
     """Verify pairs on their whole sets: 100 * shared >= 75 * all."""
     for batch in batches:
-        sides = (batch.column(c).to_pylist() for c in ("x", "y"))
+        sides = (token_sets(batch.column(c)) for c in ("x", "y"))
         linked = []
         for x, y in zip(*sides, strict=True):
-            every = np.sort(np.concatenate([unpacked(x), unpacked(y)]))
+            every = np.sort(np.concatenate([x, y]))
             shared = int((every[1:] == every[:-1]).sum())
             linked.append(100 * shared >= 75 * (len(every) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -213,17 +214,10 @@ def needed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     places = rows.select((F.xxhash64("row").bitwiseAND(ROW_BITS - 1)).alias("place")).distinct().toArrow()
     bits = np.zeros(ROW_BITS, dtype=bool)
     bits[places.column("place").to_numpy()] = True
-    shared = sets.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    def pick(batches):
-        wanted = shared.value
-        for batch in batches:
-            place = batch.column("place").to_numpy()
-            found = wanted[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
-            yield batch.select(["row", "tokens"]).filter(pa.array(found.astype(bool)))
-
-    placed = sets.select("row", "tokens", F.xxhash64("row").bitwiseAND(ROW_BITS - 1).alias("place"))
-    return placed.mapInArrow(pick, "row long, tokens binary")
+    place = F.xxhash64("row").bitwiseAND(ROW_BITS - 1)
+    byte = F.substring(F.lit(np.packbits(bits).tobytes()), F.shiftright(place, 3).cast("int") + 1, F.lit(1))
+    bit = F.pow(F.lit(2), 7 - place % 8).cast("int")
+    return sets.where(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) > 0).select("row", "tokens")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:

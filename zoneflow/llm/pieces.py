@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-#: Words a worker remembers between batches; beyond it, the memory starts anew.
-REMEMBERED = 500_000
+#: Letters of words that a worker remembers between batches; beyond it, the memory starts anew.
+REMEMBERED = 2_000_000
+#: Texts encoded at once.
+TOGETHER = 1000
 
 
 class Pieces:
@@ -42,7 +44,8 @@ class Pieces:
             self.texts[i] = bytes([b])
         self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.known: dict[str, tuple[int, ...]] = {}
-        self.stays = lru_cache(maxsize=1_000_000)(self._stays)
+        self.letters = 0
+        self.stays = lru_cache(maxsize=400_000)(self._stays)
         apart = "".join(re.escape(c) for c in "\n\t\r" if not any(c in piece for piece in self.ids))
         self.word = re.compile(f"[{apart}]|{MARK}*[^{MARK}{apart}]+|{MARK}+" if apart else f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -64,8 +67,8 @@ class Pieces:
         found = self.ids.get(char_or_piece)
         return tuple(self.bytes[b] for b in char_or_piece.encode()) if found is None else (found,)
 
-    def step(self, word: str, end: int, last: list[str], path: list[tuple[int, ...]]) -> None:
-        """Add the last piece and the ids of the best path to ``end``, given those of all shorter prefixes."""
+    def step(self, word: str, end: int, last: list[str]) -> None:
+        """Add the last piece of the best path to ``end``, given those of all shorter prefixes."""
         start, ids, tails, stays = end - 1, self.ids, self.tails, self.stays
         piece = word[start:end]
         while not ((piece in ids or end - start == 1) and (start == 0 or stays(last[start], piece))):
@@ -74,21 +77,30 @@ class Pieces:
             if start < 0 or piece not in tails:
                 raise AssertionError(f"no path to {end} in {word!r}")
         last.append(piece)
-        path.append(path[start] + self.ids_of(piece))
+
+    def path(self, last: list[str]) -> tuple[int, ...]:
+        """Ids of the best path to the end of a word, followed back from its last piece."""
+        end, found = len(last) - 1, []
+        while end:
+            found.append(self.ids_of(last[end]))
+            end -= len(last[end])
+        return tuple(chain.from_iterable(reversed(found)))
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not yet known, in order, each from its common prefix with the one before."""
-        if len(self.known) > REMEMBERED:
+        if self.letters > REMEMBERED:
             self.known.clear()
-        before, last, path = "", [""], [()]
+            self.letters = 0
+        before, last = "", [""]
         for word in sorted(words - self.known.keys()):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :], path[shared + 1 :]
+            del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                self.step(word, end, last, path)
-            self.known[word] = path[-1]
+                self.step(word, end, last)
+            self.known[word] = self.path(last)
+            self.letters += len(word)
             before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -133,8 +145,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches):
         pieces = loaded(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2500):
-                part = batch.slice(at, 2500)
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
                 texts = part.column("text").to_pylist()
                 ids = pieces.encode(texts)
                 restored = [pieces.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts, strict=True)]

@@ -144,7 +144,7 @@ def text_scores(model: OrdinalModel, table: np.ndarray, data: np.ndarray, offset
     buckets = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
     weighed = np.flatnonzero(table[buckets])
     pairs = np.unique(np.searchsorted(ends, weighed, side="right") - 1 << WORD_BITS | buckets[weighed])
-    scores = np.bincount(pairs >> WORD_BITS, table[pairs & (1 << WORD_BITS) - 1], n)
+    scores = np.bincount(pairs >> WORD_BITS, table[pairs & (1 << WORD_BITS) - 1], n).astype(np.float64)
     sums = np.concatenate([[0.0], np.cumsum(model.style_weights[triples(data)])])
     last = np.maximum(offsets[1:] - 2, offsets[:-1])
     scores += (sums[last] - sums[offsets[:-1]]) / np.maximum(last - offsets[:-1], 1)
@@ -192,3 +192,9 @@ def label_ratings(labels: DataFrame) -> DataFrame:
     """Reviewers' labels as grades 0 to 2: one for good prose, one for not being toxic."""
     grade = F.col("quality") + 1 - F.coalesce("toxic", F.lit(0))
     return labels.where("quality is not null").select("doc_id", grade.cast("int").alias("grade"))
+
+
+def accepted_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose texts reach the top grade with probability ``least`` or more, all columns as they were."""
+    plain = docs.select(*[F.col(f"`{c}`").alias("text" if c == "text" else f"kept_{i}") for i, c in enumerate(docs.columns)])
+    return grade_documents(plain, model, least).where("accepted").select(plain.columns).toDF(*docs.columns)
