@@ -19,7 +19,7 @@ from zoneflow.llm.queries import MIX_CYCLE, table, vocabulary
 def accept_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.train_quality(table(spark, sf_dir, "documents"), quality.label_ratings(table(spark, sf_dir, "labels")))
-    return quality.grade_documents(docs, model).where("accepted").select(docs.columns)
+    return quality.accepted_documents(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
