@@ -214,10 +214,14 @@ def needed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     places = rows.select((F.xxhash64("row").bitwiseAND(ROW_BITS - 1)).alias("place")).distinct().toArrow()
     bits = np.zeros(ROW_BITS, dtype=bool)
     bits[places.column("place").to_numpy()] = True
+    parts = np.packbits(bits).reshape(-1, 4096)
+    rows = [(i, part.tobytes()) for i, part in enumerate(parts) if part.any()]
+    table = F.broadcast(sets.sparkSession.createDataFrame(rows, "part long, bits binary"))
     place = F.xxhash64("row").bitwiseAND(ROW_BITS - 1)
-    byte = F.substring(F.lit(np.packbits(bits).tobytes()), F.shiftright(place, 3).cast("int") + 1, F.lit(1))
-    bit = F.pow(F.lit(2), 7 - place % 8).cast("int")
-    return sets.where(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) > 0).select("row", "tokens")
+    byte = F.substring("bits", F.shiftright(place, 3).cast("int") % 4096 + 1, F.lit(1))
+    bit = F.element_at(F.array(*[F.lit(1 << 7 - k) for k in range(8)]), (place % 8).cast("int") + 1)
+    found = sets.join(table, F.shiftright(place, 15) == F.col("part"))
+    return found.where(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) > 0).select("row", "tokens")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
