@@ -27,6 +27,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--batch-id", type=int, help="bronze batch id (default: run timestamp in epoch ms)")
     p.add_argument("--run-ts", help="ISO run timestamp (default: now)")
     p.add_argument("--mode", choices=("append", "overwrite"), default="append", help="gold publish mode")
+    p.add_argument("--format", default="parquet", help="table format of silver and gold")
     p.add_argument("--run-id", help="resume a stopped run with the same id (all, silver or gold)")
     args = p.parse_args(argv)
     from zoneflow.datasets import dataset
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.stage == "all":
         out = jobs.run_pipeline(
             spark, args.spec, lake, args.load_type, run_ts, args.batch_id, args.run_date, mode=args.mode,
-            run_id=args.run_id,
+            run_id=args.run_id, fmt=args.format,
         )
     elif args.stage == "bronze":
         batch_id = args.batch_id if args.batch_id is not None else int(run_ts.timestamp() * 1000)
@@ -61,10 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "silver":
         out = jobs.bronze_to_silver(
             spark, args.spec, lake, jobs.lake_bronze(spark, args.spec, lake), args.load_type,
-            args.run_date, run_ts, run_id=args.run_id,
+            args.run_date, run_ts, run_id=args.run_id, fmt=args.format,
         )
     else:
-        out = jobs.silver_to_gold(spark, args.spec, lake, args.mode, run_id=args.run_id)
+        out = jobs.silver_to_gold(spark, args.spec, lake, args.mode, run_id=args.run_id, fmt=args.format)
     out.show(truncate=False)
     return 0
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from zoneflow.operators import quality as Q
 from zoneflow.plans import reports as R
 from zoneflow.spec import DatasetSpec, ReportSpec, TableSpec
 
@@ -41,13 +42,16 @@ COACHES = TableSpec(
     ),
 )
 ENTRIES_GENDER = TableSpec(
-    "EntriesGender", _schema(("Discipline", _S), ("Female", _I), ("Male", _I), ("Total", _I))
+    "EntriesGender",
+    _schema(("Discipline", _S), ("Female", _I), ("Male", _I), ("Total", _I)),
+    checks={"Total differs from Female and Male": Q.entries_off_total},
 )
 # Gold arrives as text in the exports; silver declares it an integer.
 MEDALS = TableSpec(
     "Medals",
     _schema(("Team_Country", _S), ("Gold", _S), ("Silver", _I), ("Bronze", _I), ("Total", _I)),
     casts={"Gold": "int"},
+    checks={"Gold is no integer": Q.unreadable_gold, "Total differs from the medals": Q.medals_off_total},
 )
 TEAMS = TableSpec(
     "Teams",
@@ -78,7 +82,29 @@ GAMES_REPORTS = (
 
 GAMES = DatasetSpec("games", (ATHLETES, COACHES, ENTRIES_GENDER, MEDALS, TEAMS), GAMES_REPORTS)
 
-DATASETS = {GAMES.name: GAMES}
+# Customers and their orders.  Keys and amounts get defaults too, so that orders without a customer share one key.
+_TRADE_DEFAULTS = {LongType: -1, DoubleType: 0.0}
+TRADE = DatasetSpec(
+    "trade",
+    (
+        TableSpec(
+            "Customer",
+            _schema(("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I), ("c_acctbal", _D), ("c_mktsegment", _S)),
+            defaults=_TRADE_DEFAULTS,
+        ),
+        TableSpec(
+            "Orders",
+            _schema(
+                ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D), ("o_orderdate", _TS),
+                ("o_orderpriority", _S),
+            ),
+            defaults=_TRADE_DEFAULTS,
+        ),
+    ),
+    (ReportSpec("orders_per_customer", ("Orders", "Customer"), R.orders_per_customer),),
+)
+
+DATASETS = {GAMES.name: GAMES, TRADE.name: TRADE}
 
 
 def dataset(name: str) -> DatasetSpec:

@@ -121,7 +121,7 @@ def clean_rows(
     df = df.select([col(c) for c in df.columns if c not in ARRIVAL_COLUMNS or c in keep])
     df = drop_columns(df, [d for d in table.drop if d not in keep])
     df = correct_types(df, table.casts)
-    df = fill_nulls_by_type(df, skip=keep)
+    df = fill_nulls_by_type(df, table.defaults, skip=keep)
     if keep_process_date:
         df = cast_process_date(df)
     # Kept arrival columns sit after the landing columns, before any audit columns.

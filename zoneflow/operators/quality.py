@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.columns import col, is_strict_integer, strict_integer
@@ -84,10 +84,32 @@ def duplicate_counts(df: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
+def unreadable_gold() -> Column:
+    """True for Gold text that is present but not an integer."""
+    return col("Gold").isNotNull() & ~is_strict_integer(col("Gold"))
+
+
+def differs_from_total(*parts: Column) -> Column:
+    """True where all counts are present and the parts don't add up to Total."""
+    return F.coalesce(sum(part.cast("bigint") for part in parts) != col("Total"), F.lit(False))
+
+
+def entries_off_total() -> Column:
+    return differs_from_total(col("Female"), col("Male"))
+
+
+def medals_off_total() -> Column:
+    return differs_from_total(strict_integer(col("Gold")), col("Silver"), col("Bronze"))
+
+
+def failed_checks(table: TableSpec) -> Column:
+    """The names of the checks that a stored row fails, joined by commas; empty if it passes all."""
+    return F.concat_ws(", ", *[F.when(check(), F.lit(name)) for name, check in table.checks.items()])
+
+
 def gold_not_integer(medals: DataFrame) -> DataFrame:
     """Medal rows whose Gold text is present but not an integer."""
-    gold = col("Gold")
-    return medals.where(gold.isNotNull() & ~is_strict_integer(gold)).select(
+    return medals.where(unreadable_gold()).select(
         "Team_Country", "Gold", BATCH_ID, SOURCE_FILE
     )
 

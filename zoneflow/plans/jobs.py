@@ -9,6 +9,7 @@ log, so a restart with the same ``run_id`` writes only what is missing.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,22 +20,31 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zoneflow.operators.batches import MissingBatchError, default_run_date, newest_batches_of_date, newest_file
 from zoneflow.operators.cleaning import clean_batch
+from zoneflow.operators.history import row_changes
+from zoneflow.operators.quality import failed_checks
 from zoneflow.session import fresh_lake_root, shared_dir
 from zoneflow.sinks.runlog import RunLog
-from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing
+from zoneflow.sinks.tables import counted, ensure_database, observed_rows, full_load, incremental_load, publish_table, register_existing, rows_tagged
 from zoneflow.sources.bronze import Bronze
 from zoneflow.sources.files import csv_scan, list_files, path_has_data, table_scan
 from zoneflow.spec import (
     BATCH_ID,
     CREATED_DATE,
+    MODIFIED_DATE,
     PROCESS_DATE,
+    SOURCE_FILE,
     DatasetSpec,
     LakePaths,
+    TableSpec,
+    batch_id_of,
+    run_date_of,
     run_instant,
     validate_dataset_name,
     validate_load_type,
 )
 
+AUDIT_COLUMNS = (CREATED_DATE, MODIFIED_DATE)
+
 LOAD_SUMMARY = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -199,6 +209,8 @@ def bronze_to_silver(
     merge_keys: Sequence[str] | None = None,
     parallelism: int = 4,
     count_read: bool = True,
+    quarantine: bool = False,
+    record_changes: bool = False,
 ) -> DataFrame:
     """Clean each table's newest bronze batch of the run date and load it into silver.
 
@@ -214,6 +226,10 @@ def bronze_to_silver(
     incremental load appends only rows whose keys silver does not hold yet,
     so running a date again changes nothing.  ``count_read=False`` leaves
     ``rows_read`` empty and saves its count job.
+
+    With ``quarantine``, stored rows that fail one of their table's checks go to
+    ``lake.quarantine`` instead of silver.  With ``record_changes``, a full load writes the
+    rows it adds to and removes from silver to ``lake.changes``.
     """
     validate_dataset_name(dataset.name)
     validate_load_type(load_type)
@@ -258,8 +274,15 @@ def bronze_to_silver(
         # A plain count: an observation below the shuffle could count twice if a map
         # stage is re-run after a lost executor.  On a batch folder it reads only footers.
         read = rows.count() if count_read else None
+        if quarantine and dataset.table(n).checks:
+            rows = _set_aside(rows, dataset.table(n), f"{lake.quarantine(n)}/{PROCESS_DATE}={process_date}/{BATCH_ID}={batch_id}")
         cleaned = clean_batch(rows, dataset.table(n), stamp, keep_process_date)
         if load_type == "FL":
+            # Once silver is replaced, a restart can't see the changes any more: they are recorded apart.
+            if record_changes and not (log and n in log.committed(f"{run_id}.changes")):
+                _write_changes(spark, cleaned, table, path, fmt, f"{lake.changes(n)}/{PROCESS_DATE}={process_date}")
+                if log:
+                    log.record(f"{run_id}.changes", n, None)
             written = full_load(cleaned, table, path, fmt)
         else:
             if merge_keys and register_existing(spark, table, path, fmt):
@@ -275,6 +298,25 @@ def bronze_to_silver(
     return spark.createDataFrame(in_parallel(load, names, parallelism), LOAD_SUMMARY)
 
 
+def _set_aside(rows: DataFrame, table: TableSpec, path: str) -> DataFrame:
+    """Write the rows that fail a check as stored, with their file and the failed checks, and return the others."""
+    failed = failed_checks(table)
+    if SOURCE_FILE not in rows.columns:
+        failed_rows = rows.withColumn(SOURCE_FILE, F.element_at(F.split(F.input_file_name(), "/"), -1))
+    else:
+        failed_rows = rows
+    failed_rows = failed_rows.withColumn("failed_checks", failed).where(F.col("failed_checks") != "")
+    failed_rows.drop(PROCESS_DATE, BATCH_ID).write.mode("overwrite").parquet(path)
+    return rows.where(failed == "")
+
+
+def _write_changes(spark: SparkSession, cleaned: DataFrame, table: str, path: str, fmt: str, changes: str) -> None:
+    """Write how a full load changes its silver table, audit columns aside; every row is new to a missing table."""
+    after = cleaned.drop(*AUDIT_COLUMNS)
+    before = spark.table(table) if register_existing(spark, table, path, fmt) else after.limit(0)
+    row_changes(before, after).write.mode("overwrite").parquet(changes)
+
+
 def in_parallel(work, items: Sequence, parallelism: int) -> list:
     """``[work(i) for i in items]``, running up to ``parallelism`` items as concurrent Spark jobs.
 
@@ -349,7 +391,7 @@ def silver_to_gold(
 
     ``append`` adds another copy of each report per run; ``overwrite`` keeps
     one.  With a ``run_id``, reports already published by an earlier attempt of
-    the same run are skipped.
+    the same run are skipped, whatever else was published meanwhile.
     """
     validate_dataset_name(dataset.name)
     if mode not in ("append", "overwrite"):
@@ -360,27 +402,17 @@ def silver_to_gold(
     db = ensure_database(spark, lake.gold_db, lake.catalog_location(lake.gold_db))
     log = RunLog(spark, lake.run_log("silver_to_gold")) if run_id else None
     done = log.committed(run_id) if log else {}
-    silver = {src: _silver_source(spark, lake, src, fmt) for src in {r.source for r in specs if r.name not in done}}
-
-    intents = log.committed(f"{run_id}.intent") if log and mode == "append" else {}
+    silver = {src: _silver_source(spark, lake, src, fmt) for src in {s for r in specs if r.name not in done for s in r.sources}}
 
     def publish(r) -> tuple:
         if r.name in done:
             return (r.name, done[r.name])
         table, path = _qualified(db, r.name), lake.gold(r.folder)
-        if log and mode == "append":
-            # If the table grew since the recorded count by more than other runs have
-            # recorded, this run's append committed and its record was lost.
-            before = intents.get(r.name)
-            now = _row_count(spark, table, path, fmt)
-            if before is not None:
-                own = now - before - log.rows_of_others_since(run_id, f"{run_id}.intent", r.name)
-                if own > 0:
-                    log.record(run_id, r.name, own)
-                    return (r.name, own)
-            if before is None:
-                log.record(f"{run_id}.intent", r.name, now)
-        written = publish_table(spark, r.build(silver[r.source]), table, path, mode, fmt)
+        tag = f"run-{hashlib.sha1(run_id.encode()).hexdigest()[:16]}" if log and mode == "append" and fmt == "parquet" else None
+        # An append that committed before its record was lost left files with the run's own name.
+        written = rows_tagged(spark, path, tag) if tag else None
+        if written is None:
+            written = publish_table(spark, r.build(*[silver[s] for s in r.sources]), table, path, mode, fmt, tag)
         if log:
             log.record(run_id, r.name, written)
         return (r.name, written)
@@ -389,11 +421,6 @@ def silver_to_gold(
     return spark.createDataFrame(summary, PUBLISH_SUMMARY)
 
 
-def _row_count(spark: SparkSession, table: str, path: str, fmt: str) -> int:
-    """Rows of a table folder, 0 if it holds none (a count reads only Parquet footers)."""
-    return spark.table(table).count() if register_existing(spark, table, path, fmt) else 0
-
-
 def _silver_source(spark: SparkSession, lake: LakePaths, table: str, fmt: str) -> DataFrame:
     """A silver table by its catalog name (registering a forgotten folder first), else by path."""
     name = _qualified(lake.silver_db, table)
@@ -427,8 +454,9 @@ def run_pipeline(
 ) -> DataFrame:
     """Ingest one batch, load it to silver and publish gold, with one run timestamp.
 
-    The batch id defaults to the run timestamp in epoch milliseconds and the
-    run date to its UTC date.  A failing stage raises and later stages do not run.
+    The batch id defaults to the run timestamp in epoch milliseconds, the run
+    timestamp to the time that the batch id states, if there is one, else to now, and
+    the run date to its UTC date.  A failing stage raises and later stages do not run.
 
     A run with a ``run_id`` can be started again with the same arguments: it keeps
     its first timestamp, so also its batch, and does only what is not done yet.
@@ -436,6 +464,8 @@ def run_pipeline(
     """
     validate_dataset_name(dataset.name)
     validate_load_type(load_type)
+    if run_ts is None and batch_id is not None:
+        run_ts = _dt.datetime.fromtimestamp(batch_id // 1000, _dt.timezone.utc)
     run_ts = run_instant(run_ts)
     if run_id:
         log = RunLog(spark, lake.run_log("run_pipeline"))
@@ -445,14 +475,17 @@ def run_pipeline(
         else:
             run_ts = _dt.datetime.fromtimestamp(started / 1000, _dt.timezone.utc)
     if batch_id is None:
-        batch_id = int(run_ts.timestamp() * 1000)
+        batch_id = batch_id_of(run_ts)
     if process_date is None:
-        process_date = run_ts.strftime("%Y-%m-%d")
+        process_date = run_date_of(run_ts)
     bronze = landing_to_bronze(
         spark, dataset, lake, process_date, batch_id, landing, resume=run_id is not None
     ).collect()
+    # The batch just ingested, even if a later one of the same date has arrived since.
+    own = {t.name: batch_id for t in dataset.tables}
     silver = bronze_to_silver(
-        spark, dataset, lake, lake_bronze(spark, dataset, lake), load_type, process_date, run_ts, run_id=run_id, fmt=fmt
+        spark, dataset, lake, lake_bronze(spark, dataset, lake), load_type, process_date, run_ts,
+        run_id=run_id, fmt=fmt, batches=own,
     ).collect()
     gold = silver_to_gold(spark, dataset, lake, mode, run_id=run_id, fmt=fmt).collect() if dataset.reports else []
     rows = (

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import GAMES, export_name
 from zoneflow.operators import batches as B
 from zoneflow.operators import quality as Q
 from zoneflow.operators.cleaning import clean_rows, clean_batch
+from zoneflow.operators.history import CHANGE, row_lineage, validity_intervals
 from zoneflow.operators.upsert import latest_by_key
 from zoneflow.plans import jobs as J
 from zoneflow.plans import reports as R
@@ -375,7 +376,7 @@ def _schedule(bronze: Bronze, table: str | None = None):
     return dates, per_date, times
 
 
-def _run_dates(spark, folder, load_type, table=None, merge_keys=None, ds_lake=None):
+def _run_dates(spark, folder, load_type, table=None, merge_keys=None, ds_lake=None, **options):
     bronze = snapshot_bronze(spark, folder)
     ds, lake = ds_lake or fresh_lake(spark)
     dates, per_date, times = _schedule(bronze, table)
@@ -383,7 +384,7 @@ def _run_dates(spark, folder, load_type, table=None, merge_keys=None, ds_lake=No
     for d in dates:
         s = J.bronze_to_silver(
             spark, ds, lake, bronze, load_type, d, times[d], tables=sorted(per_date[d]),
-            batches=per_date[d], merge_keys=merge_keys, count_read=False,
+            batches=per_date[d], merge_keys=merge_keys, **{"count_read": False, **options},
         )
         summaries.extend(s.collect())
     return ds, lake, summaries, (bronze, dates, per_date, times)
@@ -634,3 +635,84 @@ def silver_athletes_by_path(spark: SparkSession, folder: str) -> DataFrame:
 
     _, lake = _full_load_one(spark, folder, "Athletes")
     return table_scan(spark, lake.silver("Athletes"))
+
+
+# ---- history, lineage and quarantine ------------------------------------------------------
+
+
+def medals_history_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each country's medal counts, with the batches between which it was valid."""
+    medals = clean_rows(snapshot_bronze(spark, folder).rows("Medals"), GAMES.table("Medals"), keep_batch_id=True)
+    found = validity_intervals(medals, "Team_Country", BATCH_ID, ["Total", "Gold", "Silver", "Bronze"])
+    return found.select("Team_Country", "Gold", "Silver", "Bronze", "Total", "valid_from", "valid_to")
+
+
+def silver_row_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze files that carried each silver row of the run date's full load, over all five tables."""
+    bronze = snapshot_bronze(spark, folder)
+    listing = bronze.listing()
+    date = B.default_run_date(listing)
+    chosen = B.newest_batches_of_date(listing, TABLES, date)
+    found = None
+    for t in TABLES:
+        rows = row_lineage(bronze.batch(t, date, chosen[t]), GAMES.table(t)).withColumn("table_name", F.lit(t))
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found.select(
+        "table_name", "PersonName", "Name", "TeamName", "Team_Country", "Country", "Discipline", "Event", "Female", "Male",
+        "Gold", "Silver", "Bronze", "Total", "Size", "Budget", "Rating", "Active", "Founded", "SeenAt", BATCH_ID,
+        "source_file", "source_rows",
+    )
+
+
+def silver_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the full load of every run date added to, removed from and kept in each silver table."""
+    _, lake, loads, _ = _run_dates(spark, folder, "FL", record_changes=True)
+    counts = Q.union_all(
+        [
+            spark.read.parquet(lake.changes(t)).groupBy(F.col(PROCESS_DATE).cast("string").alias(PROCESS_DATE))
+            .agg(F.count_if(F.col(CHANGE) == "added").alias("rows_added"), F.count_if(F.col(CHANGE) == "removed").alias("rows_removed"))
+            .withColumn("table_name", F.lit(t))
+            for t in sorted({r["table_name"] for r in loads})
+        ]
+    )
+    loaded = spark.createDataFrame(
+        [(r["table_name"], r[PROCESS_DATE], r["rows_written"]) for r in loads], "table_name string, process_date string, loaded bigint"
+    )
+    added, removed = (F.coalesce(c, F.lit(0)) for c in ("rows_added", "rows_removed"))
+    return loaded.join(counts, ["table_name", PROCESS_DATE], "left").select(
+        "table_name", PROCESS_DATE, added.alias("rows_added"), removed.alias("rows_removed"), (F.col("loaded") - added).alias("rows_kept")
+    )
+
+
+def full_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Full loads of every run date that set aside medal and entries rows whose counts can't be right."""
+    ds, lake, loads, _ = _run_dates(spark, folder, "FL", quarantine=True, count_read=True)
+    aside = Q.union_all(
+        [
+            spark.read.parquet(lake.quarantine(t.name)).groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("aside"))
+            .withColumn("table_name", F.lit(t.name))
+            for t in ds.tables
+            if t.checks
+        ]
+    )
+    loaded = spark.createDataFrame(
+        [tuple(r) for r in loads], "table_name string, process_date string, batch_id bigint, rows_read bigint, rows_loaded bigint"
+    )
+    return loaded.join(aside, ["table_name", BATCH_ID], "left").select(
+        "table_name", PROCESS_DATE, BATCH_ID, "rows_read", F.coalesce("aside", F.lit(0)).alias("rows_quarantined"), "rows_loaded"
+    )
+
+
+def participants_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that every incremental run appended per country, with the change since the run before."""
+    _, lake, _, (_, dates, _, times) = _run_dates(spark, folder, "IL", table="Athletes")
+    silver = _silver_table(spark, lake, "Athletes")
+    appended = silver.groupBy("Country", F.unix_seconds("CreatedDate").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    # Every country meets every run, also those that appended nothing: one array of runs, one row per pair.
+    runs = F.array(*[F.struct(F.lit(int(times[d].timestamp())).cast("bigint").alias("at"), F.lit(d).alias(PROCESS_DATE)) for d in dates])
+    grid = silver.select("Country").distinct().select("Country", F.explode(runs).alias("run")).select("Country", "run.*")
+    found = grid.join(appended, ["Country", "at"], "left").withColumn("NumberOfParticipants", F.coalesce("n", F.lit(0)))
+    before = F.lag("NumberOfParticipants").over(Window.partitionBy("Country").orderBy(PROCESS_DATE))
+    return found.select(
+        "Country", PROCESS_DATE, "NumberOfParticipants", (F.col("NumberOfParticipants") - before).alias("Change")
+    ).orderBy("Country", PROCESS_DATE)

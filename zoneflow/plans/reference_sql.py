@@ -344,7 +344,80 @@ SELECT * FROM (VALUES ('silver', 'athletes'), ('silver', 'coaches'), ('silver',
 
 
 # Query name → reference SQL.
+_NEWEST_OF_DATES = """
+(SELECT table_name, process_date, max(batch_id) AS batch_id FROM bronze_files WHERE ends_with(name, '.parquet') GROUP BY 1, 2)
+"""
+
+MEDALS_HISTORY_BY_COUNTRY = f"""
+WITH states AS (
+  SELECT * FROM ({_CLEAN_MEDALS.replace("SELECT DISTINCT ", "SELECT DISTINCT batch_id, ").format(rows="SELECT * FROM medals")})
+  QUALIFY row_number() OVER (PARTITION BY Team_Country, batch_id ORDER BY Total DESC, Gold DESC, Silver DESC, Bronze DESC) = 1),
+starts AS (
+  SELECT * FROM states
+  QUALIFY (Total, Gold, Silver, Bronze) IS DISTINCT FROM
+    lag((Total, Gold, Silver, Bronze)) OVER (PARTITION BY Team_Country ORDER BY batch_id))
+SELECT Team_Country, Gold, Silver, Bronze, Total, batch_id AS valid_from,
+       lead(batch_id) OVER (PARTITION BY Team_Country ORDER BY batch_id) AS valid_to
+FROM starts
+"""
+
+
+def _quarantined(table: str, fails: str) -> str:
+    view = LANDING_COLUMNS[table][0]
+    chosen = f"SELECT t.*, {fails} AS fails FROM {view} t JOIN {_NEWEST_OF_DATES} n USING (process_date, batch_id) WHERE n.table_name = '{table}'"
+    cleaned = _CLEANERS[table].replace("SELECT DISTINCT ", "SELECT DISTINCT batch_id, ").format(rows=f"SELECT * FROM ({chosen}) WHERE NOT fails")
+    return f"""
+SELECT '{table}' AS table_name, n.process_date, n.batch_id, coalesce(r.n, 0) AS rows_read,
+       coalesce(r.bad, 0) AS rows_quarantined, coalesce(c.n, 0) AS rows_loaded
+FROM {_NEWEST_OF_DATES} n
+LEFT JOIN (SELECT batch_id, count(*) AS n, count_if(fails) AS bad FROM ({chosen}) GROUP BY 1) r USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM ({cleaned}) GROUP BY 1) c USING (batch_id)
+WHERE n.table_name = '{table}'
+"""
+
+
+_FAILS = {
+    "EntriesGender": "coalesce(Female + Male <> Total, false)",
+    "Medals": f"coalesce(Gold IS NOT NULL AND NOT coalesce({_GOLD_IS_INT}, false), false) "
+    f"OR coalesce({_GOLD_STRICT} + Silver + Bronze <> Total, false)",
+}
+FULL_LOAD_WITH_QUARANTINE = "\nUNION ALL\n".join(_quarantined(t, f"({_FAILS.get(t, 'false')})") for t in LANDING_COLUMNS)
+
+
+def _changes(table: str) -> str:
+    view = LANDING_COLUMNS[table][0]
+    rows = f"SELECT t.* FROM {view} t JOIN {_NEWEST_OF_DATES} n USING (process_date, batch_id) WHERE n.table_name = '{table}'"
+    cleaned = _CLEANERS[table].replace("SELECT DISTINCT ", "SELECT DISTINCT process_date, ").format(rows=rows)
+    runs = f"SELECT process_date, row_number() OVER (ORDER BY process_date) AS run FROM {_NEWEST_OF_DATES} WHERE table_name = '{table}'"
+    silver = f"SELECT run, s.* EXCLUDE (process_date) FROM ({cleaned}) s JOIN ({runs}) USING (process_date)"
+    both = f"SELECT * FROM ({silver}) INTERSECT SELECT run + 1 AS run, * EXCLUDE (run) FROM ({silver})"
+    return f"""
+SELECT '{table}' AS table_name, r.process_date, coalesce(s.n, 0) - coalesce(k.n, 0) AS rows_added,
+       coalesce(p.n, 0) - coalesce(k.n, 0) AS rows_removed, coalesce(k.n, 0) AS rows_kept
+FROM ({runs}) r
+LEFT JOIN (SELECT run, count(*) AS n FROM ({silver}) GROUP BY 1) s ON s.run = r.run
+LEFT JOIN (SELECT run, count(*) AS n FROM ({silver}) GROUP BY 1) p ON p.run = r.run - 1
+LEFT JOIN (SELECT run, count(*) AS n FROM ({both}) GROUP BY 1) k ON k.run = r.run
+"""
+
+
+SILVER_CHANGES_BY_RUN = "\nUNION ALL\n".join(map(_changes, LANDING_COLUMNS))
+
+PARTICIPANTS_TREND_BY_COUNTRY = f"""
+WITH runs AS (SELECT process_date, batch_id FROM {_NEWEST_OF_DATES} WHERE table_name = 'Athletes'),
+silver AS ({_CLEAN_ATHLETES.replace("SELECT DISTINCT ", "SELECT DISTINCT process_date, ").format(
+    rows="SELECT a.* FROM athletes a JOIN runs USING (process_date, batch_id)")}),
+grid AS (SELECT Country, process_date, (SELECT count(*) FROM silver s WHERE s.Country = c.Country AND s.process_date = r.process_date) AS n
+         FROM (SELECT DISTINCT Country FROM silver) c, runs r)
+SELECT Country, process_date, n AS NumberOfParticipants, n - lag(n) OVER (PARTITION BY Country ORDER BY process_date) AS Change
+FROM grid
+"""
+
 BY_QUERY = {
+    "medals_history_by_country": MEDALS_HISTORY_BY_COUNTRY,
+    "full_load_with_quarantine": FULL_LOAD_WITH_QUARANTINE,
+    "silver_changes_by_run": SILVER_CHANGES_BY_RUN,
+    "participants_trend_by_country": PARTICIPANTS_TREND_BY_COUNTRY,
     "bronze_file_manifest": BRONZE_FILE_MANIFEST,
     "latest_batch_per_date": LATEST_BATCH_PER_DATE,
     "latest_file_per_date": LATEST_FILE_PER_DATE,

@@ -145,3 +145,18 @@ def approx_median_budget_per_discipline(teams: DataFrame, accuracy: int = 10_000
         .groupBy("Discipline")
         .agg(F.percentile_approx("Budget", 0.5, accuracy).cast("bigint").alias("ApproxMedianBudget"))
     )
+
+
+def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and their total price per customer key, with the customer's market segment ('NA' if unknown).
+
+    Orders are summed up before the join, so a customer with very many of them is one row there.
+    """
+    sums = orders.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("NumberOfOrders"), F.sum("o_totalprice").alias("TotalPrice"))
+    segments = customers.groupBy(F.col("c_custkey").alias("o_custkey")).agg(F.min("c_mktsegment").alias("Segment"))
+    return sums.join(segments, "o_custkey", "left").select(
+        F.col("o_custkey").alias("CustomerKey"),
+        F.coalesce("Segment", F.lit("NA")).alias("Segment"),
+        "NumberOfOrders",
+        "TotalPrice",
+    )

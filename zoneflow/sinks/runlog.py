@@ -53,12 +53,6 @@ class RunLog:
         """Values that any run has recorded for ``item`` under a run id with this suffix."""
         return {r["rows"] for r in self._all(item).where(F.col("run_id").endswith(suffix)).select("rows").collect()}
 
-    def rows_of_others_since(self, run_id: str, intent: str, item: str) -> int:
-        """Rows that other runs recorded for ``item`` after the ``intent`` of this one."""
-        since = self._all(item).where(F.col("run_id") == intent).agg(F.min("committed_at")).first()[0]
-        others = self._all(item).where(~F.col("run_id").endswith(".intent") & (F.col("run_id") != run_id))
-        return others.where(F.col("committed_at") > F.lit(since)).agg(F.sum("rows")).first()[0] or 0
-
     def _all(self, item: str):
         if not path_has_data(self.spark, self.path):
             return self.spark.createDataFrame([], _SCHEMA)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -125,12 +126,28 @@ def incremental_load(spark: SparkSession, df: DataFrame, table: str, path: str,
     return observed_rows(obs)
 
 
+def rows_tagged(spark: SparkSession, path: str, tag: str) -> int | None:
+    """Rows of the Parquet files that an append with this tag committed to a folder; None if it committed none."""
+    try:
+        return spark.read.option("pathGlobFilter", f"{tag}-*").parquet(path).count()
+    except AnalysisException:
+        return None
+
+
 def publish_table(
-    spark: SparkSession, df: DataFrame, table: str, path: str, mode: str = "append", fmt: str = "parquet"
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    path: str,
+    mode: str = "append",
+    fmt: str = "parquet",
+    tag: str | None = None,
 ) -> int:
     """Write a report to its gold table: ``append`` keeps earlier copies, ``overwrite`` replaces them.
 
     An append never merges schemas: a report whose columns changed fails.
+    With a ``tag``, the names of the data files start with it, so that
+    :func:`rows_tagged` can tell later whether this append committed.
     Returns rows written.
     """
     if mode not in ("append", "overwrite"):
@@ -140,5 +157,11 @@ def publish_table(
         if [f.name for f in existing.fields] != df.columns or _conflicts(existing, df.schema):
             raise SchemaConflictError(f"report columns {df.columns} do not match gold table {table}")
     out, obs = counted(df, "publish")
+    if tag:
+        # The name belongs to this write alone; saved through the table, it would stay with the table.
+        out.write.mode(mode).format(fmt).option("mapreduce.output.basename", tag).save(path)
+        if register_existing(spark, table, path, fmt):
+            spark.catalog.refreshTable(table)
+        return observed_rows(obs)
     out.write.mode(mode).format(fmt).option("path", path).saveAsTable(table)
     return observed_rows(obs)

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Columns the ingest adds to every bronze row: the stamped run date and the batch id.
@@ -81,13 +81,17 @@ class TableSpec:
     ``name`` is the folder name (``Athletes``); ``schema`` declares the landing
     columns in file order; ``casts`` corrects columns that arrive with the wrong
     type (applied before null defaults); ``drop`` lists bookkeeping columns that
-    do not reach silver.
+    do not reach silver.  ``defaults`` maps a Spark type class to the value that replaces nulls
+    of that type, beside or instead of the usual ones.  ``checks`` names conditions that are true for
+    stored rows that can't be right.
     """
 
     name: str
     schema: StructType
     casts: Mapping[str, str] = field(default_factory=dict)
     drop: tuple[str, ...] = DEFAULT_DROPPED
+    defaults: Mapping[type, object] = field(default_factory=dict)
+    checks: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -103,17 +107,21 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class ReportSpec:
-    """A gold report: ``build`` maps the silver table ``source`` to the report.
+    """A gold report: ``build`` maps the silver table ``source``, or several in order, to the report.
 
     ``order`` is the presentation order; a table scan promises no order, so
     readers of the gold table sort by it again.
     """
 
     name: str
-    source: str
-    build: Callable[[DataFrame], DataFrame]
+    source: str | tuple[str, ...]
+    build: Callable[..., DataFrame]
     order: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return (self.source,) if isinstance(self.source, str) else self.source
+
     @property
     def folder(self) -> str:
         """Gold folder name: the CamelCase form of the table name."""
@@ -175,6 +183,14 @@ class LakePaths:
     def gold(self, folder: str) -> str:
         return f"{self._zone(GOLD_ZONE)}/{folder}"
 
+    def quarantine(self, table: str) -> str:
+        """Stored rows that failed a check, by run date and batch."""
+        return f"{self._zone('Quarantine')}/{table}"
+
+    def changes(self, table: str) -> str:
+        """Rows that full loads added to and removed from a silver table, by run date."""
+        return f"{self._zone('Changes')}/{table}"
+
     def run_log(self, job: str) -> str:
         return f"{self._zone('RunLog')}/{job}"
 

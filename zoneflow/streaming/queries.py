@@ -13,9 +13,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from zoneflow.functions.columns import col
 from zoneflow.operators.cleaning import add_audit_columns, clean_rows, dedup_rows
 from zoneflow.operators.upsert import latest_by_key
+from zoneflow.plans.jobs import landing_to_bronze
 from zoneflow.sinks.runlog import RunLog
 from zoneflow.sources.files import LANDING_CSV, path_has_data
-from zoneflow.spec import BATCH_ID, CREATED_DATE, PROCESS_DATE, SOURCE_FILE, TableSpec, run_instant
+from zoneflow.spec import BATCH_ID, CREATED_DATE, PROCESS_DATE, SOURCE_FILE, DatasetSpec, LakePaths, TableSpec, run_instant
 
 
 class VersionedTable:
@@ -93,6 +94,33 @@ def ingest_landing_stream(
     )
 
 
+ARRIVALS = "process_date string, batch_id bigint, landing map<string, string>"
+
+
+def ingest_announced_batches(
+    spark: SparkSession, dataset: DatasetSpec, lake: LakePaths, announcements: str, checkpoint: str
+) -> StreamingQuery:
+    """Ingest every batch as soon as its export is announced as complete.
+
+    ``announcements`` is a folder of JSON files with one object per finished batch: process_date, batch_id and
+    ``landing``, the landing folder of each table.  Each batch then goes through the same job as a scheduled ingest,
+    with the same checks and the same record of completion, so loads treat both alike.  A batch that is still
+    arriving has no announcement and is not read.  A micro-batch replayed after a stop skips what is complete.
+    """
+
+    def ingest(arrived: DataFrame, epoch_id: int) -> None:
+        for batch in arrived.orderBy(BATCH_ID).collect():
+            landing_to_bronze(spark, dataset, lake, batch[PROCESS_DATE], batch[BATCH_ID], batch["landing"], resume=True)
+
+    return (
+        spark.readStream.schema(ARRIVALS).option("mode", "FAILFAST").json(announcements)
+        .writeStream.foreachBatch(ingest)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def clean_to_silver_stream(
     spark: SparkSession,
     bronze_stream: DataFrame,
