@@ -348,17 +348,46 @@ def test_appends_survive_shared_timestamps_and_lost_records(spark, tmp_path):
     assert load("b", RUN_TS + datetime.timedelta(hours=1)) == 2 * once
 
 
-def test_publish_between_stop_and_restart_keeps_both_copies(spark, tmp_path):
-    from zoneflow.sinks.runlog import RunLog
+@pytest.mark.parametrize("appended", [False, True])
+def test_other_publishes_between_stop_and_restart_keep_their_copies(spark, tmp_path, appended):
+    import shutil
 
-    ds, lake = _bronze_lake(spark, tmp_path, "between")
+    ds, lake = _bronze_lake(spark, tmp_path, f"between_{appended}")
     J.bronze_to_silver(spark, ds, lake, J.lake_bronze(spark, ds, lake), "FL", RUN_DATE, RUN_TS).collect()
     report = "participants_per_country"
-    # The first publish stopped after noting the table's row count, before its append.
-    RunLog(spark, lake.run_log("silver_to_gold")).record("p1.intent", report, 0)
+    if appended:
+        # The first attempt committed its rows and stopped before it could record that.
+        J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
+        shutil.rmtree(f"{lake.run_log('silver_to_gold')}/run_id=p1")
+    J.silver_to_gold(spark, ds, lake, reports=[report]).collect()
     J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p2").collect()
-    J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
-    assert J.read_gold(spark, ds, lake, report).count() == 6
+    done = J.silver_to_gold(spark, ds, lake, reports=[report], run_id="p1").collect()
+    assert done[0]["rows_written"] == 3
+    assert J.read_gold(spark, ds, lake, report).count() == 9
+    assert spark.table(f"{lake.gold_db}.{report}").count() == 9
+
+
+@pytest.mark.parametrize("stage", ["landing_to_bronze", "bronze_to_silver", "silver_to_gold"])
+def test_restarted_run_loads_its_own_batch_and_keeps_its_date(spark, tmp_path, monkeypatch, stage):
+    ds, lake = fresh(tmp_path, f"own_{stage}")
+    landing = write_landing(str(tmp_path / "landing"))
+
+    def run(run_ts):
+        return J.run_pipeline(spark, ds, lake, "FL", run_ts, landing=landing, run_id="r1").collect()
+
+    with monkeypatch.context() as m:
+        m.setattr(J, stage, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(RUN_TS)
+    # Another batch of the same date arrives before the restart, which comes a day later.
+    later = J.batch_id_of(RUN_TS) + 60_000
+    J.landing_to_bronze(spark, ds, lake, J.run_date_of(RUN_TS), later, landing).collect()
+    run(RUN_TS + dt.timedelta(days=1))
+    assert spark.table(f"{lake.silver_db}.Athletes").count() == 6
+    batches = {(r[0], r[1]) for r in J.lake_bronze(spark, ds, lake).rows("Athletes").select("process_date", "batch_id").collect()}
+    assert {d for d, _ in batches} == {J.run_date_of(RUN_TS)} and len(batches) == 2
+    loaded = J.RunLog(spark, lake.run_log("bronze_to_silver")).committed("r1")
+    assert loaded["Athletes"] == 6
 
 
 def test_unfinished_batch_is_never_read(spark, tmp_path):
