@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import free_name, numbered, saved
+from .frames import drop_old_shuffles, free_name, numbered, one_by_one, saved
 from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
 #: Bytes of text hashed at once.
-SLICE = 1 << 19
+SLICE = 1 << 17
 #: Counters of the frequency table, sent to every task as one bit each.
 SLOTS = 1 << 18
 #: Shingles of a set are also counted by hash in parts of about so many; the counts bound what two sets can share.
@@ -66,7 +66,7 @@ def room(x: bytes, y: bytes) -> int:
 
 def shingle_sets(batches):
     """Distinct sorted shingles of every text, with two sums that identify the set."""
-    for batch in batches:
+    for batch in one_by_one(batches):
         data, offsets = texts_of(batch.column("text"))
         for first, last in slices(offsets, SLICE):
             hashes, ends = words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
@@ -93,7 +93,7 @@ def shingle_sets(batches):
 def slot_counts(batches):
     """How often each counter's shingles occur in a part of the sets."""
     counts = np.zeros(SLOTS, dtype=np.int64)
-    for batch in batches:
+    for batch in one_by_one(batches):
         for tokens in token_sets(batch.column("tokens")):
             np.add.at(counts, tokens & np.uint64(SLOTS - 1), 1)
     used = np.flatnonzero(counts)
@@ -145,7 +145,7 @@ def combinations(tokens: np.ndarray, level: int) -> np.ndarray:
 def entries_of(flags):
     def run(batches):
         frequent = np.unpackbits(flags.value).astype(bool)
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in one_by_one(batches) for at in range(0, whole.num_rows, 1000)):
             sizes = batch.column("n").to_numpy()
             found = [index_entries(tokens, frequent) for tokens in token_sets(batch.column("tokens"))]
             counts = [len(keys) for keys, _ in found]
@@ -190,7 +190,7 @@ def could_link(n: str, m: str, i: str, j: str) -> Column:
 
 def similar(batches):
     """Verify pairs on their whole sets: 100 * shared >= 75 * all."""
-    for batch in batches:
+    for batch in one_by_one(batches):
         sides = (token_sets(batch.column(c)) for c in ("x", "y"))
         linked = []
         for x, y in zip(*sides, strict=True):
@@ -282,7 +282,9 @@ def similar_documents(rows: DataFrame) -> DataFrame:
     entries = distinct.select("row", "n", "tokens").mapInArrow(entries_of(flags), "key long, row long, n int, place int")
     met = entries.repartition("key").sortWithinPartitions("key", "row")
     met = saved(with_typical(saved(met.mapInArrow(meetings, "key long, row long, n long, place long"))))
+    drop_old_shuffles(rows.sparkSession)
     links = verified(likely_pairs(met), sets)
+    drop_old_shuffles(rows.sparkSession)
     links = links.union(verified(open_pairs(met, components(links)), sets))
     links = links.union(copies.select(F.col("first").alias("a"), F.col("row").alias("b")))
     named = sets.select("row", "doc_id", "n").join(components(links).withColumnRenamed("node", "row"), "row", "left")
@@ -299,6 +301,7 @@ def similar_documents(rows: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest doc_id of every component, all columns kept; unlinked rows stay."""
+    drop_old_shuffles(docs.sparkSession)
     row = free_name(docs, "row")
     rows = numbered(docs, row)
     found = saved(similar_documents(rows.select(F.col(row).alias("row"), "doc_id", "text")))
