@@ -379,9 +379,10 @@ def test_restarted_run_loads_its_own_batch_and_keeps_its_date(spark, tmp_path, m
         m.setattr(J, stage, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError, match="stopped"):
             run(RUN_TS)
-    # Another batch of the same date arrives before the restart, which comes a day later.
+    # A smaller batch of the same date arrives before the restart, which comes a day later.
+    fewer = write_landing(str(tmp_path / "later"), {**FILES, "Athletes/part-2.csv": "PersonName;Country;Discipline\n"})
     later = J.batch_id_of(RUN_TS) + 60_000
-    J.landing_to_bronze(spark, ds, lake, J.run_date_of(RUN_TS), later, landing).collect()
+    J.landing_to_bronze(spark, ds, lake, J.run_date_of(RUN_TS), later, fewer).collect()
     run(RUN_TS + dt.timedelta(days=1))
     assert spark.table(f"{lake.silver_db}.Athletes").count() == 6
     batches = {(r[0], r[1]) for r in J.lake_bronze(spark, ds, lake).rows("Athletes").select("process_date", "batch_id").collect()}
