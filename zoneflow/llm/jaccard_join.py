@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import drop_old_shuffles, free_name, numbered, one_by_one, saved
+from .frames import drop_old_shuffles, free_name, numbered, one_by_one, saved, small_batches
 from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
@@ -271,6 +271,11 @@ def similar_documents(rows: DataFrame) -> DataFrame:
     five words is one shingle; null and empty texts have none and are linked with
     nothing.  ``component_id`` is the smallest doc_id that links can reach.
     """
+    with small_batches(rows.sparkSession):
+        return joined_documents(rows)
+
+
+def joined_documents(rows: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, n long, same long, tokens binary, outline binary"
     sets = saved(rows.select("row", "doc_id", "text").mapInArrow(shingle_sets, schema))
