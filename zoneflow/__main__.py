@@ -1,4 +1,4 @@
-"""Command line: run one stage, or all three, for a declared dataset.
+"""Command line: run one stage, or all three, for a declared dataset, or verify what a run left.
 
     spark-submit --py-files zoneflow.zip -m zoneflow --dataset games --lake s3a://lake \\
         --stage all --load-type FL
@@ -14,7 +14,7 @@ import argparse
 import datetime as _dt
 import sys
 
-STAGES = ("bronze", "silver", "gold", "all")
+STAGES = ("bronze", "silver", "gold", "all", "verify")
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parse(argv)
     from pyspark.sql import SparkSession
 
-    from zoneflow.plans import jobs
+    from zoneflow.plans import accounts, jobs
     from zoneflow.spec import LakePaths, run_date_of, run_instant
 
     spark = SparkSession.builder.appName(f"zoneflow-{args.dataset}-{args.stage}").getOrCreate()
@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.spec, lake, args.load_type, run_ts, args.batch_id, args.run_date, mode=args.mode,
             run_id=args.run_id, fmt=args.format,
         )
+    elif args.stage == "verify":
+        out = accounts.verify_zones(spark, args.spec, lake, args.run_date, args.format)
     elif args.stage == "bronze":
         batch_id = args.batch_id if args.batch_id is not None else int(run_ts.timestamp() * 1000)
         out = jobs.landing_to_bronze(spark, args.spec, lake, args.run_date or run_date_of(run_ts), batch_id)

@@ -65,10 +65,17 @@ TEAMS = TableSpec(
 GAMES_REPORTS = (
     ReportSpec("top_countries_gold", "Medals", R.top_countries_gold, R.order_top_countries),
     ReportSpec("average_entries_by_gender", "EntriesGender", R.average_entries_by_gender),
-    ReportSpec("participants_per_country", "Athletes", R.participants_per_country, lambda d: d.orderBy("Country")),
+    ReportSpec(
+        "participants_per_country", "Athletes", R.participants_per_country, lambda d: d.orderBy("Country"),
+        "sum(NumberOfParticipants)",
+    ),
     ReportSpec("number_of_disciplines", "Athletes", R.number_of_disciplines, lambda d: d.orderBy("Discipline")),
-    ReportSpec("coaches_per_country", "Coaches", R.coaches_per_country, lambda d: d.orderBy("Country")),
-    ReportSpec("medals_per_country", "Medals", R.medals_per_country, lambda d: d.orderBy("Team_Country", "Total")),
+    ReportSpec(
+        "coaches_per_country", "Coaches", R.coaches_per_country, lambda d: d.orderBy("Country"), "sum(NumberOfCoaches)"
+    ),
+    ReportSpec(
+        "medals_per_country", "Medals", R.medals_per_country, lambda d: d.orderBy("Team_Country", "Total"), "count(*)"
+    ),
     ReportSpec(
         "participants_per_discipline", "Athletes", R.participants_per_discipline, lambda d: d.orderBy("Discipline")
     ),
@@ -77,6 +84,7 @@ GAMES_REPORTS = (
         "EntriesGender",
         R.male_and_female_per_discipline,
         lambda d: d.orderBy("Discipline", "Female", "Male"),
+        "count(*)",
     ),
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.columns import col, is_strict_integer, strict_integer
-from zoneflow.operators.cleaning import clean_rows
+from zoneflow.operators.cleaning import clean_rows, correct_types
 from zoneflow.spec import ARRIVAL_COLUMNS, BATCH_ID, SOURCE_FILE, TableSpec
 
 
@@ -107,6 +107,24 @@ def failed_checks(table: TableSpec) -> Column:
     return F.concat_ws(", ", *[F.when(check(), F.lit(name)) for name, check in table.checks.items()])
 
 
+def values_lost_to_casts(df: DataFrame, table: TableSpec) -> DataFrame:
+    """Per batch, corrected column and stored value: the rows whose value the type correction turns into null.
+
+    Equal values are counted first, so each is converted once per batch.
+    """
+    found = []
+    for name, target in table.casts.items():
+        counted = df.where(col(name).isNotNull()).groupBy(BATCH_ID, col(name).alias("source_value")).agg(F.count(F.lit(1)).alias("rows"))
+        read = correct_types(counted.withColumn("corrected", F.col("source_value")), {"corrected": target})
+        found.append(
+            read.where(F.col("corrected").isNull()).select(
+                F.lit(table.name).alias("table_name"), BATCH_ID, F.lit(name).alias("column_name"),
+                F.col("source_value").cast("string").alias("source_value"), "rows",
+            )
+        )
+    return union_all(found)
+
+
 def gold_not_integer(medals: DataFrame) -> DataFrame:
     """Medal rows whose Gold text is present but not an integer."""
     return medals.where(unreadable_gold()).select(

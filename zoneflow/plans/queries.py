@@ -125,6 +125,12 @@ def medals_gold_not_integer(spark: SparkSession, folder: str) -> DataFrame:
     return Q.gold_not_integer(snapshot_bronze(spark, folder).rows("Medals"))
 
 
+def gold_type_corrections_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and batch: the stored values that a declared type correction turns into null, for owners of exports to fix."""
+    bronze = snapshot_bronze(spark, folder)
+    return Q.union_all([Q.values_lost_to_casts(bronze.rows(t.name), t) for t in GAMES.tables if t.casts])
+
+
 def entries_gender_inconsistent(spark: SparkSession, folder: str) -> DataFrame:
     """Entries rows whose Female and Male counts do not add up to Total."""
     return Q.entries_not_adding_up(snapshot_bronze(spark, folder).rows("EntriesGender"))
@@ -235,6 +241,12 @@ def disciplines_and_medals_per_country(spark: SparkSession, folder: str) -> Data
     )
 
 
+def delegation_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per country, whatever its spelling: people, coaches, teams and medals in silver."""
+    d = B.default_run_date(snapshot_bronze(spark, folder).listing())
+    return R.delegation_overview(*[silver_rows(spark, folder, t, d) for t in ("Athletes", "Coaches", "Teams", "Medals")])
+
+
 def approx_distinct_athletes_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct athlete names per country (HyperLogLog++)."""
     return R.approx_distinct_persons_per_country(silver_rows(spark, folder, "Athletes"))

@@ -413,7 +413,30 @@ SELECT Country, process_date, n AS NumberOfParticipants, n - lag(n) OVER (PARTIT
 FROM grid
 """
 
+GOLD_TYPE_CORRECTIONS_BY_BATCH = f"""
+SELECT 'Medals' AS table_name, batch_id, 'Gold' AS column_name, Gold AS source_value, count(*) AS rows
+FROM medals WHERE Gold IS NOT NULL AND ({_GOLD_STRICT}) IS NULL GROUP BY ALL
+"""
+
+
+def _normal(column: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({column})), '\\s+', ' ', 'g'))"
+
+
+DELEGATION_OVERVIEW = f"""
+WITH people AS (
+  SELECT {_normal("Country")} AS Country, {_normal("PersonName")} AS person, NULL AS coach, NULL AS team, NULL AS Total FROM ({SILVER_ATHLETES})
+  UNION ALL SELECT {_normal("Country")}, NULL, {_normal("Name")}, NULL, NULL FROM ({SILVER_COACHES})
+  UNION ALL SELECT {_normal("Country")}, NULL, NULL, {_normal("TeamName")}, NULL FROM ({SILVER_TEAMS})
+  UNION ALL SELECT {_normal("Team_Country")}, NULL, NULL, NULL, Total FROM ({SILVER_MEDALS}))
+SELECT Country, count(DISTINCT person) AS Participants, count(DISTINCT coach) AS Coaches, count(DISTINCT team) AS Teams,
+       max(Total) AS TotalMedals
+FROM people GROUP BY 1
+"""
+
 BY_QUERY = {
+    "gold_type_corrections_by_batch": GOLD_TYPE_CORRECTIONS_BY_BATCH,
+    "delegation_overview": DELEGATION_OVERVIEW,
     "medals_history_by_country": MEDALS_HISTORY_BY_COUNTRY,
     "full_load_with_quarantine": FULL_LOAD_WITH_QUARANTINE,
     "silver_changes_by_run": SILVER_CHANGES_BY_RUN,

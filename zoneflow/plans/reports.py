@@ -131,6 +131,25 @@ def disciplines_and_medals_per_country(athletes: DataFrame, medals: DataFrame) -
     )
 
 
+def delegation_overview(athletes: DataFrame, coaches: DataFrame, teams: DataFrame, medals: DataFrame) -> DataFrame:
+    """People, coaches, teams and medals of every country, with all spellings of a country or name merged.
+
+    Names are made distinct before they are normalized and again afterwards, so a country that
+    holds most rows is spread over tasks until only its counts are left.
+    """
+    from zoneflow.functions.text import normalize_name
+
+    kinds = (("Participants", athletes, "PersonName"), ("Coaches", coaches, "Name"), ("Teams", teams, "TeamName"))
+    rows = medals.select(F.col("Team_Country").alias("Country"), F.lit("Medals").alias("kind"), F.lit("").alias("name"), "Total")
+    for kind, table, name in kinds:
+        rows = rows.union(table.select("Country", F.lit(kind), name, F.lit(None).cast("int")))
+    key, total = ("Country", "kind", "name"), F.max("Total").alias("Total")
+    spelled = rows.groupBy(*key).agg(total)
+    merged = spelled.withColumns({c: normalize_name(F.col(c)) for c in ("Country", "name")}).groupBy(*key).agg(total)
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind, _, _ in kinds]
+    return merged.groupBy("Country").agg(*counts, F.max("Total").alias("TotalMedals")).orderBy("Country")
+
+
 def approx_distinct_persons_per_country(athletes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct person names per country (fixed memory per group)."""
     return athletes.groupBy("Country").agg(

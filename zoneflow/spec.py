@@ -110,13 +110,15 @@ class ReportSpec:
     """A gold report: ``build`` maps the silver table ``source``, or several in order, to the report.
 
     ``order`` is the presentation order; a table scan promises no order, so
-    readers of the gold table sort by it again.
+    readers of the gold table sort by it again.  ``source_rows`` is an SQL aggregate over the
+    gold table that gives the number of source rows behind one copy of the report.
     """
 
     name: str
     source: str | tuple[str, ...]
     build: Callable[..., DataFrame]
     order: Callable[[DataFrame], DataFrame] | None = None
+    source_rows: str | None = None
 
     @property
     def sources(self) -> tuple[str, ...]:
