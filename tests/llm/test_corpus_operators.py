@@ -173,6 +173,23 @@ def test_url_rules(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_url_rules_match_trying_every_rule(spark):
+    draw = random.Random(5)
+    labels, paths = ["a", "b", "co", ""], ["/", "/x", "/x/y", "/xy", ""]
+    names = {".".join(draw.choices(labels, k=draw.randint(1, 4))) for _ in range(60)}
+    rules = [url_rules.Rule(draw.choice(["allow", "block"]), name, draw.choice(["/", "/x"])) for name in sorted(names)]
+    hosts = [".".join(draw.choices(labels, k=draw.randint(1, 7))) for _ in range(400)] + ["a.b" * 300_000, "." * 100_000 + "co"]
+    pages = [(i, host, draw.choice(paths)) for i, host in enumerate(hosts)]
+    table = spark.createDataFrame([(i, f"https://{host}{path}?q") for i, host, path in pages], "page_id long, url string")
+    for used in (rules, []):
+        found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(table, used, "block").collect()}
+        for i, host, path in pages:
+            fits = [r for r in used if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+            best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+            assert found[i] == ((best.host + best.path, best.verdict) if best else (None, "block"))
+    assert url_rules.judge_urls(table.limit(0), rules).collect() == []
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
     import sentencepiece
 

@@ -84,9 +84,9 @@ class RuleFiles:
         return found
 
 
-def probes(host: str, path: str, path_lengths: list[int]) -> list[bytes]:
-    """Texts of all rules that would fit: each parent domain with each stored length of path."""
-    labels = host.split(".")
+def probes(host: str, path: str, most_labels: int, path_lengths: list[int]) -> list[bytes]:
+    """Texts of all rules that would fit: parent domains of up to ``most_labels`` labels with each stored length of path."""
+    labels = host.rsplit(".", most_labels)[-most_labels:]
     hosts = [".".join(labels[i:]) for i in range(len(labels))]
     starts = [path[:n] for n in path_lengths if n <= len(path)]
     return [(h + start).encode() for h in hosts for start in starts]
@@ -104,12 +104,13 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], otherwise: str = "allow"
     rules = list(rules)
     name = ship_rules(pages.sparkSession, rules)
     lengths = sorted({len(rule.path) for rule in rules})
+    most = max((rule.host.count(".") + 1 for rule in rules), default=1)
 
     def judge(batches):
         stored = RuleFiles(SparkFiles.getRootDirectory(), name)
         for batch in batches:
             urls = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
-            asked = [probes(host, path, lengths) for host, path in urls]
+            asked = [probes(host, path, most, lengths) for host, path in urls]
             places = stored.find([text for texts in asked for text in texts])
             rule, verdict, at = [], [], 0
             for texts in asked:
