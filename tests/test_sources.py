@@ -7,6 +7,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from zoneflow.sources.files import LANDING_CSV, csv_scan, list_files
@@ -30,11 +31,29 @@ ROWS = [
 def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     path = str(tmp_path / "exports")
     spark.createDataFrame(ROWS, SCHEMA).repartition(3).write.options(**LANDING_CSV).csv(path)
-    back = csv_scan(spark, path, SCHEMA).collect()
+    back = csv_scan(spark, path, SCHEMA, {"multiLine": "true"}).collect()
     expected = Counter((r[0], r[1], r[2].replace(tzinfo=None) if r[2] else None) for r in ROWS)
     assert Counter((r.name, r.n, r.at) for r in back) == expected
 
 
+def test_large_files_are_split_over_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("name;n;at\n" + "".join(f'"a;{i}";{i};\n' for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = csv_scan(spark, str(tmp_path), SCHEMA)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        assert tuple(rows.agg(F.count("*"), F.sum("n"), F.count_distinct("name")).first()) == (20_000, 199_990_000, 20_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_undeclared_line_breaks_stop_the_read(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('name;n;at\n"line\nbreak";3;\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv_scan(spark, str(tmp_path), SCHEMA).collect()
+
+
 def test_header_mismatch_between_files_fails(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a" / "one.csv").write_text("name;n;at\nx;1;\n")

@@ -88,7 +88,8 @@ GAMES_REPORTS = (
     ),
 )
 
-GAMES = DatasetSpec("games", (ATHLETES, COACHES, ENTRIES_GENDER, MEDALS, TEAMS), GAMES_REPORTS)
+# Names in these exports may hold line breaks, so each file is read by one task.
+GAMES = DatasetSpec("games", (ATHLETES, COACHES, ENTRIES_GENDER, MEDALS, TEAMS), GAMES_REPORTS, {"multiLine": "true"})
 
 # Customers and their orders.  Keys and amounts get defaults too, so that orders without a customer share one key.
 _TRADE_DEFAULTS = {LongType: -1, DoubleType: 0.0}

@@ -38,12 +38,13 @@ def csv_scan(
     With a declared ``schema`` nothing is inferred; without one, types are
     inferred (a second pass over the data).  Either way every file's header is
     checked, so files whose columns disagree fail the read instead of being
-    combined by position.  Quoted fields may hold separators and line breaks.
+    combined by position.  Quoted fields may hold separators.  Large files are
+    split over tasks; if text holds line breaks, say so with ``{"multiLine": "true"}``,
+    which makes each file one task.
     """
     opts = dict(LANDING_CSV)
     opts.update(
         {
-            "multiLine": "true",
             "nullValue": _NEVER,
             "emptyValue": "",
             "recursiveFileLookup": "true",

@@ -62,8 +62,8 @@ def ingest_landing_stream(
 ) -> StreamingQuery:
     """Landing CSV files arriving under ``<landing_root>/process_date=<d>/batch_id=<b>/…`` → bronze.
 
-    Files are read with the table's declared schema; the run date and batch
-    come from the folder each file arrives in.  The Parquet file sink, with its
+    Files are read with the table's declared schema, and with ``options`` such as the
+    dataset's ``csv_options``; the run date and batch come from the folder each file arrives in.  The Parquet file sink, with its
     checkpoint and commit log, takes every file exactly once across restarts.
     Read its output through ``bronze_path`` itself: the sink's ``_spark_metadata``
     log then lists committed files only, which a read of a single batch folder
@@ -78,7 +78,7 @@ def ingest_landing_stream(
         ]
     )
     opts = dict(LANDING_CSV)
-    opts.update({"multiLine": "true", "nullValue": "\u0001", "emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"})
+    opts.update({"nullValue": "\u0001", "emptyValue": "", "enforceSchema": "false", "mode": "FAILFAST"})
     opts.update(options or {})
     reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
