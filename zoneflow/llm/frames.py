@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import uuid
 from collections.abc import Iterator
@@ -51,12 +52,26 @@ def small_batches(spark: SparkSession, size: int = 1 << 22) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches of a task; memory that Arrow keeps after each is given back before the next."""
+#: What a Python worker keeps between the tasks of one operator.
+kept: dict = {}
+
+
+def one_by_one(batches: Iterator[pa.RecordBatch], keep: bool = False) -> Iterator[pa.RecordBatch]:
+    """The batches of a task; freed memory is given back to the system after each.
+
+    Workers outlive their tasks and share an executor's memory, so what another operator's tasks
+    left in this one is dropped first, unless this task is to ``keep`` it.
+    """
+    if kept and not keep:
+        kept.clear()
+        gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     for batch in batches:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

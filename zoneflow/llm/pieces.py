@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from .frames import kept, one_by_one
+
 MARK = "▁"
 #: Letters of words that a worker remembers between batches; beyond it, the memory starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Texts encoded at once.
 TOGETHER = 1000
 
@@ -45,7 +47,7 @@ class Pieces:
         self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.known: dict[str, tuple[int, ...]] = {}
         self.letters = 0
-        self.stays = lru_cache(maxsize=400_000)(self._stays)
+        self.stays = lru_cache(maxsize=200_000)(self._stays)
         apart = "".join(re.escape(c) for c in "\n\t\r" if not any(c in piece for piece in self.ids))
         self.word = re.compile(f"[{apart}]|{MARK}*[^{MARK}{apart}]+|{MARK}+" if apart else f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -115,16 +117,13 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-_loaded: dict[int, Pieces] = {}
-
-
 def loaded(model: bytes) -> Pieces:
     """The vocabulary, kept by the Python worker for its later tasks."""
-    key = hash(model)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Pieces(model)
-    return _loaded[key]
+    key = ("pieces", hash(model))
+    if key not in kept:
+        kept.clear()
+        kept[key] = Pieces(model)
+    return kept[key]
 
 
 def read_model(docs: DataFrame, path: str) -> bytes:
@@ -144,7 +143,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches):
         pieces = loaded(shared.value)
-        for batch in batches:
+        for batch in one_by_one(batches, keep=True):
             for at in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(at, TOGETHER)
                 texts = part.column("text").to_pylist()
@@ -167,7 +166,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches):
         pieces = loaded(shared.value)
-        for batch in batches:
+        for batch in one_by_one(batches, keep=True):
             texts = [None if ids is None else pieces.decode(ids) for ids in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.select(others).columns, pa.array(texts, pa.string())], [*others, "text"])
 

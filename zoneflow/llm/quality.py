@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .frames import one_by_one
 from .text_hashes import slices, texts_of, words
 
 WORD_BITS = 22
@@ -48,7 +49,7 @@ def repeats(hashes: np.ndarray) -> float:
 
 def text_features(batches):
     """Grade, distinct word buckets and style shares of labelled texts."""
-    for batch in batches:
+    for batch in one_by_one(batches):
         data, offsets = texts_of(batch.column("text"))
         grades = batch.column("grade").to_numpy()
         for first, last in slices(offsets):
@@ -169,7 +170,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5) ->
         model = shared.value
         table = np.zeros(1 << WORD_BITS, dtype=np.float32)
         table[model.buckets] = model.word_weights
-        for batch in batches:
+        for batch in one_by_one(batches):
             data, offsets = texts_of(batch.column("text"))
             scores = [
                 text_scores(model, table, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
