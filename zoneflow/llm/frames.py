@@ -23,10 +23,30 @@ def saved(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes the tables that :func:`saved` writes meanwhile, once the block is done.
+
+    Yields their folders; those taken off the list stay.
+    """
+    _passing.append([])
+    try:
+        yield _passing[-1]
+    finally:
+        for folder in _passing.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def drop_old_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps now.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import drop_old_shuffles, free_name, numbered, one_by_one, saved, small_batches
+from .frames import drop_old_shuffles, free_name, numbered, one_by_one, passing_tables, saved, small_batches
 from .text_hashes import mixed, shingles, slices, texts_of, words
 
 SHINGLE = 5
@@ -309,8 +309,11 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     drop_old_shuffles(docs.sparkSession)
     row = free_name(docs, "row")
     rows = numbered(docs, row)
-    found = saved(similar_documents(rows.select(F.col(row).alias("row"), "doc_id", "text")))
-    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
-    first = found.groupBy("root").agg(F.min(place)["row"].alias("first"), F.count("*").alias("size")).where("size > 1")
-    dropped = found.join(first, "root").where("row <> first").select(F.col("row").alias(row))
-    return rows.join(saved(dropped), row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    with passing_tables(docs.sparkSession) as tables:
+        found = saved(similar_documents(rows.select(F.col(row).alias("row"), "doc_id", "text")))
+        place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
+        first = found.groupBy("root").agg(F.min(place)["row"].alias("first"), F.count("*").alias("size")).where("size > 1")
+        dropped = saved(found.join(first, "root").where("row <> first").select(F.col("row").alias(row)))
+        tables.pop()  # the last one, which the result reads
+    drop_old_shuffles(docs.sparkSession)
+    return rows.join(dropped, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
