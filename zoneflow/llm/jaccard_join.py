@@ -282,11 +282,14 @@ def joined_documents(rows: DataFrame) -> DataFrame:
     equal = sets.where("n > 0").groupBy("n", "same").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("row", "n", "same").join(equal.where("copies > 1"), ["n", "same"])
     copies = saved(copies.where("row <> first").select("row", "first"))
+    drop_old_shuffles(rows.sparkSession)
     distinct = sets.where("n > 0").join(copies, "row", "left_anti")
     flags = rows.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(sets)))
     entries = distinct.select("row", "n", "tokens").mapInArrow(entries_of(flags), "key long, row long, n int, place int")
     met = entries.repartition("key").sortWithinPartitions("key", "row")
-    met = saved(with_typical(saved(met.mapInArrow(meetings, "key long, row long, n long, place long"))))
+    met = saved(met.mapInArrow(meetings, "key long, row long, n long, place long"))
+    drop_old_shuffles(rows.sparkSession)
+    met = saved(with_typical(met))
     drop_old_shuffles(rows.sparkSession)
     links = verified(likely_pairs(met), sets)
     drop_old_shuffles(rows.sparkSession)
