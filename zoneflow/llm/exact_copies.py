@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import free_name, numbered, saved
+from .frames import drop_old_shuffles, free_name, numbered, passing_tables, saved
 
 #: Bytes of the first digit; each later digit is WIDER times as wide.
 FIRST_DIGIT = 64
@@ -91,6 +91,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept."""
     row = free_name(docs, "row")
     rows = numbered(docs, row)
-    copies = equal_texts(rows.select(F.col(row).alias("row"), "doc_id", "text"))
-    dropped = copies.where("row <> kept_row").select(F.col("row").alias(row))
+    with passing_tables(docs.sparkSession) as tables:
+        copies = equal_texts(rows.select(F.col(row).alias("row"), "doc_id", "text"))
+        dropped = saved(copies.where("row <> kept_row").select(F.col("row").alias(row)))
+        tables.pop()  # the last one, which the result reads
+    drop_old_shuffles(docs.sparkSession)
     return rows.join(dropped, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
