@@ -126,3 +126,18 @@ def test_batches_that_wait_together_keep_their_own_rows(spark, tmp_path):
         arrive(spark, root, ATHLETES, batch_id, "2026-07-01", [("Ada", "N", "Judo"), ("Ada", "N", "Judo")])
     drain(S.clean_to_silver_stream(spark, S.bronze_stream(spark, ATHLETES, root), ATHLETES, silver, ck))
     assert spark.read.parquet(silver).count() == 2
+
+
+def test_state_of_few_keys_stays_in_few_partitions(spark, tmp_path):
+    src, ck = str(tmp_path / "silver"), str(tmp_path / "ck")
+    spark.createDataFrame([("a", "N"), ("b", "S")], "PersonName string, Country string").write.parquet(src)
+    result = S.VersionedTable(spark, str(tmp_path / "counts"), "Country string, n bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        drain(S.running_counts_stream(S.silver_stream(spark, spark.read.parquet(src).schema, src), "Country", "n", result, ck))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{ck}/state/0") if d.isdigit()]) == 8
+    assert result.read().count() == 2
