@@ -326,3 +326,15 @@ def test_empty_tables(spark):
     assert exact_copies.exact_groups(docs).count() == 0
     assert repeated_passages.remove_repeated_passages(docs).count() == 0
     assert jaccard_join.drop_near_copies(docs).count() == 0
+
+
+def test_runs_of_passages_take_four_numbers_each():
+    import pyarrow as pa
+
+    words = " ".join(str(n * n) for n in range(2000))
+    texts = pa.RecordBatch.from_pydict({"doc": [7], "text": [words]})
+    batch = pa.Table.from_batches(repeated_passages.runs([texts])).combine_chunks().to_batches()[0]
+    assert batch.nbytes <= 32 * batch.num_rows
+    starts, counts = repeated_passages.unpacked(batch)[3:5]
+    covered = [p for s, c in zip(starts, counts, strict=True) for p in range(s, s + c)]
+    assert covered == list(range(len(words) - repeated_passages.LENGTH + 1))

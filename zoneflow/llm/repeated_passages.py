@@ -36,8 +36,9 @@ BESIDE = (LENGTH - SHORT) // 2
 #: Stands for a null doc_id, which sorts last.
 LAST = 2**63 - 1
 
-
-RUN = ["short", "span", "doc", "start", "count", "left", "right"]
+RUN = ["short", "span", "doc", "place"]
+#: Bits of a run's place: its start, then its count (33 passages hold one representative at most), left and right.
+COUNT_BITS, SIDE_BITS = 6, 13
 
 
 def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,9 +50,11 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(batches):
-    """Runs of passages around one representative: short, span, doc, start, count, left, right.
+    """Runs of passages around one representative: short, span, doc, place.
 
-    ``left`` and ``right`` hash the representative with the bytes before and after it.
+    ``place`` holds start, count, left and right in one number, as there is a run for every few bytes of
+    text and all of them are shuffled.  ``left`` and ``right`` hash the representative with the bytes before
+    and after it.
     """
     for batch in batches:
         data, offsets = texts_of(batch.column("text"))
@@ -76,26 +79,30 @@ def runs(batches):
             middle = starts + ahead.argmax(axis=1)
             left = sums.of(np.maximum(middle - BESIDE, own[owner[starts]]), middle + SHORT)
             right = sums.of(middle, np.minimum(middle + SHORT + BESIDE, own[1:][owner[starts]]))
-            cells = [
-                short[starts].view(np.int64),
-                (span >> np.uint64(16)).view(np.int64),
-                docs[first:last][owner[starts]],
-                (starts - own[owner[starts]]).astype(np.int32),
-                (ends - starts).astype(np.int32),
-                *((mixed(side) >> np.uint64(48)).astype(np.uint16).view(np.int16) for side in (left, right)),
-            ]
+            place = (starts - own[owner[starts]]).astype(np.int64) << COUNT_BITS | (ends - starts)
+            for side in (left, right):
+                place = place << SIDE_BITS | (mixed(side) >> np.uint64(64 - SIDE_BITS)).astype(np.int64)
+            cells = [short[starts].view(np.int64), (span >> np.uint64(16)).view(np.int64), docs[first:last][owner[starts]], place]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, cells)), RUN)
 
 
+def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    """Short, span, doc, start, count, left and right of the runs, one line each."""
+    *names, place = (c.to_numpy() for c in batch.columns)
+    side, count = (1 << SIDE_BITS) - 1, (1 << COUNT_BITS) - 1
+    counts = place >> 2 * SIDE_BITS
+    return np.stack([*names, counts >> COUNT_BITS, counts & count, place >> SIDE_BITS & side, place & side])
+
+
 def ranked(batches):
     """Sort runs into repeated and open ones; rows come sorted by short, span and doc.
 
     Between batches only the last span's first rows are kept, so a representative
     that occurs in most documents takes no more memory than any other.
     """
-    held, several = np.zeros((len(RUN), 0), dtype=np.int64), False
+    held, several = np.zeros((7, 0), dtype=np.int64), False
     for batch in chain(batches, [None]):
-        part = [] if batch is None else [np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])]
+        part = [] if batch is None else [unpacked(batch)]
         rows = np.concatenate([held, *part], axis=1)
         n = rows.shape[1]
         if not n:
@@ -147,7 +154,7 @@ def passages(batches):
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Ranges of passages that start in an earlier document too: doc, start, count."""
-    found = docs.mapInArrow(runs, "short long, span long, doc long, start int, count int, left short, right short")
+    found = docs.mapInArrow(runs, "short long, span long, doc long, place long")
     found = found.repartition("short").sortWithinPartitions("short", "span", "doc")
     kinds = "doc long, start long, count long, open boolean, short long, left long, right long"
     found = saved(found.mapInArrow(ranked, kinds))
