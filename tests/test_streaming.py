@@ -39,6 +39,14 @@ def test_versioned_table_commits_once(spark, tmp_path):
     assert [tuple(r) for r in t.read().collect()] == [("a", 2)]
 
 
+def test_commits_read_the_records_of_earlier_ones_once(spark, tmp_path, monkeypatch):
+    t = S.VersionedTable(spark, str(tmp_path / "t"), "k string, n bigint")
+    t.commit(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
+    monkeypatch.setattr(t.log, "committed", None)
+    t.commit(spark.createDataFrame([("a", 2)], "k string, n bigint"), 1)
+    assert [tuple(r) for r in t.read().collect()] == [("a", 2)]
+
+
 def test_watermark_drops_batches_more_than_two_days_late(spark, tmp_path):
     root, ck = str(tmp_path / "bronze"), str(tmp_path / "ck")
     result = S.VersionedTable(spark, str(tmp_path / "result"), "process_date string, Rows bigint, Batches bigint")
