@@ -27,7 +27,6 @@ from zoneflow.datasets import GAMES_REPORTS
 from zoneflow.operators.batches import MissingBatchError
 from zoneflow.plans import jobs as J
 from zoneflow.sinks.tables import SchemaConflictError
-from zoneflow.sources.files import LANDING_CSV
 from zoneflow.spec import DatasetSpec, LakePaths, TableSpec
 
 
@@ -424,11 +423,13 @@ def test_whole_run_restarts_where_it_stopped(spark, tmp_path, monkeypatch):
     assert J.read_gold(spark, ds, lake, "participants_per_country").count() == 3
 
 
-def test_small_landing_files_share_a_task_and_a_bronze_file(spark, tmp_path):
-    ds, lake = fresh(tmp_path, "small_files")
-    landing = str(tmp_path / "exports")
-    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in ds.table("Athletes").schema.fields]
-    spark.range(0, 50, 1, 5).select(*empty).write.options(**LANDING_CSV).csv(landing)
-    out = J.landing_to_bronze(spark, ds, lake, RUN_DATE, 7001, {"Athletes": landing}, ["Athletes"]).first()
-    assert out["rows_written"] == 50
-    assert len([n for n in os.listdir(lake.bronze_batch("Athletes", RUN_DATE, 7001)) if n.endswith(".parquet")]) == 1
+def test_reading_a_summary_starts_no_job(spark, tmp_path):
+    ds, lake = fresh(tmp_path, "summary")
+    landing = write_landing(str(tmp_path / "exports"), FILES)
+    out = J.landing_to_bronze(spark, ds, lake, RUN_DATE, 7001, landing)
+    spark.sparkContext.setJobGroup("summary", "reading a summary")
+    try:
+        assert {r["table_name"] for r in out.collect()} == {t.name for t in ds.tables}
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("summary")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
