@@ -27,6 +27,7 @@ from zoneflow.datasets import GAMES_REPORTS
 from zoneflow.operators.batches import MissingBatchError
 from zoneflow.plans import jobs as J
 from zoneflow.sinks.tables import SchemaConflictError
+from zoneflow.sources.files import LANDING_CSV
 from zoneflow.spec import DatasetSpec, LakePaths, TableSpec
 
 
@@ -433,3 +434,48 @@ def test_reading_a_summary_starts_no_job(spark, tmp_path):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("summary")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_backlog_gathers_small_files_and_keeps_batches_apart(spark, tmp_path):
+    ds, lake = fresh(tmp_path, "backlog")
+    athletes = [f.name for f in ds.table("Athletes").schema.fields]
+    backlog = []
+    for b in range(7001, 7013):
+        folder = str(tmp_path / "exports" / f"batch {b}")
+        # Made-up names; the last batch has no rows, the others one more each, in files of their own.
+        rows = [spark.createDataFrame([(f"P{b}-{i}",)], "PersonName string") for i in range(b - 7000 if b < 7012 else 0)]
+        for i, row in enumerate(rows or [spark.createDataFrame([], "PersonName string")]):
+            if i < 2 or b == 7012:
+                full = row.select([F.col("PersonName") if c == "PersonName" else F.lit(None).cast("string").alias(c) for c in athletes])
+                full.coalesce(1).write.options(**LANDING_CSV).csv(f"{folder}/{i}")
+        backlog.append((RUN_DATE, b, {"Athletes": folder}))
+    # A stopped attempt has left a row in the batches of most and of no rows.
+    for b in (7011, 7012):
+        spark.range(1).select(F.lit("left over").alias("PersonName")).write.parquet(lake.bronze_batch("Athletes", RUN_DATE, b))
+    out = J.backlog_to_bronze(spark, ds, lake, backlog, ["Athletes"]).collect()
+    written = {r["batch_id"]: r["rows_written"] for r in out}
+    assert written == {b: min(b - 7000, 2) if b < 7012 else 0 for b in range(7001, 7013)}
+    stored = J.lake_bronze(spark, ds, lake).rows("Athletes")
+    assert sorted((r[0], r[1]) for r in stored.select("batch_id", "PersonName").collect()) == sorted(
+        (b, f"P{b}-{i}") for b in range(7001, 7012) for i in range(min(b - 7000, 2))
+    )
+    files = {b: len([n for n in os.listdir(lake.bronze_batch("Athletes", RUN_DATE, b)) if n.endswith(".parquet")]) for b in written}
+    assert files == dict.fromkeys(written, 1)
+    with pytest.raises(J.BatchExistsError):
+        J.backlog_to_bronze(spark, ds, lake, backlog[:1], ["Athletes"])
+
+
+def test_faulty_batch_of_a_backlog_stops_only_itself_and_later_ones(spark, tmp_path):
+    ds, lake = fresh(tmp_path, "faulty_backlog")
+    columns = ds.table("Athletes").columns
+    backlog = []
+    for b in (7001, 7002, 7003):
+        folder = tmp_path / "exports" / str(b)
+        folder.mkdir(parents=True)
+        # The second header is wrong on purpose.
+        header = ";".join(columns if b != 7002 else columns[::-1])
+        (folder / "a.csv").write_text(f"{header}\nP{b}" + ";" * (len(columns) - 1) + "\n")
+        backlog.append((RUN_DATE, b, {"Athletes": str(folder)}))
+    with pytest.raises(Exception, match="(?i)header"):
+        J.backlog_to_bronze(spark, ds, lake, backlog, ["Athletes"])
+    assert [r["batch_id"] for r in J.committed_batches(spark, lake).collect()] == [7001]
