@@ -20,7 +20,7 @@ def inferred_types(
     spark: SparkSession,
     folders: Mapping[tuple[str, int], str],
     options: Mapping[str, str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 16,
 ) -> DataFrame:
     """One row per (table, batch, column): the Spark type inferred from that batch's CSV files.
 
