@@ -1,10 +1,13 @@
 """The whole corpus pipeline on a small made-up folder."""
 
+import os
 import random
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 import corpus_pipeline
+from zoneflow.llm import exact_copies, jaccard_join
 
 WORDS = ["river", "stone", "market", "window", "garden", "letter", "winter", "engine", "harbour", "music", "paper", "silver"]
 
@@ -41,3 +44,15 @@ def test_each_stage_returns_the_columns_of_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+
+
+@pytest.mark.parametrize("drop_copies", [exact_copies.drop_exact_copies, jaccard_join.drop_near_copies])
+def test_texts_kept_for_the_result_take_less_disk_than_the_input(spark, tmp_path, drop_copies):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(WORDS, k=400)) for _ in range(500)]  # made up for the test
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    result = drop_copies(spark.read.parquet(f"{tmp_path}/docs"))
+    assert result.count() == 500
+    kept = sum(os.path.getsize(unquote(urlparse(f).path)) for f in result.inputFiles())
+    plain = sum(f.stat().st_size for f in (tmp_path / "docs").glob("*.parquet"))
+    assert kept < 0.8 * plain

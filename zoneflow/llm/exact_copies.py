@@ -90,7 +90,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept."""
     row = free_name(docs, "row")
-    rows = numbered(docs, row)
+    rows = numbered(docs, row, "zstd")  # the result reads it
     with passing_tables(docs.sparkSession) as tables:
         copies = equal_texts(rows.select(F.col(row).alias("row"), "doc_id", "text"))
         dropped = saved(copies.where("row <> kept_row").select(F.col("row").alias(row)))

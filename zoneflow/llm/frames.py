@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` written to a new folder that every executor reaches, and read back.
 
     Later steps read the files, so a lost executor costs no recomputation and
@@ -25,7 +25,7 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
     if _passing:
         _passing[-1].append(path)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -102,6 +102,9 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` saved with a unique long per row, so that repeated rows can be told apart."""
-    return saved(df.withColumn(name, F.monotonically_increasing_id()))
+def numbered(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """``df`` saved with a unique long per row, so that repeated rows can be told apart.
+
+    ``compression="zstd"`` suits texts that stay on disk for long: a third less space for some more time.
+    """
+    return saved(df.withColumn(name, F.monotonically_increasing_id()), compression)

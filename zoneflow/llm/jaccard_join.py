@@ -311,7 +311,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest doc_id of every component, all columns kept; unlinked rows stay."""
     drop_old_shuffles(docs.sparkSession)
     row = free_name(docs, "row")
-    rows = numbered(docs, row)
+    rows = numbered(docs, row, "zstd")  # the result reads it
     with passing_tables(docs.sparkSession) as tables:
         found = saved(similar_documents(rows.select(F.col(row).alias("row"), "doc_id", "text")))
         place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
